@@ -54,11 +54,22 @@ def millis_to_time(ts_ms: Column) -> Column:
     return F.when(ts_ms <= F.lit(_MAX_TS_MS), F.timestamp_millis(ts_ms))
 
 
-def local_time(event_time: Column, tz: str) -> Column:
-    """Wall-clock time of event_time in zone tz (the session zone is UTC)."""
+def local_time(ts_ms: Column, tz: str) -> Column:
+    """Wall-clock time (TIMESTAMP_NTZ) in zone ``tz`` of an epoch-millisecond instant.
+
+    Built from the epoch directly, so hours, dates and renderings do not depend on
+    the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_wall = F.when(ts_ms <= F.lit(_MAX_TS_MS), F.timestamp_add("MILLISECOND", ts_ms, epoch))
     if tz.upper() == "UTC":
-        return event_time
-    return F.from_utc_timestamp(event_time, tz)
+        return utc_wall
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+
+
+def utc_day(ts_ms: Column) -> Column:
+    """UTC calendar date of an epoch-millisecond instant."""
+    return F.to_date(local_time(ts_ms, "UTC"))
 
 
 def is_integer_text(text: Column) -> Column:

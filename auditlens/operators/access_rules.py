@@ -76,7 +76,7 @@ def excessive_reads(events: DataFrame, tz: str = "UTC", day_start: int = 18, thr
                     bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Count each user's sensitive reads since ``day_start`` local time; flag counts above ``threshold``."""
     scope = sensitive(events).where((F.col("opra_type") == "select") & F.col("has_user"))
-    shifted = local_time(F.col("event_time"), tz) - F.expr(f"INTERVAL {int(day_start)} HOURS")
+    shifted = local_time(F.col("ts_ms"), tz) - F.expr(f"INTERVAL {int(day_start)} HOURS")
     scope = scope.withColumn("_day", F.to_date(shifted))
 
     def count(narrow):
@@ -106,7 +106,7 @@ def key_object_update_events(events: DataFrame, watchlist: DataFrame, tz: str =
     matched = scope.join(keys, F.col("raw_user_id") == F.col("_key"), "left_semi")
     return one_per_message(matched.select(
         "msg_id", F.col("raw_user_id").alias("userId"),
-        F.date_format(local_time(F.col("event_time"), tz), "yyyyMMddHHmmss").alias("timestamp"),
+        F.date_format(local_time(F.col("ts_ms"), tz), "yyyyMMddHHmmss").alias("timestamp"),
         F.col("opra_type").alias("Do")))
 
 
@@ -120,7 +120,7 @@ def key_object_updates(events: DataFrame, watchlist: DataFrame, tz: str = "UTC")
 def read_volume_by_period(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Each user's sensitive reads and rows read per local day, week (from Monday) and month."""
     scope = sensitive(events).where((F.col("opra_type") == "select") & F.col("has_user"))
-    day = F.to_date(local_time(F.col("event_time"), tz))
+    day = F.to_date(local_time(F.col("ts_ms"), tz))
     # One row per message (a balanced shuffle on msg_id), then a partially aggregated
     # count per (user, period): one busy account is combined map-side before its shuffle.
     per_msg = one_per_message(scope.select("msg_id", "user_id", "affect_num", day.alias("_d")))

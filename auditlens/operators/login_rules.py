@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens import settings as S
+from auditlens.functions.columns import local_time
 from auditlens.operators import counters as K
 from auditlens.operators import verdicts as V
 from auditlens.operators.normalize import one_per_message
@@ -59,9 +60,7 @@ def _failure_counter(events: DataFrame, *, count_name: str, threshold: int, wind
     fail = F.col("result") == "fail"
     narrow = _narrow(scope, fail)
     if daily_tz is not None:
-        from auditlens.functions.columns import local_time
-
-        narrow = narrow.withColumn("_day", F.to_date(local_time(F.timestamp_millis(F.col("ts_ms")), daily_tz)))
+        narrow = narrow.withColumn("_day", F.to_date(local_time(F.col("ts_ms"), daily_tz)))
         counted = K.period_counts(narrow, key="user_id", period="_day", ts="ts_ms", seq="msg_id", hit="_hit",
                                   bucket_ms=bucket_ms, out="_count")
         parts = ["_day", "_bucket"]

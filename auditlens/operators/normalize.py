@@ -20,6 +20,28 @@ from auditlens.functions import columns as C
 HARMONIZED_COLUMNS = ("msg_id", "arrival_time") + A.PARSED_FIELDS + ("origin_content",)
 
 
+def json_levels(df: DataFrame, value_col: str, keep) -> DataFrame:
+    """The message as string maps, one per nesting level: ``_root``, ``_base``, ``_op``,
+    ``_opt`` (root optional), ``_act`` and ``_nopt`` (operation.optional).
+
+    A parent is the first of its spellings whose value is neither null nor ''; a
+    parent that is missing or not an object gives a null map.
+    """
+    lvl0 = df.select(*keep, F.col(value_col).alias("origin_content"),
+                     C.json_object(F.col(value_col)).alias("_root"))
+    lvl1 = lvl0.select(
+        "*",
+        C.json_object(C.first_filled(F.col("_root"), A.BASE_KEYS)).alias("_base"),
+        C.json_object(C.first_filled(F.col("_root"), A.OPERATION_KEYS)).alias("_op"),
+        C.json_object(C.first_filled(F.col("_root"), A.OPTIONAL_KEYS)).alias("_opt"),
+    )
+    return lvl1.select(
+        "*",
+        C.json_object(C.first_filled(F.col("_op"), A.ACT_KEYS)).alias("_act"),
+        C.json_object(C.first_filled(F.col("_op"), A.OPTIONAL_KEYS)).alias("_nopt"),
+    )
+
+
 def parse_messages(df: DataFrame, value_col: str = "value", keep=("msg_id", "arrival_time"),
                    max_clock_skew_ms: int = S.DAY_MS) -> DataFrame:
     """Parse every row of ``df`` (one JSON message per row) into the audit columns.
@@ -35,19 +57,7 @@ def parse_messages(df: DataFrame, value_col: str = "value", keep=("msg_id", "arr
     """
     keep = [c for c in keep if c in df.columns]
     has_arrival = "arrival_time" in df.columns
-    lvl0 = df.select(*keep, F.col(value_col).alias("origin_content"),
-                     C.json_object(F.col(value_col)).alias("_root"))
-    lvl1 = lvl0.select(
-        "*",
-        C.json_object(C.first_filled(F.col("_root"), A.BASE_KEYS)).alias("_base"),
-        C.json_object(C.first_filled(F.col("_root"), A.OPERATION_KEYS)).alias("_op"),
-        C.json_object(C.first_filled(F.col("_root"), A.OPTIONAL_KEYS)).alias("_opt"),
-    )
-    lvl2 = lvl1.select(
-        "*",
-        C.json_object(C.first_filled(F.col("_op"), A.ACT_KEYS)).alias("_act"),
-        C.json_object(C.first_filled(F.col("_op"), A.OPTIONAL_KEYS)).alias("_nopt"),
-    )
+    lvl2 = json_levels(df, value_col, keep)
     parents = {"root": "_root", "base": "_base", "operation": "_op", "act": "_act", "optional": "_opt"}
     fields = []
     for name in A.PARSED_FIELDS:
@@ -110,7 +120,7 @@ def parse_once(df: DataFrame) -> DataFrame:
 
 def typed_events(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Accepted messages, with numeric class and rows affected, local hour and event tag."""
-    local = C.local_time(F.col("event_time"), tz)
+    local = C.local_time(F.col("ts_ms"), tz)
     return parsed.where(F.col("reject_reason").isNull()).select(
         "*",
         C.integer_or_zero(F.col("event_data_class"), "int").alias("data_class_num"),
@@ -175,7 +185,7 @@ def resolve_actors(feed: DataFrame) -> DataFrame:
 def normalize_event_time(feed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Padded epoch text, epoch milliseconds, event time and its local renderings."""
     parsed = parse_messages(feed)
-    local = C.local_time(F.col("event_time"), tz)
+    local = C.local_time(F.col("ts_ms"), tz)
     return one_per_message(parsed.where("is_object").select(
         "msg_id", "timestamp", "ts_ms", "event_time",
         F.hour(local).alias("local_hour"),

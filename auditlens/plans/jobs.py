@@ -7,12 +7,19 @@ lazily evaluated DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auditlens import settings as S
 from auditlens.operators import access_rules as D
+from auditlens.operators import extracts as X
+from auditlens.operators import reports as R
 from auditlens.operators import authorization_rules as A
 from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
+from auditlens.plans import audit
+from auditlens.sources import sinks as K
 from auditlens.sources import tables as T
 
 
@@ -143,3 +150,155 @@ def key_object_updates(spark: SparkSession, data_dir: str, tz: str = "UTC") -> D
 
 def read_volume_by_period(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return D.read_volume_by_period(feed_events(spark, data_dir, tz), tz)
+
+
+# ----------------------------------------------------------------- verdict reports
+
+
+def _summary_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events kept in memory (spilling to disk) for jobs that run every rule.
+
+    The message text is blanked first: summaries never read it, and the cached table
+    then holds only the short parsed fields. Each message is parsed once for all rules.
+    """
+    events = feed_events(spark, data_dir).withColumn("origin_content", F.lit("")).withColumn(
+        "original_cmd", F.lit(""))
+    return events.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _summary_events(spark, data_dir)
+    outputs = audit.run_rules(events, T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir),
+                              rules=S.PER_EVENT_RULES)
+    return R.verdict_rows(outputs)
+
+
+def violation_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.violation_daily_summary(_verdicts(spark, data_dir))
+
+
+def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.user_risk_profile(_verdicts(spark, data_dir))
+
+
+def top_flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top_flagged_users(_verdicts(spark, data_dir))
+
+
+def recipient_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.recipient_alert_digest(_verdicts(spark, data_dir))
+
+
+def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.failure_incidents(L.hourly_login_failures(feed_events(spark, data_dir)))
+
+
+# ----------------------------------------------------------------- account and feed reports
+
+
+def departed_staff_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.departed_staff_activity(feed_events(spark, data_dir), T.read_staff(spark, data_dir))
+
+
+def watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.watchlist_activity(feed_events(spark, data_dir), T.read_watchlist(spark, data_dir))
+
+
+def dynamic_read_threshold(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    return R.read_threshold_alerts(feed_events(spark, data_dir, tz), tz)
+
+
+def grant_revoke_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.grant_revoke_pairs(feed_events(spark, data_dir))
+
+
+def source_system_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.source_system_health(N.parse_messages(T.read_feed(spark, data_dir)))
+
+
+def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_distinct_accounts(feed_events(spark, data_dir))
+
+
+def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.arrival_delay_quantiles(feed_events(spark, data_dir))
+
+
+def heavy_hitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.heavy_hitter_accounts(feed_events(spark, data_dir))
+
+
+def late_message_report(spark: SparkSession, data_dir: str, lateness_ms: int = S.HOUR_MS) -> DataFrame:
+    return R.late_message_report(feed_events(spark, data_dir), lateness_ms)
+
+
+def duplicate_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.duplicate_value_report(N.parse_messages(T.read_feed(spark, data_dir)))
+
+
+def alias_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.alias_usage_report(T.read_feed(spark, data_dir))
+
+
+def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = N.typed_events(X.parse_cells(T.spread_small_input(T.read_archive(spark, data_dir))))
+    return R.feed_archive_reconciliation(feed_events(spark, data_dir), archive)
+
+
+# ----------------------------------------------------------------- archive
+
+
+def archive_month_scan(spark: SparkSession, data_dir: str, month: str | None = None, as_of=None) -> DataFrame:
+    return T.scan_archive(T.read_archive(spark, data_dir), month, as_of)
+
+
+def _month_cells(spark: SparkSession, data_dir: str, month: str | None, as_of) -> DataFrame:
+    return X.parse_cells(T.spread_small_input(archive_month_scan(spark, data_dir, month, as_of)))
+
+
+def access_extract(spark: SparkSession, data_dir: str, month: str | None = None, as_of=None,
+                   tz: str = "UTC") -> DataFrame:
+    return X.access_extract(_month_cells(spark, data_dir, month, as_of), tz)
+
+
+def authorization_extract(spark: SparkSession, data_dir: str, month: str | None = None, as_of=None,
+                          tz: str = "UTC") -> DataFrame:
+    return X.authorization_extract(_month_cells(spark, data_dir, month, as_of), tz)
+
+
+def monthly_extracts(spark: SparkSession, data_dir: str, as_of=None, tz: str = "UTC",
+                     output_dir: str | None = None) -> DataFrame:
+    """Write last month's data-access and authorization extracts; return their row counts.
+
+    The month's cells are scanned and parsed once (kept for both writes).
+    """
+    month = T.month_before(as_of)
+    out = output_dir or K.run_folder(spark, f"monthly-extracts-{month}")
+    cells = _month_cells(spark, data_dir, month, None).persist(StorageLevel.MEMORY_AND_DISK)
+    targets = {"access_extract": X.access_extract(cells, tz),
+               "authorization_extract": X.authorization_extract(cells, tz)}
+    for name, df in targets.items():
+        K.write_table(df, f"{out}/{name}")
+    cells.unpersist()
+    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("target"), "rows") for name in targets]
+    return counts[0].unionByName(counts[1])
+
+
+def archive_reaudit(spark: SparkSession, data_dir: str, month: str | None = None, as_of=None,
+                    output_dir: str | None = None) -> DataFrame:
+    """Re-run all rules over one archived month (latest version of each cell) and write the verdicts.
+
+    The row key stands in for the message id; there is no arrival time.
+    """
+    month = month or T.month_before(as_of)
+    out = output_dir or K.run_folder(spark, f"archive-reaudit-{month}")
+    cells = X.latest_cells(archive_month_scan(spark, data_dir, month))
+    parsed = N.parse_messages(cells.withColumnRenamed("row_key", "msg_id"), keep=("msg_id",))
+    events = N.typed_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = audit.run_rules(events, T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir))
+    for rule, df in outputs.items():
+        K.write_table(df, f"{out}/{rule}", mode="overwrite")
+    events.unpersist()
+    written = {rule: spark.read.parquet(f"{out}/{rule}") for rule in outputs}
+    return audit.rule_totals(written)
