@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from auditlens import settings as S
 from auditlens.functions.columns import local_time
-from auditlens.operators import counters as K
+from auditlens.operators.counting import CountingRule
 from auditlens.operators import verdicts as V
-from auditlens.operators.login_rules import attach_counts
 from auditlens.operators.normalize import one_per_message
 
 
@@ -55,47 +54,38 @@ def api_audit_trail(events: DataFrame) -> DataFrame:
     return one_per_message(scope.select(*V.access_columns(), *V.verdict(F.lit(False), F.col("event_tag"))))
 
 
-def _read_counter(scope: DataFrame, *, threshold: int, counted_fn, bucket_parts) -> DataFrame:
-    narrow = scope.select("user_id", "ts_ms", "msg_id", F.lit(1).alias("_hit"), "event_tag", *bucket_parts[0])
-    counted = counted_fn(narrow)
-    tagged = K.incident_tags(counted, key="user_id", parts=bucket_parts[1], ts="ts_ms", seq="msg_id", hit="_hit",
-                             count="_count", tag="event_tag", policy="threshold", threshold=threshold,
-                             out="_incident")
-    results = tagged.select("msg_id", "_count", "_incident")
-    wide = scope.select(*V.access_columns(), "send_to")
-    order = [c for c in wide.columns if c != "send_to"] + [
-        F.col("_count").alias("influen_num"),
-        F.when(F.col("_count") > threshold, 1).otherwise(0).alias("isViolations"),
-        F.col("_incident").alias("abnormal_tag"),
-        "send_to",
-    ]
-    return attach_counts(wide, results, order)
+def _sensitive_action(action: str):
+    def scope(events: DataFrame) -> DataFrame:
+        return sensitive(events).where((F.col("opra_type") == action) & F.col("has_user"))
+    return scope
+
+
+def _read_day(tz: str, day_start: int):
+    return lambda: F.to_date(local_time(F.col("ts_ms"), tz) - F.expr(f"INTERVAL {int(day_start)} HOURS"))
+
+
+def excessive_reads_rule(tz: str = "UTC", day_start: int = 18, threshold: int = 200,
+                         bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("excessive_reads", _sensitive_action("select"), V.access_columns, lambda: F.lit(True),
+                        "influen_num", threshold, "period", period=_read_day(tz, day_start), bucket_ms=bucket_ms)
+
+
+def insert_burst_rule(window_ms: int = 10 * S.MINUTE_MS, threshold: int = 10_000,
+                      bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("insert_burst", _sensitive_action("insert"), V.access_columns, lambda: F.lit(True),
+                        "influen_num", threshold, "trailing", window_ms=window_ms, bucket_ms=bucket_ms)
 
 
 def excessive_reads(events: DataFrame, tz: str = "UTC", day_start: int = 18, threshold: int = 200,
                     bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Count each user's sensitive reads since ``day_start`` local time; flag counts above ``threshold``."""
-    scope = sensitive(events).where((F.col("opra_type") == "select") & F.col("has_user"))
-    shifted = local_time(F.col("ts_ms"), tz) - F.expr(f"INTERVAL {int(day_start)} HOURS")
-    scope = scope.withColumn("_day", F.to_date(shifted))
-
-    def count(narrow):
-        return K.period_counts(narrow, key="user_id", period="_day", ts="ts_ms", seq="msg_id", hit="_hit",
-                               bucket_ms=bucket_ms, out="_count")
-
-    return _read_counter(scope, threshold=threshold, counted_fn=count, bucket_parts=(["_day"], ["_day", "_bucket"]))
+    return excessive_reads_rule(tz, day_start, threshold, bucket_ms).verdicts(events)
 
 
 def insert_burst(events: DataFrame, window_ms: int = 10 * S.MINUTE_MS, threshold: int = 10_000,
                  bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Count each user's sensitive inserts (events) in the trailing ten minutes; flag above ``threshold``."""
-    scope = sensitive(events).where((F.col("opra_type") == "insert") & F.col("has_user"))
-
-    def count(narrow):
-        return K.trailing_counts(narrow, key="user_id", ts="ts_ms", seq="msg_id", hit="_hit",
-                                 window_ms=window_ms, bucket_ms=bucket_ms, out="_count")
-
-    return _read_counter(scope, threshold=threshold, counted_fn=count, bucket_parts=([], ["_bucket"]))
+    return insert_burst_rule(window_ms, threshold, bucket_ms).verdicts(events)
 
 
 def key_object_update_events(events: DataFrame, watchlist: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -110,11 +100,15 @@ def key_object_update_events(events: DataFrame, watchlist: DataFrame, tz: str =
         F.col("opra_type").alias("Do")))
 
 
+def count_key_object_updates(per_event: DataFrame) -> DataFrame:
+    """Totals per (userId, timestamp, Do) of key-object update events, largest first."""
+    return (one_per_message(per_event).groupBy("userId", "timestamp", "Do").agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.desc("count"), F.desc("timestamp")))
+
+
 def key_object_updates(events: DataFrame, watchlist: DataFrame, tz: str = "UTC") -> DataFrame:
     """Number of abnormal key-object updates per (user, second, action), largest first."""
-    per_event = key_object_update_events(events, watchlist, tz)
-    return (per_event.groupBy("userId", "timestamp", "Do").agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.desc("timestamp")))
+    return count_key_object_updates(key_object_update_events(events, watchlist, tz))
 
 
 def read_volume_by_period(events: DataFrame, tz: str = "UTC") -> DataFrame:

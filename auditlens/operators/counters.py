@@ -87,7 +87,8 @@ def period_counts(rows: DataFrame, *, key: str, period: str, ts: str, seq: str,
 
 
 def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit: str, count: str,
-                  tag: str, policy: str, threshold: int | None = None, out: str = "incident_tag") -> DataFrame:
+                  tag: str, policy: str, threshold: int | None = None, out: str = "incident_tag",
+                  initial: str | None = None, raw_out: str | None = None) -> DataFrame:
     """Add ``out``: the account's incident tag on hit rows, '' on other rows.
 
     The tag starts as the event tag of the account's first row. At the account's first
@@ -98,7 +99,10 @@ def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit
     * ``streak``: that minute has no hit, or it is two or more minutes back.
 
     ``parts`` are bucket columns (already on ``counted``) that split an account's
-    rows into consecutive, minute-aligned spans of time.
+    rows into consecutive, minute-aligned spans of time. ``initial`` names a column
+    whose value on an account's first row, when not null, is the tag carried in from
+    earlier history (continuing a stream); ``raw_out`` also returns the tag of every
+    row, hit or not.
     """
     parts = list(parts)
     cols = counted.columns
@@ -141,6 +145,7 @@ def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit
         F.max_by(F.col("_lh_c"), order_key).alias("_last_lh_c"),
         F.max_by(F.col("_lh_m"), order_key).alias("_last_lh_m"),
         F.max_by(F.col("_sw"), F.when(F.col("_sw").isNotNull(), order_key)).alias("_last_sw"),
+        F.min_by(F.col(initial) if initial else F.lit(None).cast("string"), order_key).alias("_first_init"),
     )
     by_bucket = Window.partitionBy(key).orderBy(*parts)
     s2 = summary.select(
@@ -149,7 +154,8 @@ def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit
         F.lag("_last_m").over(by_bucket).alias("_prev_m"),
         F.lag("_last_lh_c").over(by_bucket).alias("_prev_lh_c"),
         F.lag("_last_lh_m").over(by_bucket).alias("_prev_lh_m"),
-        F.first("_first_e").over(by_bucket.rowsBetween(_UNB, _UNF)).alias("_key_first_e"),
+        F.first(F.coalesce(F.col("_first_init"), F.col("_first_e")))
+        .over(by_bucket.rowsBetween(_UNB, _UNF)).alias("_key_first_e"),
     )
     first_switch = F.when(
         F.col("_prev_e").isNotNull()
@@ -167,4 +173,5 @@ def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit
     row_switch = F.when(F.col("_pm").isNull(), F.col("_first_sw")).otherwise(F.col("_sw"))
     tagged = joined.select(
         *cols, F.coalesce(F.last(row_switch, ignorenulls=True).over(running), F.col("_incoming")).alias("_tag"))
-    return tagged.select(*cols, F.when(h, F.col("_tag")).otherwise(F.lit("")).alias(out))
+    extra = [F.col("_tag").alias(raw_out)] if raw_out else []
+    return tagged.select(*cols, F.when(h, F.col("_tag")).otherwise(F.lit("")).alias(out), *extra)

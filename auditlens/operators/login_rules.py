@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from auditlens import settings as S
 from auditlens.functions.columns import local_time
-from auditlens.operators import counters as K
+from auditlens.operators.counting import CountingRule
 from auditlens.operators import verdicts as V
 from auditlens.operators.normalize import one_per_message
 
@@ -41,91 +41,68 @@ def departed_staff_login(events: DataFrame, staff: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["user_id", "msg_id", "hr_status"]).drop("hr_status")
 
 
-def _narrow(scope: DataFrame, hit) -> DataFrame:
-    return scope.select("user_id", "ts_ms", "msg_id", hit.cast("int").alias("_hit"), "event_tag")
-
-
-def attach_counts(wide: DataFrame, results: DataFrame, order) -> DataFrame:
-    """Join per-message counter results back to the full rows and keep one row per message.
-
-    Only ``wide`` carries the message text; it is shuffled once, by msg_id, and the
-    sort of the join also serves the de-duplication.
-    """
-    return wide.join(results, "msg_id", "inner").dropDuplicates(["msg_id"]).select(*order)
-
-
-def _failure_counter(events: DataFrame, *, count_name: str, threshold: int, window_ms: int | None = None,
-                     streak: bool = False, daily_tz: str | None = None, bucket_ms: int = S.HOUR_MS) -> DataFrame:
-    scope = login_scope(events)
-    fail = F.col("result") == "fail"
-    narrow = _narrow(scope, fail)
-    if daily_tz is not None:
-        narrow = narrow.withColumn("_day", F.to_date(local_time(F.col("ts_ms"), daily_tz)))
-        counted = K.period_counts(narrow, key="user_id", period="_day", ts="ts_ms", seq="msg_id", hit="_hit",
-                                  bucket_ms=bucket_ms, out="_count")
-        parts = ["_day", "_bucket"]
-    else:
-        counted = K.trailing_counts(narrow, key="user_id", ts="ts_ms", seq="msg_id", hit="_hit",
-                                    window_ms=window_ms, streak=streak, bucket_ms=bucket_ms, out="_count")
-        parts = ["_bucket"]
-    policy = "streak" if streak else "threshold"
-    tagged = K.incident_tags(counted, key="user_id", parts=parts, ts="ts_ms", seq="msg_id", hit="_hit",
-                             count="_count", tag="event_tag", policy=policy, threshold=threshold,
-                             out="_incident")
-    results = tagged.select("msg_id", "_count", "_incident")
-    wide = scope.select(*V.login_columns(), "send_to")
-    flag = F.col("_count") > threshold
-    order = [c for c in wide.columns if c != "send_to"] + [
-        F.col("_count").alias(count_name),
-        F.when(flag, 1).otherwise(0).alias("isViolations"),
-        F.col("_incident").alias("abnormal_tag"),
-        "send_to",
-    ]
-    return attach_counts(wide, results, order)
+def _fail():
+    return F.col("result") == "fail"
+
+
+def _login_day(tz: str):
+    return lambda: F.to_date(local_time(F.col("ts_ms"), tz))
+
+
+def failure_burst_rule(window_ms: int = 5 * S.MINUTE_MS, threshold: int = 8,
+                       bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("login_failure_burst", login_scope, V.login_columns, _fail, "login_count", threshold,
+                        "trailing", window_ms=window_ms, bucket_ms=bucket_ms)
+
+
+def hourly_failures_rule(window_ms: int = 60 * S.MINUTE_MS, threshold: int = 8,
+                         bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("hourly_login_failures", login_scope, V.login_columns, _fail, "login_fail_count",
+                        threshold, "trailing", window_ms=window_ms, bucket_ms=bucket_ms)
+
+
+def daily_failures_rule(tz: str = "UTC", threshold: int = 10, bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("daily_login_failures", login_scope, V.login_columns, _fail, "login_fail_count",
+                        threshold, "period", period=_login_day(tz), bucket_ms=bucket_ms)
+
+
+def consecutive_failures_rule(window_ms: int = 5 * S.MINUTE_MS, threshold: int = 5,
+                              bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("consecutive_login_failures", login_scope, V.login_columns, _fail, "login_fail_count",
+                        threshold, "streak", window_ms=window_ms, policy="streak", bucket_ms=bucket_ms)
+
+
+def attempt_rate_rule(window_ms: int = 10 * S.MINUTE_MS, threshold: int = 8,
+                      bucket_ms: int = S.HOUR_MS) -> CountingRule:
+    return CountingRule("login_attempt_rate", login_scope, V.login_columns, lambda: F.lit(True), "login_count",
+                        threshold, "trailing", window_ms=window_ms, policy=None, bucket_ms=bucket_ms)
 
 
 def login_failure_burst(events: DataFrame, window_ms: int = 5 * S.MINUTE_MS, threshold: int = 8,
                         bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Failures in the trailing five minutes; flagged above eight."""
-    return _failure_counter(events, count_name="login_count", threshold=threshold, window_ms=window_ms,
-                            bucket_ms=bucket_ms)
+    return failure_burst_rule(window_ms, threshold, bucket_ms).verdicts(events)
 
 
 def hourly_login_failures(events: DataFrame, window_ms: int = 60 * S.MINUTE_MS, threshold: int = 8,
                           bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Failures in the trailing hour; flagged above eight."""
-    return _failure_counter(events, count_name="login_fail_count", threshold=threshold, window_ms=window_ms,
-                            bucket_ms=bucket_ms)
+    return hourly_failures_rule(window_ms, threshold, bucket_ms).verdicts(events)
 
 
 def daily_login_failures(events: DataFrame, tz: str = "UTC", threshold: int = 10,
                          bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Failures since local midnight; flagged above ten."""
-    return _failure_counter(events, count_name="login_fail_count", threshold=threshold, daily_tz=tz,
-                            bucket_ms=bucket_ms)
+    return daily_failures_rule(tz, threshold, bucket_ms).verdicts(events)
 
 
 def consecutive_login_failures(events: DataFrame, window_ms: int = 5 * S.MINUTE_MS, threshold: int = 5,
                                bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Unbroken run of failures within five minutes; flagged above five."""
-    return _failure_counter(events, count_name="login_fail_count", threshold=threshold, window_ms=window_ms,
-                            streak=True, bucket_ms=bucket_ms)
+    return consecutive_failures_rule(window_ms, threshold, bucket_ms).verdicts(events)
 
 
 def login_attempt_rate(events: DataFrame, window_ms: int = 10 * S.MINUTE_MS, threshold: int = 8,
                        bucket_ms: int = S.HOUR_MS) -> DataFrame:
     """Every login attempt (any action or result) in the trailing ten minutes; flagged above eight."""
-    scope = login_scope(events)
-    narrow = _narrow(scope, F.lit(1))
-    counted = K.trailing_counts(narrow, key="user_id", ts="ts_ms", seq="msg_id", hit="_hit",
-                                window_ms=window_ms, bucket_ms=bucket_ms, out="_count")
-    results = counted.select("msg_id", "_count")
-    wide = scope.select(*V.login_columns(), "send_to", "event_tag")
-    flag = F.col("_count") > threshold
-    order = [c for c in wide.columns if c not in ("send_to", "event_tag")] + [
-        F.col("_count").alias("login_count"),
-        F.when(flag, 1).otherwise(0).alias("isViolations"),
-        F.when(flag, F.col("event_tag")).otherwise(F.lit("")).alias("abnormal_tag"),
-        "send_to",
-    ]
-    return attach_counts(wide, results, order)
+    return attempt_rate_rule(window_ms, threshold, bucket_ms).verdicts(events)

@@ -41,9 +41,9 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a retry of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+def write_batch(df: DataFrame, path: str, part: str) -> None:
+    """Write one micro-batch's rows into folder ``part``; a retry of the batch replaces them."""
+    df.write.mode("overwrite").parquet(os.path.join(path, part))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000, **options) -> None:
