@@ -1,7 +1,7 @@
 """Normalisation: raw JSON audit messages -> typed, routed, validated event rows.
 
-Every message is parsed once with ``from_json`` into string maps (one per nesting
-level), so parsing stays inside the JVM and inside whole-stage code generation.
+Every message is read once per nesting level with ``json_tuple``, which pulls out
+only the key spellings the parser knows, so parsing stays inside the JVM.
 Copies of a message (same msg_id) are identical, so every per-row step here may
 run before de-duplication; de-duplication is left to the caller, after its filters
 and projection, so that only the rows and columns it needs are shuffled.
@@ -20,26 +20,80 @@ from auditlens.functions import columns as C
 HARMONIZED_COLUMNS = ("msg_id", "arrival_time") + A.PARSED_FIELDS + ("origin_content",)
 
 
-def json_levels(df: DataFrame, value_col: str, keep) -> DataFrame:
-    """The message as string maps, one per nesting level: ``_root``, ``_base``, ``_op``,
-    ``_opt`` (root optional), ``_act`` and ``_nopt`` (operation.optional).
+class JsonLevels:
+    """A message split into its nesting levels, with one text column per known key.
+
+    Levels: ``root``, ``base``, ``operation``, ``act``, ``optional`` (root optional)
+    and ``nested`` (operation.optional). Each level is read with one ``json_tuple``
+    pass over its JSON text, which extracts only the spellings the parser knows.
+    """
+
+    def __init__(self, df: DataFrame, names: dict):
+        self.df = df
+        self.names = names
+
+    def value(self, level: str, key: str) -> Column:
+        return F.col(self.names[level][key])
+
+    def first_filled(self, level: str, keys) -> Column:
+        return F.coalesce(*[F.nullif(self.value(level, k), F.lit("")) for k in keys])
+
+    def pick(self, level: str, keys) -> Column:
+        return F.coalesce(self.first_filled(level, keys), F.lit(""))
+
+
+def _level_keys() -> dict:
+    keys = {lvl: [] for lvl in ("root", "base", "operation", "act", "optional")}
+    for _, (parent, aliases) in A.FIELD_ALIASES.items():
+        keys[parent] += [k for k in aliases if k not in keys[parent]]
+    keys["root"] += list(A.BASE_KEYS + A.OPERATION_KEYS + A.OPTIONAL_KEYS)
+    keys["operation"] += list(A.ACT_KEYS + A.OPTIONAL_KEYS)
+    keys["nested"] = list(keys["optional"])
+    return keys
+
+
+def _is_object(text: Column, values) -> Column:
+    """True when text is a JSON object; the full check runs only when no known key matched."""
+    return F.when(~F.ltrim(text).startswith("{"), F.lit(False)).when(
+        F.coalesce(*[v.isNotNull() for v in values], F.lit(False)), F.lit(True)).otherwise(
+        F.json_object_keys(text).isNotNull())
+
+
+def json_levels(df: DataFrame, value_col: str, keep) -> JsonLevels:
+    """Split every message into its levels (see ``JsonLevels``).
 
     A parent is the first of its spellings whose value is neither null nor ''; a
-    parent that is missing or not an object gives a null map.
+    parent that is missing or not an object yields nulls for its keys. Adds
+    ``origin_content``, ``is_object`` (the message is a JSON object) and
+    ``has_nested`` (operation.optional is an object).
     """
-    lvl0 = df.select(*keep, F.col(value_col).alias("origin_content"),
-                     C.json_object(F.col(value_col)).alias("_root"))
-    lvl1 = lvl0.select(
-        "*",
-        C.json_object(C.first_filled(F.col("_root"), A.BASE_KEYS)).alias("_base"),
-        C.json_object(C.first_filled(F.col("_root"), A.OPERATION_KEYS)).alias("_op"),
-        C.json_object(C.first_filled(F.col("_root"), A.OPTIONAL_KEYS)).alias("_opt"),
-    )
-    return lvl1.select(
-        "*",
-        C.json_object(C.first_filled(F.col("_op"), A.ACT_KEYS)).alias("_act"),
-        C.json_object(C.first_filled(F.col("_op"), A.OPTIONAL_KEYS)).alias("_nopt"),
-    )
+    keys = _level_keys()
+    names = {lvl: {k: f"_{lvl}_{i}" for i, k in enumerate(ks)} for lvl, ks in keys.items()}
+    out = df.select(*keep, F.col(value_col).alias("origin_content"))
+
+    def tuple_of(frame, text, lvl):
+        cols = [names[lvl][k] for k in keys[lvl]]
+        return frame.select("*", F.json_tuple(text, *keys[lvl]).alias(*cols))
+
+    levels = JsonLevels(None, names)
+    out = tuple_of(out, F.col("origin_content"), "root")
+    out = out.select("*", _is_object(F.col("origin_content"), [F.col(c) for c in names["root"].values()])
+                     .alias("is_object"),
+                     levels.first_filled("root", A.BASE_KEYS).alias("_base_text"),
+                     levels.first_filled("root", A.OPERATION_KEYS).alias("_op_text"),
+                     levels.first_filled("root", A.OPTIONAL_KEYS).alias("_opt_text"))
+    out = tuple_of(out, F.col("_base_text"), "base")
+    out = tuple_of(out, F.col("_op_text"), "operation")
+    out = out.select("*", levels.first_filled("operation", A.ACT_KEYS).alias("_act_text"),
+                     levels.first_filled("operation", A.OPTIONAL_KEYS).alias("_nested_text"))
+    out = tuple_of(out, F.col("_act_text"), "act")
+    out = tuple_of(out, F.col("_opt_text"), "optional")
+    out = tuple_of(out, F.col("_nested_text"), "nested")
+    nested = F.col("_nested_text")
+    out = out.select("*", F.coalesce(nested.isNotNull() & _is_object(
+        nested, [F.col(c) for c in names["nested"].values()]), F.lit(False)).alias("has_nested"))
+    levels.df = out
+    return levels
 
 
 def parse_messages(df: DataFrame, value_col: str = "value", keep=("msg_id", "arrival_time"),
@@ -57,22 +111,20 @@ def parse_messages(df: DataFrame, value_col: str = "value", keep=("msg_id", "arr
     """
     keep = [c for c in keep if c in df.columns]
     has_arrival = "arrival_time" in df.columns
-    lvl2 = json_levels(df, value_col, keep)
-    parents = {"root": "_root", "base": "_base", "operation": "_op", "act": "_act", "optional": "_opt"}
+    lv = json_levels(df, value_col, keep)
     fields = []
     for name in A.PARSED_FIELDS:
         parent, keys = A.FIELD_ALIASES[name]
-        col = C.pick(F.col(parents[parent]), keys)
+        col = lv.pick(parent, keys)
         if name in A.QUOTED_FIELDS:
             col = F.replace(col, F.lit(A.QUOTE_MARKER), F.lit('"'))
         fields.append(col.alias("raw_timestamp" if name == "timestamp" else name))
     access_fields = [
-        F.when(F.col("_nopt").isNotNull(), C.pick(F.col("_nopt"), A.FIELD_ALIASES[n][1]))
-        .otherwise(C.pick(F.col("_opt"), A.FIELD_ALIASES[n][1])).alias("access_" + n)
+        F.when(F.col("has_nested"), lv.pick("nested", A.FIELD_ALIASES[n][1]))
+        .otherwise(lv.pick("optional", A.FIELD_ALIASES[n][1])).alias("access_" + n)
         for n in A.OBJECT_FIELDS
     ]
-    parsed = lvl2.select(*keep, "origin_content", F.col("_root").isNotNull().alias("is_object"),
-                         *fields, *access_fields)
+    parsed = lv.df.select(*keep, "origin_content", "is_object", *fields, *access_fields)
 
     info = F.lower(F.col("infotype"))
     act = F.col("opra_type")

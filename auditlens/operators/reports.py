@@ -257,28 +257,27 @@ def duplicate_value_report(parsed: DataFrame) -> DataFrame:
 
 def alias_usage_report(feed: DataFrame) -> DataFrame:
     """Per producer, which key spellings supply each parsed field ('Base.userid', ...)."""
-    lv = json_levels(feed, "value", ["msg_id"]).where(F.col("_root").isNotNull())
-    maps = {"root": "_root", "base": "_base", "operation": "_op", "act": "_act", "optional": "_opt"}
+    lv = json_levels(feed, "value", ["msg_id"])
 
-    def used(m, keys):
-        return F.coalesce(*[F.when(F.coalesce(F.col(m)[k], F.lit("")) != "", F.lit(k)) for k in keys])
+    def used(level, keys):
+        return F.coalesce(*[F.when(F.coalesce(lv.value(level, k), F.lit("")) != "", F.lit(k)) for k in keys])
 
     parent_path = {
         "root": None,
-        "base": used("_root", A.BASE_KEYS),
-        "operation": used("_root", A.OPERATION_KEYS),
-        "optional": used("_root", A.OPTIONAL_KEYS),
-        "act": F.concat(used("_root", A.OPERATION_KEYS), F.lit("."), used("_op", A.ACT_KEYS)),
+        "base": used("root", A.BASE_KEYS),
+        "operation": used("root", A.OPERATION_KEYS),
+        "optional": used("root", A.OPTIONAL_KEYS),
+        "act": F.concat(used("root", A.OPERATION_KEYS), F.lit("."), used("operation", A.ACT_KEYS)),
     }
     pairs = []
     for name, (parent, keys) in A.FIELD_ALIASES.items():
-        key = used(maps[parent], keys)
+        key = used(parent, keys)
         path = key if parent_path[parent] is None else F.concat(parent_path[parent], F.lit("."), key)
         pairs.append(F.struct(F.lit(name).alias("field"), path.alias("key_path")))
-    interface = C.pick(F.col("_root"), A.FIELD_ALIASES["interface_no"][1])
-    per_msg = one_per_message(lv.select("msg_id", interface.alias("interface_no"),
-                                        F.array_compact(F.array(*[F.when(p["key_path"].isNotNull(), p)
-                                                                  for p in pairs])).alias("_used")))
+    interface = lv.pick("root", A.FIELD_ALIASES["interface_no"][1])
+    per_msg = one_per_message(lv.df.where(F.col("is_object")).select(
+        "msg_id", interface.alias("interface_no"),
+        F.array_compact(F.array(*[F.when(p["key_path"].isNotNull(), p) for p in pairs])).alias("_used")))
     exploded = per_msg.select("interface_no", F.inline("_used"))
     return exploded.groupBy("interface_no", "field", "key_path").agg(F.count(F.lit(1)).alias("messages"))
 

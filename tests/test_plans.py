@@ -27,4 +27,4 @@ def test_feed_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_json_parsed_once_per_message(spark, small_dir):
     plan = jobs.off_hours_login(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(MapType(StringType,StringType,true), value") == 1
+    assert plan.count("json_tuple(origin_content") == 1
