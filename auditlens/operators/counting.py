@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from auditlens import settings as S
 from auditlens.operators import counters as K
+from auditlens.operators.normalize import one_per_message
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,17 @@ class CountingRule:
 
     # ------------------------------------------------------------ pieces
 
-    def narrow(self, scope: DataFrame) -> DataFrame:
+    def marked(self, scope: DataFrame) -> DataFrame:
+        """In-scope rows with the hit flag (``_hit``) and, for period counts, ``_period``."""
         extra = [self.period().alias("_period")] if self.kind == "period" else []
-        return scope.select("user_id", "ts_ms", "msg_id", self.hit().cast("int").alias("_hit"), "event_tag", *extra)
+        return scope.select("*", self.hit().cast("int").alias("_hit"), *extra)
+
+    @property
+    def narrow_columns(self) -> list[str]:
+        return ["user_id", "ts_ms", "msg_id", "_hit", "event_tag"] + (["_period"] if self.kind == "period" else [])
+
+    def narrow(self, marked: DataFrame) -> DataFrame:
+        return marked.select(*self.narrow_columns)
 
     @property
     def parts(self) -> list[str]:
@@ -58,24 +67,36 @@ class CountingRule:
                                count=count, tag="event_tag", policy=self.policy, threshold=self.threshold,
                                out="_incident", initial=initial, raw_out=raw_out)
 
-    def assemble(self, scope: DataFrame, results: DataFrame) -> DataFrame:
-        """Join (msg_id, _count, _incident) back to the full rows; one row per message.
+    _EXTRA = ("send_to", "ts_ms", "event_tag", "_hit", "_period")
 
-        Only the full rows carry the message text; they are shuffled once, by msg_id,
-        and the sort of the join also serves the de-duplication.
-        """
-        wide = scope.select(*self.wide(), "send_to")
-        order = [c for c in wide.columns if c != "send_to"] + [
+    def assemble(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        """Join (msg_id, _count, _incident) back to the projected rows (one per message)."""
+        order = [c for c in rows.columns if c not in self._EXTRA] + [
             F.col("_count").alias(self.count_name),
             F.when(F.col("_count") > self.threshold, 1).otherwise(0).alias("isViolations"),
             F.col("_incident").alias("abnormal_tag"),
             "send_to",
         ]
-        return wide.join(results, "msg_id", "inner").dropDuplicates(["msg_id"]).select(*order)
+        return rows.join(results, "msg_id", "inner").select(*order)
+
+    def project(self, events: DataFrame) -> DataFrame:
+        """In-scope rows as output columns plus the counting columns (copies kept)."""
+        rows = self.marked(self.scope(events))
+        return rows.select(*self.wide(), *[c for c in self._EXTRA if c in rows.columns])
 
     # ------------------------------------------------------------ batch
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        """One row per in-scope message with its output and counting columns.
+
+        The de-duplication is the only shuffle of the full rows (hash on msg_id); the
+        counters read a narrow projection of the same shuffle output, and the final
+        join back on msg_id finds these rows already partitioned, so the message
+        text is parsed once and moved once.
+        """
+        return one_per_message(self.project(events))
+
     def verdicts(self, events: DataFrame) -> DataFrame:
-        scope = self.scope(events)
-        tagged = self.tags(self.counts(self.narrow(scope)))
-        return self.assemble(scope, tagged.select("msg_id", "_count", "_incident"))
+        rows = self.prepare(events)
+        tagged = self.tags(self.counts(self.narrow(rows)))
+        return self.assemble(rows, tagged.select("msg_id", "_count", "_incident"))

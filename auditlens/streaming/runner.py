@@ -169,11 +169,8 @@ class AuditStream:
 
     def _count_batch(self, rule: str, spec: CountingRule, events: DataFrame, prev, out_part: str, final: bool):
         spark = self.spark
-        scope = spec.scope(events)
-        scope = scope.select("*", spec.hit().cast("int").alias("_hit"),
-                             *([spec.period().alias("_period")] if spec.kind == "period" else []))
-        narrow_cols = ["user_id", "ts_ms", "msg_id", "_hit", "event_tag"] + (
-            ["_period"] if spec.kind == "period" else [])
+        scope = spec.project(events)
+        narrow_cols = spec.narrow_columns
         ctx_schema = spark.createDataFrame([], scope.select(*narrow_cols).schema).select(
             *narrow_cols, F.lit(0).cast("long").alias("_c_count"), F.lit("").alias("_c_tag")).schema
         if prev is not None:
