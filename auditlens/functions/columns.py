@@ -46,8 +46,9 @@ def epoch_millis(padded: Column) -> Column:
     return F.when(padded.rlike("^[0-9]{1,18}$"), padded.cast("bigint"))
 
 
-# Largest epoch-millisecond value a Spark timestamp can hold.
-_MAX_TS_MS = 9_223_372_036_854_775
+# Last millisecond of year 9999: later instants are not valid calendar times for
+# most clients, and such epochs are rejected as bad_time anyway.
+_MAX_TS_MS = 253_402_300_799_999
 
 
 def millis_to_time(ts_ms: Column) -> Column:

@@ -156,14 +156,16 @@ def read_volume_by_period(spark: SparkSession, data_dir: str, tz: str = "UTC") -
 
 
 def _summary_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted events kept in memory (spilling to disk) for jobs that run every rule.
+    """Accepted events written once to the shared work folder, for jobs that run every rule.
 
-    The message text is blanked first: summaries never read it, and the cached table
-    then holds only the short parsed fields. Each message is parsed once for all rules.
+    Each message is parsed once for all rules; the written table also cuts the
+    lineage. The message text is left out: summaries never read it.
     """
     events = feed_events(spark, data_dir).withColumn("origin_content", F.lit("")).withColumn(
         "original_cmd", F.lit(""))
-    return events.persist(StorageLevel.MEMORY_AND_DISK)
+    path = K.run_folder(spark, "summary-events")
+    events.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,9 +154,11 @@ class AuditStream:
                 f"INTERVAL {self.seen_retention_ms} MILLISECONDS"))
 
         # Counting rules: pending rows, release, counts with carried context.
-        new_state = {}
+        new_state, cached = {}, []
         for rule, spec in self.counting.items():
-            new_state[rule] = self._count_batch(rule, spec, events, prev, out_part, final)
+            *state, tagged = self._count_batch(rule, spec, events, prev, out_part, final)
+            new_state[rule] = state
+            cached.append(tagged)
 
         # Commit the state of this batch last, so that a retry recomputes it.
         self._write(seen_all, "state", "seen", f"v={batch_id}")
@@ -165,6 +167,8 @@ class AuditStream:
             self._write(context, "state", rule, "context", f"v={batch_id}")
             self._write(spark.createDataFrame([(max_ts,)], "max_ts long"), "state", rule, "max", f"v={batch_id}")
         self._write(spark.createDataFrame([(True,)], "done boolean"), "state", "meta", f"v={batch_id}")
+        for df in cached:
+            df.unpersist()
         parsed.unpersist()
 
     def _count_batch(self, rule: str, spec: CountingRule, events: DataFrame, prev, out_part: str, final: bool):
@@ -210,7 +214,7 @@ class AuditStream:
         last = tagged.groupBy("user_id").agg(F.max("ts_ms").alias("_last"))
         context_next = (tagged.join(last, "user_id").where(F.col("ts_ms") >= F.col("_last") - F.lit(keep_ms))
                         .select(*narrow_cols, F.col("_cnt").alias("_c_count"), F.col("_raw_tag").alias("_c_tag")))
-        return kept, context_next, max_now
+        return kept, context_next, max_now, tagged
 
     # ------------------------------------------------------------ running and results
 
