@@ -48,11 +48,20 @@ def epoch_millis(padded: Column) -> Column:
 
 # Last millisecond of year 9999: later instants are not valid calendar times for
 # most clients, and such epochs are rejected as bad_time anyway.
-_MAX_TS_MS = 253_402_300_799_999
+MAX_TS_MS = 253_402_300_799_999
 
 
 def millis_to_time(ts_ms: Column) -> Column:
-    return F.when(ts_ms <= F.lit(_MAX_TS_MS), F.timestamp_millis(ts_ms))
+    return F.when(ts_ms <= F.lit(MAX_TS_MS), F.timestamp_millis(ts_ms))
+
+
+def local_time_sql(ts_ms: str, tz: str) -> str:
+    """SQL form of ``local_time`` for a column named ``ts_ms``."""
+    wall = (f"CASE WHEN {ts_ms} <= {MAX_TS_MS} THEN "
+            f"timestampadd(MILLISECOND, {ts_ms}, TIMESTAMP_NTZ'1970-01-01 00:00:00') END")
+    if tz.upper() == "UTC":
+        return wall
+    return f"convert_timezone('UTC', '{tz}', {wall})"
 
 
 def local_time(ts_ms: Column, tz: str) -> Column:
@@ -62,7 +71,7 @@ def local_time(ts_ms: Column, tz: str) -> Column:
     the session time zone.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = F.when(ts_ms <= F.lit(_MAX_TS_MS), F.timestamp_add("MILLISECOND", ts_ms, epoch))
+    utc_wall = F.when(ts_ms <= F.lit(MAX_TS_MS), F.timestamp_add("MILLISECOND", ts_ms, epoch))
     if tz.upper() == "UTC":
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)

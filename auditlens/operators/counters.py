@@ -35,6 +35,22 @@ def _round_to_minutes(ms: int) -> int:
     return max(MINUTE_MS, -(-int(ms) // MINUTE_MS) * MINUTE_MS)
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _over(partition, order=None, frame=None) -> str:
+    spec = "PARTITION BY " + ", ".join(_q(c) for c in partition)
+    if order:
+        spec += " ORDER BY " + ", ".join(order)
+    if frame:
+        spec += " " + frame
+    return f"OVER ({spec})"
+
+
+RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
 def trailing_counts(rows: DataFrame, *, key: str, ts: str, seq: str, hit: str, window_ms: int,
                     streak: bool = False, bucket_ms: int = HOUR_MS, out: str = "count") -> DataFrame:
     """Add ``out`` (trailing or streak count) and the bucket column ``_bucket``.
@@ -42,48 +58,46 @@ def trailing_counts(rows: DataFrame, *, key: str, ts: str, seq: str, hit: str, w
     ``rows`` may hold exact copies of a row; each distinct row counts once.
     """
     span = _round_to_minutes(max(bucket_ms, window_ms))
-    cols = rows.columns
-    bucket = F.floor(F.col(ts) / F.lit(span)).cast("long")
+    cols = [_q(c) for c in rows.columns]
+    w = int(window_ms)
+    bucket = f"CAST(floor({_q(ts)} / {span}) AS BIGINT)"
     # Rows within one window of the next bucket's start are also sent there as context.
-    needed_next = F.col(ts) > (bucket + 1) * F.lit(span) - F.lit(int(window_ms))
-    spread = rows.select(
-        *cols, F.explode(F.when(needed_next, F.array(bucket, bucket + 1)).otherwise(F.array(bucket))).alias("_bucket"),
-    ).select("*", (F.col("_bucket") != bucket).alias("_context"))
+    spread = rows.selectExpr(
+        *cols, f"explode(CASE WHEN {_q(ts)} > ({bucket} + 1) * {span} - {w} "
+               f"THEN array({bucket}, {bucket} + 1) ELSE array({bucket}) END) AS _bucket")
+    spread = spread.selectExpr("*", f"_bucket <> {bucket} AS _context")
     spread = spread.repartition(key, "_bucket").distinct()
-
-    ordered = Window.partitionBy(key, "_bucket").orderBy(ts, seq)
-    running = ordered.rowsBetween(_UNB, Window.currentRow)
-    by_time = Window.partitionBy(key, "_bucket").orderBy(ts).rangeBetween(_UNB, -int(window_ms))
-    h = F.col(hit)
-    counted = spread.select("*", F.sum(h).over(running).alias("_cum"))
+    part = [key, "_bucket"]
+    order = [_q(ts), _q(seq)]
+    h = _q(hit)
+    counted = spread.selectExpr("*", f"sum({h}) {_over(part, order, RUNNING)} AS _cum")
     if streak:
-        counted = counted.select("*", F.max(F.when(h == 0, F.col("_cum"))).over(running).alias("_cum_at_reset"))
-    counted = counted.select("*", F.coalesce(F.sum(h).over(by_time), F.lit(0)).alias("_expired"))
-    value = F.col("_cum") - F.col("_expired")
+        counted = counted.selectExpr("*", f"max(CASE WHEN {h} = 0 THEN _cum END) {_over(part, order, RUNNING)} "
+                                          "AS _cum_at_reset")
+    expired = f"coalesce(sum({h}) {_over(part, [_q(ts)], f'RANGE BETWEEN UNBOUNDED PRECEDING AND {w} PRECEDING')}, 0)"
+    counted = counted.selectExpr("*", f"{expired} AS _expired")
+    value = "(_cum - _expired)"
     if streak:
-        value = F.least(value, F.col("_cum") - F.coalesce(F.col("_cum_at_reset"), F.lit(0)))
-    result = counted.where(~F.col("_context")).select(
-        *cols, "_bucket", (h.cast("long") * value).cast("long").alias(out))
-    return result
+        value = f"least({value}, _cum - coalesce(_cum_at_reset, 0))"
+    return counted.where("NOT _context").selectExpr(*cols, "_bucket",
+                                                   f"CAST(CAST({h} AS BIGINT) * {value} AS BIGINT) AS {_q(out)}")
 
 
 def period_counts(rows: DataFrame, *, key: str, period: str, ts: str, seq: str, hit: str,
                   bucket_ms: int = HOUR_MS, out: str = "count") -> DataFrame:
     """Add ``out`` (running hit count within ``period``) and the bucket column ``_bucket``."""
     span = _round_to_minutes(bucket_ms)
-    cols = rows.columns
-    spread = rows.select(*cols, F.floor(F.col(ts) / F.lit(span)).cast("long").alias("_bucket"))
+    cols = [_q(c) for c in rows.columns]
+    spread = rows.selectExpr(*cols, f"CAST(floor({_q(ts)} / {span}) AS BIGINT) AS _bucket")
     spread = spread.repartition(key, period, "_bucket").distinct()
     part = [key, period, "_bucket"]
-    running = Window.partitionBy(*part).orderBy(ts, seq).rowsBetween(_UNB, Window.currentRow)
-    local = spread.select("*", F.sum(F.col(hit)).over(running).alias("_local"))
+    h = _q(hit)
+    local = spread.selectExpr("*", f"sum({h}) {_over(part, [_q(ts), _q(seq)], RUNNING)} AS _local")
     earlier = (spread.groupBy(*part).agg(F.sum(F.col(hit)).alias("_n"))
-               .select(*part, F.coalesce(
-                   F.sum("_n").over(Window.partitionBy(key, period).orderBy("_bucket").rowsBetween(_UNB, -1)),
-                   F.lit(0)).alias("_offset")))
+               .selectExpr(*[_q(c) for c in part], "coalesce(sum(_n) " + _over(
+                   [key, period], ["_bucket"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING") + ", 0) AS _offset"))
     joined = local.join(earlier, part, "inner")
-    return joined.select(*cols, "_bucket",
-                         (F.col(hit).cast("long") * (F.col("_local") + F.col("_offset"))).cast("long").alias(out))
+    return joined.selectExpr(*cols, "_bucket", f"CAST(CAST({h} AS BIGINT) * (_local + _offset) AS BIGINT) AS {_q(out)}")
 
 
 def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit: str, count: str,
@@ -104,74 +118,61 @@ def incident_tags(counted: DataFrame, *, key: str, parts, ts: str, seq: str, hit
     earlier history (continuing a stream); ``raw_out`` also returns the tag of every
     row, hit or not.
     """
+    if policy not in ("threshold", "streak"):
+        raise ValueError(f"unknown policy {policy!r}")
     parts = list(parts)
-    cols = counted.columns
+    cols = [_q(c) for c in counted.columns]
     grp = [key] + parts
-    ordered = Window.partitionBy(*grp).orderBy(ts, seq)
-    running = ordered.rowsBetween(_UNB, Window.currentRow)
-    h = F.col(hit) == 1
-    minute = F.floor(F.col(ts) / F.lit(MINUTE_MS)).cast("long")
-    step1 = counted.select(
-        "*", minute.alias("_m"),
-        F.last(F.when(h, F.col(count)), ignorenulls=True).over(running).alias("_lh_c"),
-        F.last(F.when(h, minute), ignorenulls=True).over(running).alias("_lh_m"),
-    )
-    step2 = step1.select(
-        "*",
-        F.lag("_m").over(ordered).alias("_pm"),
-        F.lag("_lh_c").over(ordered).alias("_plh_c"),
-        F.lag("_lh_m").over(ordered).alias("_plh_m"),
-        F.lag(tag).over(ordered).alias("_pe"),
-    )
+    order = [_q(ts), _q(seq)]
+    h = f"({_q(hit)} = 1)"
+    minute = f"CAST(floor({_q(ts)} / {MINUTE_MS}) AS BIGINT)"
+    step1 = counted.selectExpr(
+        "*", f"{minute} AS _m",
+        f"last(CASE WHEN {h} THEN {_q(count)} END, true) {_over(grp, order, RUNNING)} AS _lh_c",
+        f"last(CASE WHEN {h} THEN {minute} END, true) {_over(grp, order, RUNNING)} AS _lh_m")
+    lag = lambda c: f"lag({c}) {_over(grp, order)}"
+    step2 = step1.selectExpr("*", f"{lag('_m')} AS _pm", f"{lag('_lh_c')} AS _plh_c", f"{lag('_lh_m')} AS _plh_m",
+                             f"{lag(_q(tag))} AS _pe")
 
     def holds(prev_m, prev_lh_m, prev_lh_c, cur_m):
-        prev_had_hit = F.coalesce(prev_lh_m == prev_m, F.lit(False))
+        prev_had_hit = f"coalesce({prev_lh_m} = {prev_m}, false)"
         if policy == "threshold":
-            return prev_had_hit & F.coalesce(prev_lh_c >= F.lit(threshold), F.lit(False))
-        if policy == "streak":
-            return ~prev_had_hit | (cur_m - prev_m >= 2)
-        raise ValueError(f"unknown policy {policy!r}")
+            return f"({prev_had_hit} AND coalesce({prev_lh_c} >= {int(threshold)}, false))"
+        return f"(NOT {prev_had_hit} OR {cur_m} - {prev_m} >= 2)"
 
-    internal = (F.col("_pm").isNotNull() & (F.col("_m") != F.col("_pm"))
-                & holds(F.col("_pm"), F.col("_plh_m"), F.col("_plh_c"), F.col("_m")))
-    step3 = step2.select("*", F.when(internal, F.col("_pe")).alias("_sw"))
+    internal = f"_pm IS NOT NULL AND _m <> _pm AND {holds('_pm', '_plh_m', '_plh_c', '_m')}"
+    step3 = step2.selectExpr("*", f"CASE WHEN {internal} THEN _pe END AS _sw")
 
-    order_key = F.struct(F.col(ts), F.col(seq))
+    order_key = f"struct({_q(ts)}, {_q(seq)})"
+    init = _q(initial) if initial else "CAST(NULL AS STRING)"
     summary = step3.groupBy(*grp).agg(
-        F.min_by(F.col(tag), order_key).alias("_first_e"),
-        F.min_by(F.col("_m"), order_key).alias("_first_m"),
-        F.max_by(F.col(tag), order_key).alias("_last_e"),
-        F.max_by(F.col("_m"), order_key).alias("_last_m"),
-        F.max_by(F.col("_lh_c"), order_key).alias("_last_lh_c"),
-        F.max_by(F.col("_lh_m"), order_key).alias("_last_lh_m"),
-        F.max_by(F.col("_sw"), F.when(F.col("_sw").isNotNull(), order_key)).alias("_last_sw"),
-        F.min_by(F.col(initial) if initial else F.lit(None).cast("string"), order_key).alias("_first_init"),
-    )
-    by_bucket = Window.partitionBy(key).orderBy(*parts)
-    s2 = summary.select(
-        *grp, "_first_e", "_first_m", "_last_sw",
-        F.lag("_last_e").over(by_bucket).alias("_prev_e"),
-        F.lag("_last_m").over(by_bucket).alias("_prev_m"),
-        F.lag("_last_lh_c").over(by_bucket).alias("_prev_lh_c"),
-        F.lag("_last_lh_m").over(by_bucket).alias("_prev_lh_m"),
-        F.first(F.coalesce(F.col("_first_init"), F.col("_first_e")))
-        .over(by_bucket.rowsBetween(_UNB, _UNF)).alias("_key_first_e"),
-    )
-    first_switch = F.when(
-        F.col("_prev_e").isNotNull()
-        & holds(F.col("_prev_m"), F.col("_prev_lh_m"), F.col("_prev_lh_c"), F.col("_first_m")),
-        F.col("_prev_e"))
-    s3 = s2.select(*grp, "_last_sw", "_key_first_e", first_switch.alias("_first_sw"))
-    s4 = s3.select(
-        *grp, "_first_sw",
-        F.coalesce(
-            F.last(F.coalesce(F.col("_last_sw"), F.col("_first_sw")), ignorenulls=True)
-            .over(by_bucket.rowsBetween(_UNB, -1)),
-            F.col("_key_first_e")).alias("_incoming"),
+        F.expr(f"min_by({_q(tag)}, {order_key})").alias("_first_e"),
+        F.expr(f"min_by(_m, {order_key})").alias("_first_m"),
+        F.expr(f"max_by({_q(tag)}, {order_key})").alias("_last_e"),
+        F.expr(f"max_by(_m, {order_key})").alias("_last_m"),
+        F.expr(f"max_by(_lh_c, {order_key})").alias("_last_lh_c"),
+        F.expr(f"max_by(_lh_m, {order_key})").alias("_last_lh_m"),
+        F.expr(f"max_by(_sw, CASE WHEN _sw IS NOT NULL THEN {order_key} END)").alias("_last_sw"),
+        F.expr(f"min_by({init}, {order_key})").alias("_first_init"),
     )
+    by_bucket = [_q(c) for c in parts]
+    blag = lambda c: f"lag({c}) {_over([key], by_bucket)}"
+    s2 = summary.selectExpr(
+        *[_q(c) for c in grp], "_first_e", "_first_m", "_last_sw",
+        f"{blag('_last_e')} AS _prev_e", f"{blag('_last_m')} AS _prev_m",
+        f"{blag('_last_lh_c')} AS _prev_lh_c", f"{blag('_last_lh_m')} AS _prev_lh_m",
+        f"first(coalesce(_first_init, _first_e)) "
+        f"{_over([key], by_bucket, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS _key_first_e")
+    first_switch = (f"CASE WHEN _prev_e IS NOT NULL AND {holds('_prev_m', '_prev_lh_m', '_prev_lh_c', '_first_m')} "
+                    "THEN _prev_e END")
+    s3 = s2.selectExpr(*[_q(c) for c in grp], "_last_sw", "_key_first_e", f"{first_switch} AS _first_sw")
+    s4 = s3.selectExpr(
+        *[_q(c) for c in grp], "_first_sw",
+        "coalesce(last(coalesce(_last_sw, _first_sw), true) "
+        f"{_over([key], by_bucket, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}, _key_first_e) AS _incoming")
     joined = step3.join(s4, grp, "inner")
-    row_switch = F.when(F.col("_pm").isNull(), F.col("_first_sw")).otherwise(F.col("_sw"))
-    tagged = joined.select(
-        *cols, F.coalesce(F.last(row_switch, ignorenulls=True).over(running), F.col("_incoming")).alias("_tag"))
-    extra = [F.col("_tag").alias(raw_out)] if raw_out else []
-    return tagged.select(*cols, F.when(h, F.col("_tag")).otherwise(F.lit("")).alias(out), *extra)
+    row_switch = "CASE WHEN _pm IS NULL THEN _first_sw ELSE _sw END"
+    tagged = joined.selectExpr(*cols, f"coalesce(last({row_switch}, true) {_over(grp, order, RUNNING)}, _incoming) "
+                                      "AS _tag")
+    extra = [f"_tag AS {_q(raw_out)}"] if raw_out else []
+    return tagged.selectExpr(*cols, f"CASE WHEN {h} THEN _tag ELSE '' END AS {_q(out)}", *extra)

@@ -96,6 +96,18 @@ class CountingRule:
         """
         return one_per_message(self.project(events))
 
+    def flags(self, events: DataFrame) -> DataFrame:
+        """Verdict flags only (msg_id, user_id, send_to, timestamp, isViolations), without tags.
+
+        For summaries: the count alone decides the flag, so the incident tags and the
+        join back to the full rows are skipped.
+        """
+        marked = self.marked(self.scope(events))
+        rows = one_per_message(marked.select(*self.narrow_columns, "send_to", "timestamp"))
+        counted = self.counts(rows)
+        return counted.select("msg_id", "user_id", "send_to", "timestamp",
+                              F.when(F.col("_count") > self.threshold, 1).otherwise(0).alias("isViolations"))
+
     def verdicts(self, events: DataFrame) -> DataFrame:
         rows = self.prepare(events)
         tagged = self.tags(self.counts(self.narrow(rows)))

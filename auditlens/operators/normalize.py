@@ -20,26 +20,43 @@ from auditlens.functions import columns as C
 HARMONIZED_COLUMNS = ("msg_id", "arrival_time") + A.PARSED_FIELDS + ("origin_content",)
 
 
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return f"`{name}`"
+
+
 class JsonLevels:
     """A message split into its nesting levels, with one text column per known key.
 
     Levels: ``root``, ``base``, ``operation``, ``act``, ``optional`` (root optional)
     and ``nested`` (operation.optional). Each level is read with one ``json_tuple``
     pass over its JSON text, which extracts only the spellings the parser knows.
+    Expressions are built as SQL text, so a whole parse is a handful of calls into
+    the JVM however many spellings there are.
     """
 
     def __init__(self, df: DataFrame, names: dict):
         self.df = df
         self.names = names
 
+    def value_sql(self, level: str, key: str) -> str:
+        return _ident(self.names[level][key])
+
+    def first_filled_sql(self, level: str, keys) -> str:
+        return "coalesce(" + ", ".join(f"nullif({self.value_sql(level, k)}, '')" for k in keys) + ")"
+
+    def pick_sql(self, level: str, keys) -> str:
+        return f"coalesce({self.first_filled_sql(level, keys)}, '')"
+
     def value(self, level: str, key: str) -> Column:
         return F.col(self.names[level][key])
 
-    def first_filled(self, level: str, keys) -> Column:
-        return F.coalesce(*[F.nullif(self.value(level, k), F.lit("")) for k in keys])
-
     def pick(self, level: str, keys) -> Column:
-        return F.coalesce(self.first_filled(level, keys), F.lit(""))
+        return F.expr(self.pick_sql(level, keys))
 
 
 def _level_keys() -> dict:
@@ -52,11 +69,11 @@ def _level_keys() -> dict:
     return keys
 
 
-def _is_object(text: Column, values) -> Column:
+def _is_object_sql(text: str, value_cols) -> str:
     """True when text is a JSON object; the full check runs only when no known key matched."""
-    return F.when(~F.ltrim(text).startswith("{"), F.lit(False)).when(
-        F.coalesce(*[v.isNotNull() for v in values], F.lit(False)), F.lit(True)).otherwise(
-        F.json_object_keys(text).isNotNull())
+    any_value = " OR ".join(f"{c} IS NOT NULL" for c in value_cols)
+    return (f"CASE WHEN NOT startswith(ltrim({text}), '{{') THEN false WHEN ({any_value}) THEN true "
+            f"ELSE json_object_keys({text}) IS NOT NULL END")
 
 
 def json_levels(df: DataFrame, value_col: str, keep) -> JsonLevels:
@@ -69,31 +86,40 @@ def json_levels(df: DataFrame, value_col: str, keep) -> JsonLevels:
     """
     keys = _level_keys()
     names = {lvl: {k: f"_{lvl}_{i}" for i, k in enumerate(ks)} for lvl, ks in keys.items()}
-    out = df.select(*keep, F.col(value_col).alias("origin_content"))
-
-    def tuple_of(frame, text, lvl):
-        cols = [names[lvl][k] for k in keys[lvl]]
-        return frame.select("*", F.json_tuple(text, *keys[lvl]).alias(*cols))
-
-    levels = JsonLevels(None, names)
-    out = tuple_of(out, F.col("origin_content"), "root")
-    out = out.select("*", _is_object(F.col("origin_content"), [F.col(c) for c in names["root"].values()])
-                     .alias("is_object"),
-                     levels.first_filled("root", A.BASE_KEYS).alias("_base_text"),
-                     levels.first_filled("root", A.OPERATION_KEYS).alias("_op_text"),
-                     levels.first_filled("root", A.OPTIONAL_KEYS).alias("_opt_text"))
-    out = tuple_of(out, F.col("_base_text"), "base")
-    out = tuple_of(out, F.col("_op_text"), "operation")
-    out = out.select("*", levels.first_filled("operation", A.ACT_KEYS).alias("_act_text"),
-                     levels.first_filled("operation", A.OPTIONAL_KEYS).alias("_nested_text"))
-    out = tuple_of(out, F.col("_act_text"), "act")
-    out = tuple_of(out, F.col("_opt_text"), "optional")
-    out = tuple_of(out, F.col("_nested_text"), "nested")
-    nested = F.col("_nested_text")
-    out = out.select("*", F.coalesce(nested.isNotNull() & _is_object(
-        nested, [F.col(c) for c in names["nested"].values()]), F.lit(False)).alias("has_nested"))
-    levels.df = out
-    return levels
+    lv = JsonLevels(None, names)
+
+    def tuple_sql(text: str, lvl: str) -> str:
+        cols = ", ".join(names[lvl][k] for k in keys[lvl])
+        return f"json_tuple({text}, {', '.join(_lit(k) for k in keys[lvl])}) AS ({cols})"
+
+    out = df.selectExpr(*[_ident(c) for c in keep], f"{_ident(value_col)} AS origin_content")
+    out = out.selectExpr("*", tuple_sql("origin_content", "root"))
+    root_cols = [_ident(c) for c in names["root"].values()]
+    out = out.selectExpr(
+        "*", f"{_is_object_sql('origin_content', root_cols)} AS is_object",
+        f"{lv.first_filled_sql('root', A.BASE_KEYS)} AS _base_text",
+        f"{lv.first_filled_sql('root', A.OPERATION_KEYS)} AS _op_text",
+        f"{lv.first_filled_sql('root', A.OPTIONAL_KEYS)} AS _opt_text")
+    out = out.selectExpr("*", tuple_sql("_base_text", "base"))
+    out = out.selectExpr("*", tuple_sql("_op_text", "operation"))
+    out = out.selectExpr("*", f"{lv.first_filled_sql('operation', A.ACT_KEYS)} AS _act_text",
+                         f"{lv.first_filled_sql('operation', A.OPTIONAL_KEYS)} AS _nested_text")
+    out = out.selectExpr("*", tuple_sql("_act_text", "act"))
+    out = out.selectExpr("*", tuple_sql("_opt_text", "optional"))
+    out = out.selectExpr("*", tuple_sql("_nested_text", "nested"))
+    nested_cols = [_ident(c) for c in names["nested"].values()]
+    out = out.selectExpr("*", f"coalesce(_nested_text IS NOT NULL AND {_is_object_sql('_nested_text', nested_cols)}, "
+                              "false) AS has_nested")
+    lv.df = out
+    return lv
+
+
+def _in(values) -> str:
+    return "(" + ", ".join(_lit(v) for v in values) + ")"
+
+
+def _integer_text_sql(col: str) -> str:
+    return f"({col} = '' OR {col} RLIKE " + r"'^\\s*[+-]?[0-9]+\\s*$')"
 
 
 def parse_messages(df: DataFrame, value_col: str = "value", keep=("msg_id", "arrival_time"),
@@ -115,47 +141,41 @@ def parse_messages(df: DataFrame, value_col: str = "value", keep=("msg_id", "arr
     fields = []
     for name in A.PARSED_FIELDS:
         parent, keys = A.FIELD_ALIASES[name]
-        col = lv.pick(parent, keys)
+        expr = lv.pick_sql(parent, keys)
         if name in A.QUOTED_FIELDS:
-            col = F.replace(col, F.lit(A.QUOTE_MARKER), F.lit('"'))
-        fields.append(col.alias("raw_timestamp" if name == "timestamp" else name))
-    access_fields = [
-        F.when(F.col("has_nested"), lv.pick("nested", A.FIELD_ALIASES[n][1]))
-        .otherwise(lv.pick("optional", A.FIELD_ALIASES[n][1])).alias("access_" + n)
-        for n in A.OBJECT_FIELDS
-    ]
-    parsed = lv.df.select(*keep, "origin_content", "is_object", *fields, *access_fields)
-
-    info = F.lower(F.col("infotype"))
-    act = F.col("opra_type")
-    obj = F.col("is_object")
-    user_id, send_to = C.split_actor(F.col("raw_user_id"))
-    routed = parsed.select(
+            expr = f"replace({expr}, {_lit(A.QUOTE_MARKER)}, '\"')"
+        fields.append(f"{expr} AS {_ident('raw_timestamp' if name == 'timestamp' else name)}")
+    for n in A.OBJECT_FIELDS:
+        keys = A.FIELD_ALIASES[n][1]
+        fields.append(f"CASE WHEN has_nested THEN {lv.pick_sql('nested', keys)} "
+                      f"ELSE {lv.pick_sql('optional', keys)} END AS access_{n}")
+    parsed = lv.df.selectExpr(*[_ident(c) for c in keep], "origin_content", "is_object", *fields)
+
+    info, act = "lower(infotype)", "opra_type"
+    raw = "raw_user_id"
+    cut = f"(CASE WHEN instr({raw}, ':') > 0 THEN instr({raw}, ':') ELSE instr({raw}, ',') END)"
+    routed = parsed.selectExpr(
         "*",
-        (obj & (info.isin(*S.LOGIN_INFOTYPES) | act.isin(*S.LOGIN_ACTIONS))).alias("is_login_family"),
-        (obj & (info.isin(*S.AUTH_INFOTYPES) | act.isin(*S.AUTH_ACTIONS))).alias("is_auth_family"),
-        (obj & (info.isin(*S.ACCESS_INFOTYPES) | act.isin(*S.ACCESS_ACTIONS))).alias("is_access_family"),
-        C.pad_epoch(F.col("raw_timestamp")).alias("timestamp"),
-        user_id.alias("user_id"),
-        send_to.alias("send_to"),
+        f"is_object AND ({info} IN {_in(S.LOGIN_INFOTYPES)} OR {act} IN {_in(S.LOGIN_ACTIONS)}) AS is_login_family",
+        f"is_object AND ({info} IN {_in(S.AUTH_INFOTYPES)} OR {act} IN {_in(S.AUTH_ACTIONS)}) AS is_auth_family",
+        f"is_object AND ({info} IN {_in(S.ACCESS_INFOTYPES)} OR {act} IN {_in(S.ACCESS_ACTIONS)}) AS is_access_family",
+        "CASE WHEN length(raw_timestamp) BETWEEN 10 AND 12 THEN rpad(raw_timestamp, 13, '0') "
+        "ELSE raw_timestamp END AS `timestamp`",
+        f"CASE WHEN {cut} > 0 THEN substr({raw}, 1, {cut} - 1) ELSE {raw} END AS user_id",
+        f"CASE WHEN {cut} > 0 THEN substr({raw}, {cut} + 1) ELSE '' END AS send_to",
     )
-    timed = routed.select("*", C.epoch_millis(F.col("timestamp")).alias("ts_ms"))
-    timed = timed.select("*", C.millis_to_time(F.col("ts_ms")).alias("event_time"))
-
-    chosen = {n: F.when(F.col("is_access_family"), F.col("access_" + n)).otherwise(F.col(n))
-              for n in A.OBJECT_FIELDS}
-    if has_arrival:
-        too_late = F.coalesce(
-            F.col("event_time") > F.col("arrival_time") + F.expr(f"INTERVAL {int(max_clock_skew_ms)} MILLISECONDS"),
-            F.lit(False))
-    else:
-        too_late = F.lit(False)
-    reason = (F.when(~obj, F.lit("not_json"))
-              .when(~F.col("timestamp").rlike("^[0-9]{13}$") | too_late, F.lit("bad_time"))
-              .when(~C.is_integer_text(chosen["data_class"]) | ~C.is_integer_text(F.col("affect")),
-                    F.lit("bad_number")))
-    return parse_once(timed.select("*", *[chosen[n].alias("event_" + n) for n in A.OBJECT_FIELDS],
-                                   reason.alias("reject_reason")))
+    timed = routed.selectExpr("*", "CASE WHEN `timestamp` RLIKE '^[0-9]{1,18}$' THEN CAST(`timestamp` AS BIGINT) END "
+                                   "AS ts_ms")
+    timed = timed.selectExpr("*", f"CASE WHEN ts_ms <= {C.MAX_TS_MS} THEN timestamp_millis(ts_ms) END AS event_time")
+    chosen = {n: f"CASE WHEN is_access_family THEN access_{n} ELSE {_ident(n)} END" for n in A.OBJECT_FIELDS}
+    too_late = (f"coalesce(event_time > arrival_time + INTERVAL {int(max_clock_skew_ms)} MILLISECONDS, false)"
+                if has_arrival else "false")
+    reason = ("CASE WHEN NOT is_object THEN 'not_json' "
+              f"WHEN NOT (`timestamp` RLIKE '^[0-9]{{13}}$') OR {too_late} THEN 'bad_time' "
+              f"WHEN NOT {_integer_text_sql(chosen['data_class'])} OR NOT {_integer_text_sql('affect')} "
+              "THEN 'bad_number' END AS reject_reason")
+    out = timed.selectExpr("*", *[f"{chosen[n]} AS event_{n}" for n in A.OBJECT_FIELDS], reason)
+    return parse_once(out)
 
 
 def parse_once(df: DataFrame) -> DataFrame:
@@ -167,19 +187,18 @@ def parse_once(df: DataFrame) -> DataFrame:
     filter is never pushed through a generator onto the generator's own output, so
     each message is parsed exactly once and later filters test plain columns.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def typed_events(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Accepted messages, with numeric class and rows affected, local hour and event tag."""
-    local = C.local_time(F.col("ts_ms"), tz)
-    return parsed.where(F.col("reject_reason").isNull()).select(
+    return parsed.where("reject_reason IS NULL").selectExpr(
         "*",
-        C.integer_or_zero(F.col("event_data_class"), "int").alias("data_class_num"),
-        C.integer_or_zero(F.col("affect"), "bigint").alias("affect_num"),
-        F.hour(local).alias("local_hour"),
-        C.event_tag(F.col("timestamp"), F.col("interface_no")).alias("event_tag"),
-        (F.col("raw_user_id") != "").alias("has_user"),
+        "CASE WHEN event_data_class = '' THEN 0 ELSE try_cast(event_data_class AS INT) END AS data_class_num",
+        "CASE WHEN affect = '' THEN CAST(0 AS BIGINT) ELSE try_cast(affect AS BIGINT) END AS affect_num",
+        f"hour({C.local_time_sql('ts_ms', tz)}) AS local_hour",
+        "concat(`timestamp`, '_', interface_no) AS event_tag",
+        "raw_user_id <> '' AS has_user",
     )
 
 

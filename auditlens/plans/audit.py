@@ -9,13 +9,36 @@ from auditlens import settings as S
 from auditlens.operators import access_rules as D
 from auditlens.operators import authorization_rules as A
 from auditlens.operators import login_rules as L
+from auditlens.operators.counting import CountingRule
+
+
+def counting_rules(settings: S.RuleSettings = S.RuleSettings()) -> dict[str, CountingRule]:
+    st, b = settings, settings.split_bucket_ms
+    return {
+        "login_failure_burst": L.failure_burst_rule(st.burst_window_ms, st.burst_threshold, b),
+        "hourly_login_failures": L.hourly_failures_rule(st.hourly_window_ms, st.hourly_threshold, b),
+        "daily_login_failures": L.daily_failures_rule(st.tz, st.daily_threshold, b),
+        "consecutive_login_failures": L.consecutive_failures_rule(st.streak_window_ms, st.streak_threshold, b),
+        "excessive_reads": D.excessive_reads_rule(st.tz, st.read_day_start_hour, st.read_threshold, b),
+        "insert_burst": D.insert_burst_rule(st.insert_window_ms, st.insert_threshold, b),
+    }
 
 
 def run_rules(events: DataFrame, staff: DataFrame, watchlist: DataFrame, rules=S.ALL_RULES,
-              settings: S.RuleSettings = S.RuleSettings()) -> dict[str, DataFrame]:
-    """Verdicts of each chosen rule, keyed by rule name. ``events`` are accepted events."""
+              settings: S.RuleSettings = S.RuleSettings(), flags_only: bool = False) -> dict[str, DataFrame]:
+    """Verdicts of each chosen rule, keyed by rule name. ``events`` are accepted events.
+
+    With ``flags_only`` the counting rules return only msg_id, user_id, send_to,
+    timestamp and isViolations (no incident tags), which is all summaries need.
+    """
     st = settings
     b = st.split_bucket_ms
+    if flags_only:
+        counting = counting_rules(settings)
+        chosen = {r: counting[r].flags(events) for r in rules if r in counting}
+        rest = [r for r in rules if r not in counting]
+        out = run_rules(events, staff, watchlist, rest, settings) if rest else {}
+        return {r: chosen[r] if r in chosen else out[r] for r in rules}
     build = {
         "off_hours_login": lambda: L.off_hours_login(events),
         "departed_staff_login": lambda: L.departed_staff_login(events, staff),

@@ -171,7 +171,7 @@ def _summary_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _summary_events(spark, data_dir)
     outputs = audit.run_rules(events, T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir),
-                              rules=S.PER_EVENT_RULES)
+                              rules=S.PER_EVENT_RULES, flags_only=True)
     return R.verdict_rows(outputs)
 
 

@@ -34,6 +34,7 @@ from auditlens.operators import authorization_rules as AR
 from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
 from auditlens.operators.counting import CountingRule
+from auditlens.plans.audit import counting_rules
 from auditlens.sources.tables import FEED_SCHEMA
 
 DAY_MS = S.DAY_MS
@@ -54,18 +55,6 @@ def stream_path(source: str) -> str:
     return source
 
 
-def counting_rules(settings: S.RuleSettings = S.RuleSettings()) -> dict[str, CountingRule]:
-    st, b = settings, settings.split_bucket_ms
-    return {
-        "login_failure_burst": L.failure_burst_rule(st.burst_window_ms, st.burst_threshold, b),
-        "hourly_login_failures": L.hourly_failures_rule(st.hourly_window_ms, st.hourly_threshold, b),
-        "daily_login_failures": L.daily_failures_rule(st.tz, st.daily_threshold, b),
-        "consecutive_login_failures": L.consecutive_failures_rule(st.streak_window_ms, st.streak_threshold, b),
-        "excessive_reads": D.excessive_reads_rule(st.tz, st.read_day_start_hour, st.read_threshold, b),
-        "insert_burst": D.insert_burst_rule(st.insert_window_ms, st.insert_threshold, b),
-    }
-
-
 def single_event_rules(settings: S.RuleSettings = S.RuleSettings()) -> dict:
     st = settings
     return {
