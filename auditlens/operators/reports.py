@@ -213,13 +213,14 @@ def heavy_hitter_accounts(events: DataFrame, min_share: float = 0.01) -> DataFra
                       (F.col("n") / total).cast("double").alias("share"))
 
 
-def late_message_report(events: DataFrame, lateness_ms: int = S.HOUR_MS, bucket_ms: int = S.HOUR_MS) -> DataFrame:
+def late_message_report(events: DataFrame, lateness_ms: int = S.HOUR_MS, bucket_ms: int = S.MINUTE_MS) -> DataFrame:
     """Messages a stream with the given lateness would drop, per producer and UTC arrival day.
 
     A message is late when its event time is earlier than the greatest event time of
     all messages before it in arrival order, minus the lateness. The running maximum
-    is computed per arrival-time bucket and the buckets' maxima are carried forward in
-    a second, small scan, so no task holds the whole feed.
+    is computed per arrival-time bucket (one minute by default) and the buckets'
+    maxima are carried forward in a second scan over one row per bucket, so no task
+    holds more than one bucket of the feed.
     """
     per_msg = one_per_message(events.select(
         "msg_id", "interface_no", "arrival_time", "ts_ms",
