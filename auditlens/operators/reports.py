@@ -100,15 +100,18 @@ def _family_counts():
             for f, n in (("login", "login"), ("auth", "auth"), ("access", "access"))]
 
 
+def routed(events: DataFrame) -> DataFrame:
+    """Events that belong to at least one family (login, authorization, data access)."""
+    return events.where(F.col("is_login_family") | F.col("is_auth_family") | F.col("is_access_family"))
+
+
 def departed_staff_activity(events: DataFrame, staff: DataFrame) -> DataFrame:
     """All activity of accounts the directory lists only with a status other than exactly 'A'."""
     departed = (staff.groupBy("username")
                 .agg(F.max(F.coalesce(F.col("hr_status") == "A", F.lit(False))).alias("_active"))
                 .where(~F.col("_active")).select(F.col("username")))
-    routed = events.where((F.col("is_login_family") | F.col("is_auth_family") | F.col("is_access_family"))
-                          & F.col("has_user"))
-    per_msg = one_per_message(routed.select("msg_id", "user_id", "is_login_family", "is_auth_family",
-                                            "is_access_family", "event_time"))
+    per_msg = one_per_message(routed(events).where(F.col("has_user")).select(
+        "msg_id", "user_id", "is_login_family", "is_auth_family", "is_access_family", "event_time"))
     joined = per_msg.join(departed, F.col("user_id") == F.col("username"), "left_semi")
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"), *_family_counts(),
@@ -124,8 +127,7 @@ def watchlist_activity(events: DataFrame, watchlist: DataFrame) -> DataFrame:
     watched = watchlist.where(F.col("user_type").isin(2, 3))
     keys = watched.select("user_id", "user_type", F.explode(F.array_compact(F.array(
         F.col("username"), F.col("user_id").cast("string")))).alias("_key")).distinct()
-    routed = events.where(F.col("is_login_family") | F.col("is_auth_family") | F.col("is_access_family"))
-    per_msg = one_per_message(routed.select(
+    per_msg = one_per_message(routed(events).select(
         "msg_id", "raw_user_id", "is_login_family", "is_auth_family", "is_access_family", "abnormal",
         C.utc_day(F.col("ts_ms")).alias("day")))
     joined = per_msg.join(keys, F.col("raw_user_id") == F.col("_key"), "inner")
@@ -182,19 +184,20 @@ def source_system_health(parsed: DataFrame) -> DataFrame:
 
 
 def approx_distinct_accounts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts per producer and UTC day (HyperLogLog++).
+    """Estimated distinct accounts per producer and UTC day (HyperLogLog++), over routed events.
 
     Distinct counting ignores copies, so no de-duplication shuffle is needed.
     """
-    e = events.where(F.col("user_id") != "").select(
+    e = routed(events).where(F.col("user_id") != "").select(
         "interface_no", C.utc_day(F.col("ts_ms")).alias("day"), "user_id")
     return e.groupBy("interface_no", "day").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_accounts"))
 
 
 def arrival_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact message count and approximate p50/p95/p99 of arrival delay (seconds) per producer."""
-    per_msg = one_per_message(events.select(
+    """Exact message count and approximate p50/p95/p99 of arrival delay (seconds) per producer,
+    over routed events."""
+    per_msg = one_per_message(routed(events).select(
         "msg_id", "interface_no",
         ((F.unix_micros(F.col("arrival_time")) - F.col("ts_ms") * 1000) / F.lit(1e6)).alias("delay_s")))
     q = F.percentile_approx("delay_s", [0.5, 0.95, 0.99], accuracy)
@@ -204,8 +207,8 @@ def arrival_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def heavy_hitter_accounts(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Accounts producing at least ``min_share`` of all events with a user (exact counts)."""
-    per_msg = one_per_message(events.where(F.col("user_id") != "").select("msg_id", "user_id"))
+    """Accounts producing at least ``min_share`` of all routed events with a user (exact counts)."""
+    per_msg = one_per_message(routed(events).where(F.col("user_id") != "").select("msg_id", "user_id"))
     per_user = per_msg.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     total = per_msg.select(F.count(F.lit(1))).scalar()
     hot = per_user.where(F.col("n") >= F.lit(min_share) * total)

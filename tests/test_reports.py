@@ -73,3 +73,39 @@ def test_archive_month_prefix(spark):
     cells = spark.createDataFrame([("20240105_1",), ("20241005_2",), ("2024015_3",), ("undated_4",)], "row_key string")
     assert [r["row_key"] for r in scan_archive(cells, as_of="2024-02-10").collect()] == ["20240105_1"]
     assert [r["row_key"] for r in scan_archive(cells, month="202410").collect()] == ["20241005_2"]
+
+
+def test_feed_estimates_within_tolerance(spark, data_root):
+    import os
+
+    feed_df = spark.read.parquet(os.path.join(data_root, "sf0.01", "audit_feed.parquet"))
+    events = N.typed_events(N.parse_messages(feed_df))
+    rows = {r["msg_id"]: r for r in R.routed(events).select(
+        "msg_id", "interface_no", "user_id", "ts_ms", "arrival_time").collect()}
+    exact = defaultdict(set)
+    delays = defaultdict(list)
+    users = Counter()
+    for r in rows.values():
+        day = dt.datetime.fromtimestamp(r["ts_ms"] / 1000, dt.timezone.utc).date()
+        if r["user_id"]:
+            exact[(r["interface_no"], day)].add(r["user_id"])
+            users[r["user_id"]] += 1
+        delays[r["interface_no"]].append(r["arrival_time"].timestamp() - r["ts_ms"] / 1000)
+    approx = {(r["interface_no"], r["day"]): r["approx_accounts"] for r in R.approx_distinct_accounts(events).collect()}
+    assert set(approx) == set(exact)
+    for key, names in exact.items():
+        assert abs(approx[key] - len(names)) <= 0.05 * len(names)
+    for r in R.arrival_delay_quantiles(events).collect():
+        values = sorted(delays[r["interface_no"]])
+        assert r["events"] == len(values)
+        for q, est in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
+            lo = values[max(0, int(-(-(q - 0.01) * len(values) // 1)) - 1)]
+            hi = values[min(len(values) - 1, int(-(-(q + 0.01) * len(values) // 1)) - 1)]
+            assert lo - 1e-6 <= est <= hi + 1e-6
+    total = sum(users.values())
+    hot = {r["user_id"]: r["share"] for r in R.heavy_hitter_accounts(events).collect()}
+    for user, n in users.items():
+        if n >= 0.01 * total:
+            assert user in hot and abs(hot[user] - n / total) <= 0.005
+        if n < 0.005 * total:
+            assert user not in hot
