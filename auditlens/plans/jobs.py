@@ -59,6 +59,11 @@ def reject_invalid_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.reject_invalid_logs(T.read_feed(spark, data_dir))
 
 
+def normalize_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, families, actor and time of every distinct message, read as a batch."""
+    return N.normalize_feed(T.read_feed(spark, data_dir))
+
+
 # ----------------------------------------------------------------- login rules
 
 
