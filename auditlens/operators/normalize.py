@@ -9,7 +9,7 @@ and projection, so that only the rows and columns it needs are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens import settings as S
@@ -203,8 +203,14 @@ def typed_events(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def one_per_message(df: DataFrame, key: str = "msg_id") -> DataFrame:
-    """Keep one row per message id. Copies of a message are identical, so any row will do."""
-    return df.dropDuplicates([key])
+    """Keep one row per message id. Copies of a message are identical, so any row will do.
+
+    A row number per key needs one shuffle and one sort on the key and no map-side
+    work, which suits full rows where copies are rare; the output stays partitioned
+    and sorted by the key for a following join on it.
+    """
+    first = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return df.withColumn("_copy", first).where("_copy = 1").drop("_copy")
 
 
 def _harmonized(parsed: DataFrame, object_from_access: bool = False) -> list[Column]:
