@@ -48,6 +48,24 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(stream_path(source))
 
 
+def read_log_stream(spark: SparkSession, fmt: str = "kafka", **options) -> DataFrame:
+    """Raw messages from a message bus or a file stream, as ``value STRING``.
+
+    For Kafka pass ``kafka.bootstrap.servers``, ``subscribe`` and ``startingOffsets``;
+    the feed columns are derived from the record (offset as msg_id, partition,
+    timestamp as arrival time, key). Other formats must already carry the feed schema.
+    """
+    reader = spark.readStream.format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k.replace("__", "."), v)
+    if fmt != "kafka":
+        return reader.schema(FEED_SCHEMA).load()
+    raw = reader.load()
+    return raw.selectExpr("CAST(partition AS BIGINT) * 1000000000000 + offset AS msg_id",
+                          "CAST(partition AS INT) AS kafka_partition", "timestamp AS arrival_time",
+                          "CAST(key AS STRING) AS msg_key", "CAST(value AS STRING) AS value")
+
+
 def stream_path(source: str) -> str:
     """A file source watches a folder; a single file is named by a one-file glob instead."""
     if os.path.isfile(source):
