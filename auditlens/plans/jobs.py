@@ -284,8 +284,7 @@ def monthly_extracts(spark: SparkSession, data_dir: str, as_of=None, tz: str = "
     cells = _month_cells(spark, data_dir, month, None).persist(StorageLevel.MEMORY_AND_DISK)
     targets = {"access_extract": X.access_extract(cells, tz),
                "authorization_extract": X.authorization_extract(cells, tz)}
-    for name, df in targets.items():
-        K.write_table(df, f"{out}/{name}")
+    K.write_tables({f"{out}/{name}": df for name, df in targets.items()})
     cells.unpersist()
     counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("target"), "rows") for name in targets]
@@ -304,8 +303,7 @@ def archive_reaudit(spark: SparkSession, data_dir: str, month: str | None = None
     parsed = N.parse_messages(cells.withColumnRenamed("row_key", "msg_id"), keep=("msg_id",))
     events = N.typed_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = audit.run_rules(events, T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir))
-    for rule, df in outputs.items():
-        K.write_table(df, f"{out}/{rule}", mode="overwrite")
+    K.write_tables({f"{out}/{rule}": df for rule, df in outputs.items()}, mode="overwrite")
     events.unpersist()
     written = {rule: spark.read.parquet(f"{out}/{rule}") for rule in outputs}
     return audit.rule_totals(written)

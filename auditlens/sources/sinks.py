@@ -8,6 +8,7 @@ overwrite, so a retried batch replaces its earlier attempt instead of adding row
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 import tempfile
 import uuid
 
@@ -41,6 +42,13 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_tables(tables: dict, mode: str = "append", concurrency: int = 4) -> None:
+    """Write several results (path -> DataFrame) as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for f in [pool.submit(write_table, df, path, mode) for path, df in tables.items()]:
+            f.result()
+
+
 def write_batch(df: DataFrame, path: str, part: str) -> None:
     """Write one micro-batch's rows into folder ``part``; a retry of the batch replaces them."""
     df.write.mode("overwrite").parquet(os.path.join(path, part))

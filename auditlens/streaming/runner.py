@@ -23,6 +23,7 @@ lineage and lets a restarted query continue from the last committed batch.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ class AuditStream:
     """State and tables of one streaming audit under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, rules, dimensions, settings: S.RuleSettings = S.RuleSettings(),
-                 lateness_ms: int = 7 * DAY_MS, seen_retention_ms: int = 7 * DAY_MS):
+                 lateness_ms: int = 7 * DAY_MS, seen_retention_ms: int = 7 * DAY_MS, concurrency: int = 4):
         self.spark = spark
         self.root = root
         self.rules = list(rules)
@@ -103,6 +104,7 @@ class AuditStream:
         self.settings = settings
         self.lateness_ms = int(lateness_ms)
         self.seen_retention_ms = int(seen_retention_ms)
+        self.concurrency = max(1, int(concurrency))
         counting = counting_rules(settings)
         single = single_event_rules(settings)
         unknown = [r for r in self.rules if r not in counting and r not in single]
@@ -151,8 +153,6 @@ class AuditStream:
         seen_prev = (self._read(seen_schema, "state", "seen", f"v={prev}") if prev is not None
                      else spark.createDataFrame([], seen_schema))
         fresh = events.join(seen_prev.select("msg_id"), "msg_id", "left_anti")
-        for rule, build in self.single.items():
-            self._write(build(fresh, staff, watchlist), "tables", rule, out_part)
         arrivals = parsed.select("msg_id", "arrival_time")
         seen_all = seen_prev.unionByName(arrivals).dropDuplicates(["msg_id"])
         newest = seen_all.agg(F.max("arrival_time").alias("m")).collect()[0]["m"]
@@ -160,19 +160,30 @@ class AuditStream:
             seen_all = seen_all.where(F.col("arrival_time") >= F.lit(newest) - F.expr(
                 f"INTERVAL {self.seen_retention_ms} MILLISECONDS"))
 
-        # Counting rules: pending rows, release, counts with carried context.
-        new_state, cached = {}, []
-        for rule, spec in self.counting.items():
-            *state, tagged = self._count_batch(rule, spec, events, prev, out_part, final)
-            new_state[rule] = state
-            cached.append(tagged)
-
-        # Commit the state of this batch last, so that a retry recomputes it.
-        self._write(seen_all, "state", "seen", f"v={batch_id}")
-        for rule, (pending, context, max_ts) in new_state.items():
-            self._write(pending, "state", rule, "pending", f"v={batch_id}")
-            self._write(context, "state", rule, "context", f"v={batch_id}")
-            self._write(spark.createDataFrame([(max_ts,)], "max_ts long"), "state", rule, "max", f"v={batch_id}")
+        # Rules are independent Spark jobs over the cached batch; submitting them from a
+        # few threads lets the scheduler overlap their small stages.
+        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
+            single = [pool.submit(self._write, build(fresh, staff, watchlist), "tables", rule, out_part)
+                      for rule, build in self.single.items()]
+            counting = {rule: pool.submit(self._count_batch, rule, spec, events, prev, out_part, final)
+                        for rule, spec in self.counting.items()}
+            for f in single:
+                f.result()
+            new_state, cached = {}, []
+            for rule, f in counting.items():
+                *state, tagged = f.result()
+                new_state[rule] = state
+                cached.append(tagged)
+
+            # Commit the state of this batch last, so that a retry recomputes it.
+            writes = [pool.submit(self._write, seen_all, "state", "seen", f"v={batch_id}")]
+            for rule, (pending, context, max_ts) in new_state.items():
+                writes += [pool.submit(self._write, pending, "state", rule, "pending", f"v={batch_id}"),
+                           pool.submit(self._write, context, "state", rule, "context", f"v={batch_id}"),
+                           pool.submit(self._write, spark.createDataFrame([(max_ts,)], "max_ts long"),
+                                       "state", rule, "max", f"v={batch_id}")]
+            for f in writes:
+                f.result()
         self._write(spark.createDataFrame([(True,)], "done boolean"), "state", "meta", f"v={batch_id}")
         for df in cached:
             df.unpersist()
