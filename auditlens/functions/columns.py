@@ -5,26 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_OBJECT = "map<string,string>"
-
-
-def json_object(text: Column) -> Column:
-    """Parse text as a JSON object into a string map; null unless the text is an object.
-
-    Nested objects and arrays come back as compact JSON text, numbers as their digits.
-    """
-    return F.from_json(text, JSON_OBJECT)
-
-
-def first_filled(obj: Column, keys) -> Column:
-    """Value of the first key whose value is neither null nor ''; null if none."""
-    return F.coalesce(*[F.nullif(obj[k], F.lit("")) for k in keys])
-
-
-def pick(obj: Column, keys) -> Column:
-    """Like first_filled, but '' when no key has a value."""
-    return F.coalesce(first_filled(obj, keys), F.lit(""))
-
 
 def split_actor(raw: Column) -> tuple[Column, Column]:
     """Split a raw user id into (user, recipient) at the first ':' or else the first ','."""
@@ -36,25 +16,11 @@ def split_actor(raw: Column) -> tuple[Column, Column]:
     return user, send_to
 
 
-def pad_epoch(text: Column) -> Column:
-    """Right-pad 10 to 12 character epochs with zeros to 13 characters; others unchanged."""
-    return F.when(F.length(text).between(10, 12), F.rpad(text, 13, "0")).otherwise(text)
-
-
-def epoch_millis(padded: Column) -> Column:
-    """The padded text as a number when it is 1 to 18 ASCII digits, else null."""
-    return F.when(padded.rlike("^[0-9]{1,18}$"), padded.cast("bigint"))
-
-
 # Last millisecond of year 9999: later instants are not valid calendar times for
 # most clients, and such epochs are rejected as bad_time anyway.
 MAX_TS_MS = 253_402_300_799_999
 
 
-def millis_to_time(ts_ms: Column) -> Column:
-    return F.when(ts_ms <= F.lit(MAX_TS_MS), F.timestamp_millis(ts_ms))
-
-
 def local_time_sql(ts_ms: str, tz: str) -> str:
     """SQL form of ``local_time`` for a column named ``ts_ms``."""
     wall = (f"CASE WHEN {ts_ms} <= {MAX_TS_MS} THEN "
@@ -82,16 +48,7 @@ def utc_day(ts_ms: Column) -> Column:
     return F.to_date(local_time(ts_ms, "UTC"))
 
 
-def is_integer_text(text: Column) -> Column:
-    """True for '' or an integer with optional surrounding spaces ('12.0' and 'n/a' are not)."""
-    return (text == "") | text.rlike(r"^\s*[+-]?[0-9]+\s*$")
-
-
 def integer_or_zero(text: Column, dtype: str) -> Column:
     """'' -> 0, integer text -> its value."""
     return F.when(text == "", F.lit(0).cast(dtype)).otherwise(text.try_cast(dtype))
 
-
-def event_tag(timestamp: Column, interface_no: Column) -> Column:
-    """The tag that names one event: padded timestamp, '_', source system."""
-    return F.concat(timestamp, F.lit("_"), interface_no)
