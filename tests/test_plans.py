@@ -1,6 +1,5 @@
 """Physical plans: no Python evaluation, pushed-down scans, one parse per message."""
 
-
 from auditlens.plans import jobs
 
 
