@@ -244,6 +244,31 @@ def late_message_report(events: DataFrame, lateness_ms: int = S.HOUR_MS, bucket_
         F.max(F.when(F.col("_late"), F.col("_behind_s"))).cast("double").alias("max_behind_s"))
 
 
+# The duplicate report stated in SQL (DuckDB dialect): the producer is the first
+# non-empty root spelling of the interface field, '' for values that are not objects.
+DUPLICATE_VALUE_SQL = """
+WITH rows AS (
+  SELECT msg_id, value,
+         CASE WHEN try(json_type(value)) = 'OBJECT' THEN coalesce(
+           nullif(json_extract_string(value, '$.interfaceNo'), ''),
+           nullif(json_extract_string(value, '$.interfaceId'), ''),
+           nullif(json_extract_string(value, '$.interfaceid'), ''),
+           nullif(json_extract_string(value, '$.interface'), ''),
+           nullif(json_extract_string(value, '$.interfaceno'), ''),
+           nullif(json_extract_string(value, '$.interfaceNO'), ''),
+           nullif(json_extract_string(value, '$.Interface'), ''), '') ELSE '' END AS interface_no
+  FROM audit_feed
+), per_value AS (
+  SELECT interface_no, value, count(*) AS n_rows, count(DISTINCT msg_id) AS n_msgs
+  FROM rows GROUP BY interface_no, value
+)
+SELECT interface_no, sum(n_rows)::BIGINT AS feed_rows, sum(n_msgs)::BIGINT AS messages,
+       (sum(n_rows) - sum(n_msgs))::BIGINT AS redelivered,
+       sum(CASE WHEN value IS NOT NULL THEN n_msgs - 1 ELSE 0 END)::BIGINT AS retried
+FROM per_value GROUP BY interface_no
+"""
+
+
 def duplicate_value_report(parsed: DataFrame) -> DataFrame:
     """Per producer: rows, distinct messages, redeliveries and producer retries (repeated values)."""
     rows = parsed.select("msg_id", F.col("origin_content").alias("value"),

@@ -22,6 +22,13 @@ from auditlens.streaming.runner import AuditStream, feed_stream
 
 DRAIN = {"availableNow": True}
 
+# What the landed raw-message table holds once the stream is drained (DuckDB dialect):
+# one row per msg_id; copies of a msg_id are identical rows.
+FEED_INGEST_SQL = """
+SELECT DISTINCT msg_id, kafka_partition, arrival_time, msg_key, value
+FROM audit_feed
+"""
+
 
 def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                 dedupe_delay: str = "7 days", trigger: dict | None = None) -> DataFrame:

@@ -88,6 +88,16 @@ def month_before(as_of=None) -> str:
     return f"{prev.year:04d}{prev.month:02d}"
 
 
+# The month scan stated in SQL (DuckDB dialect), with the default month: the calendar
+# month before today.
+ARCHIVE_MONTH_SQL = """
+SELECT row_key, qualifier, cell_time, value
+FROM log_archive
+WHERE starts_with(row_key, strftime(date_trunc('month', current_date) - INTERVAL 1 DAY, '%Y%m'))
+  AND regexp_matches(row_key, '^[0-9]{8}')
+"""
+
+
 def scan_archive(archive: DataFrame, month: str | None = None, as_of=None) -> DataFrame:
     """Every archived cell of one month: row keys that start with the month's 'yyyyMM'.
 
