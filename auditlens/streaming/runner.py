@@ -13,8 +13,9 @@ rows wait in a pending table until no accepted row can precede them any more: a
 whose event time trails the largest event time of earlier batches by more than
 ``lateness`` is dropped, so pending rows older than that bound are final and are
 released. Released rows are counted together with a per-account context (the
-account's rows within one counting window or two days, with their final counts and
-tags), using the same DataFrame operators as the batch rules. Pending rows, context
+account's latest rows within one counting window, or one day for per-day counts,
+with their final counts and tags), using the same DataFrame operators as the batch
+rules. Pending rows, context
 and the largest event time are written as Parquet tables per batch id, which cuts
 lineage and lets a restarted query continue from the last committed batch.
 ``flush`` releases every pending row once the input has ended.
@@ -228,7 +229,10 @@ class AuditStream:
         results = tagged.where(~F.col("_ctx")).select("msg_id", F.col("_cnt").alias("_count"), "_incident")
         self._write(spec.assemble(released, results), "tables", rule, out_part)
 
-        keep_ms = max(spec.window_ms, 2 * DAY_MS) + 2 * S.MINUTE_MS
+        # Context an account needs for its next released rows: one counting window (or the
+        # current day for per-day counts) plus the last minute, whose stored counts decide
+        # the next tag; older rows are dropped from the state.
+        keep_ms = (DAY_MS if spec.kind == "period" else spec.window_ms) + 2 * S.MINUTE_MS
         last = tagged.groupBy("user_id").agg(F.max("ts_ms").alias("_last"))
         context_next = (tagged.join(last, "user_id").where(F.col("ts_ms") >= F.col("_last") - F.lit(keep_ms))
                         .select(*narrow_cols, F.col("_cnt").alias("_c_count"), F.col("_raw_tag").alias("_c_tag")))
