@@ -70,3 +70,35 @@ def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
     audit.flush()
     got = sorted((r["msg_id"], r["login_fail_count"]) for r in audit.outputs()["hourly_login_failures"].collect())
     assert got == [(1, 2), (3, 1)]
+
+
+def test_time_ordered_batches_on_real_feed(spark, tmp_path, small_dir):
+    """Five micro-batches in event-time order with one hour of lateness: rows are released in
+    every batch and counted with the carried context; the result equals the batch rules."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from auditlens.operators import access_rules as D
+    from auditlens.sources import tables as T
+
+    feed = spark.read.parquet(os.path.join(small_dir, "audit_feed.parquet"))
+    events = N.typed_events(N.parse_messages(feed))
+    ts = events.select("msg_id", "ts_ms").dropDuplicates(["msg_id"])
+    ranked = feed.join(ts, "msg_id", "left").withColumn(
+        "_part", F.ntile(5).over(Window.orderBy(F.coalesce("ts_ms", F.lit(0)), "msg_id")))
+    src = tmp_path / "feed"
+    rules = ["hourly_login_failures", "daily_login_failures", "insert_burst"]
+    dims = lambda: (T.read_staff(spark, small_dir), T.read_watchlist(spark, small_dir))
+    audit = AuditStream(spark, str(tmp_path / "audit"), rules, dims, lateness_ms=3_600_000)
+    for i in range(1, 6):
+        part = ranked.where(F.col("_part") == i).drop("_part", "ts_ms").collect()
+        _write_file(spark, str(src), f"part{i}", [tuple(r) for r in part])
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(src) + "/*/*.parquet")
+    audit.start(stream, {"availableNow": True}).awaitTermination()
+    audit.flush()
+    outputs = audit.outputs()
+    batch = {"hourly_login_failures": L.hourly_login_failures(events),
+             "daily_login_failures": L.daily_login_failures(events),
+             "insert_burst": D.insert_burst(events)}
+    for rule in rules:
+        assert _counter(outputs[rule]) == _counter(batch[rule]), rule
