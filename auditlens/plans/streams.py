@@ -77,7 +77,7 @@ def audit_stream(spark: SparkSession, data_dir: str, rules, output_dir: str | No
                  lateness_ms: int = 7 * S.DAY_MS, settings: S.RuleSettings = S.RuleSettings(),
                  trigger: dict | None = None, end_of_input: bool = True,
                  max_files_per_trigger: int | None = None) -> AuditStream:
-    """Run ``rules`` on the feed stream; the reference lists are re-read every batch."""
+    """Run ``rules`` on the feed stream; the lookup lists are re-read every batch."""
     root = output_dir or K.run_folder(spark, "audit-stream")
     dims = lambda: (T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir))
     audit = AuditStream(spark, root, rules, dims, settings, lateness_ms)

@@ -1,4 +1,4 @@
-"""Batch sources: the raw message feed, the archive and the two reference lists.
+"""Batch sources: the raw message feed, the archive and the two lookup lists.
 
 Every reader takes a location and returns a lazily evaluated DataFrame; column
 pruning and filters reach the Parquet scan through Catalyst.
@@ -71,7 +71,7 @@ def read_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dimension_jdbc(spark: SparkSession, url: str, table: str, columns, **options) -> DataFrame:
-    """A reference list from a database table, with only the named columns."""
+    """A lookup list from a database table, with only the named columns."""
     return spark.read.jdbc(url, table, properties=options).select(*columns)
 
 

@@ -1,7 +1,7 @@
 """Audit rules on the live message stream.
 
 The feed is read with Structured Streaming and every micro-batch is handled in
-``foreachBatch``: the batch is parsed once for all chosen rules, the reference lists
+``foreachBatch``: the batch is parsed once for all chosen rules, the lookup lists
 are re-read, and each rule appends its verdicts to its own table. Writes go to one
 folder per batch id with overwrite, so a retried batch replaces its earlier attempt.
 
