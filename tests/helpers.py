@@ -9,7 +9,8 @@ T0 = 1790000000000  # an epoch in milliseconds, made up for the tests
 
 
 def message(user="u1", ts=T0, infotype="loadlog", action="login", result="fail", interface="vpn", **extra):
-    """A login-shaped message; ``extra`` keys go into base, act or optional by prefix."""
+    """A login-shaped audit message made up for the tests; ``extra`` keys go into base, act,
+    optional, operation or root by prefix (``act__now``)."""
     base = {"userId": user, "timestamp": str(ts), "originallogid": extra.pop("logid", "1")}
     act = {"do": action, "result": result}
     optional = {}

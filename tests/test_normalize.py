@@ -39,6 +39,7 @@ def test_quote_marker_replaced_only_in_three_fields(spark):
 
 
 def test_non_objects_give_no_row(spark):
+    # Deliberately broken or non-object messages, made up for the test.
     values = ["[1,2,3]", '"plain text"', "null", "", '{"a": 1', None, "{}"]
     rows = N.harmonize_logs(feed(spark, values)).collect()
     assert [r["msg_id"] for r in rows] == [7]
@@ -88,6 +89,7 @@ def test_epoch_padding(spark):
 
 
 def test_reject_reasons_in_order(spark):
+    # Invalid messages made up for the test: broken JSON, date text, a future epoch, bad numbers.
     values = [
         "not json",
         message(ts="2026-10-01 10:00:00"),
