@@ -52,10 +52,12 @@ RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def trailing_counts(rows: DataFrame, *, key: str, ts: str, seq: str, hit: str, window_ms: int,
-                    streak: bool = False, bucket_ms: int = HOUR_MS, out: str = "count") -> DataFrame:
+                    streak: bool = False, bucket_ms: int = HOUR_MS, out: str = "count",
+                    unique: bool = False) -> DataFrame:
     """Add ``out`` (trailing or streak count) and the bucket column ``_bucket``.
 
-    ``rows`` may hold exact copies of a row; each distinct row counts once.
+    ``rows`` may hold exact copies of a row, which count once, unless ``unique`` says
+    the caller has removed them already.
     """
     span = _round_to_minutes(max(bucket_ms, window_ms))
     cols = [_q(c) for c in rows.columns]
@@ -66,7 +68,8 @@ def trailing_counts(rows: DataFrame, *, key: str, ts: str, seq: str, hit: str, w
         *cols, f"explode(CASE WHEN {_q(ts)} > ({bucket} + 1) * {span} - {w} "
                f"THEN array({bucket}, {bucket} + 1) ELSE array({bucket}) END) AS _bucket")
     spread = spread.selectExpr("*", f"_bucket <> {bucket} AS _context")
-    spread = spread.repartition(key, "_bucket").distinct()
+    spread = spread.repartition(key, "_bucket")
+    spread = spread if unique else spread.distinct()
     part = [key, "_bucket"]
     order = [_q(ts), _q(seq)]
     h = _q(hit)
@@ -84,12 +87,13 @@ def trailing_counts(rows: DataFrame, *, key: str, ts: str, seq: str, hit: str, w
 
 
 def period_counts(rows: DataFrame, *, key: str, period: str, ts: str, seq: str, hit: str,
-                  bucket_ms: int = HOUR_MS, out: str = "count") -> DataFrame:
+                  bucket_ms: int = HOUR_MS, out: str = "count", unique: bool = False) -> DataFrame:
     """Add ``out`` (running hit count within ``period``) and the bucket column ``_bucket``."""
     span = _round_to_minutes(bucket_ms)
     cols = [_q(c) for c in rows.columns]
     spread = rows.selectExpr(*cols, f"CAST(floor({_q(ts)} / {span}) AS BIGINT) AS _bucket")
-    spread = spread.repartition(key, period, "_bucket").distinct()
+    spread = spread.repartition(key, period, "_bucket")
+    spread = spread if unique else spread.distinct()
     part = [key, period, "_bucket"]
     h = _q(hit)
     local = spread.selectExpr("*", f"sum({h}) {_over(part, [_q(ts), _q(seq)], RUNNING)} AS _local")

@@ -51,7 +51,10 @@ class CountingRule:
         return ["_period", "_bucket"] if self.kind == "period" else ["_bucket"]
 
     def counts(self, narrow: DataFrame) -> DataFrame:
-        common = dict(key="user_id", ts="ts_ms", seq="msg_id", hit="_hit", bucket_ms=self.bucket_ms, out="_count")
+        # Callers pass one row per message (batch: de-duplicated; stream: pending rows and
+        # context, both unique), so the counters skip their own de-duplication.
+        common = dict(key="user_id", ts="ts_ms", seq="msg_id", hit="_hit", bucket_ms=self.bucket_ms, out="_count",
+                      unique=True)
         if self.kind == "period":
             return K.period_counts(narrow, period="_period", **common)
         return K.trailing_counts(narrow, window_ms=self.window_ms, streak=self.kind == "streak", **common)
