@@ -252,6 +252,30 @@ def access_events(feed: DataFrame) -> DataFrame:
     return one_per_message(parsed.where("is_access_family").select(*_harmonized(parsed, object_from_access=True)))
 
 
+# The actor split stated in SQL (DuckDB dialect): the user id comes from the first
+# non-empty spelling of base, then of the user key inside it.
+RESOLVE_ACTORS_SQL = """
+WITH m AS (
+  SELECT DISTINCT msg_id, value FROM audit_feed WHERE try(json_type(value)) = 'OBJECT'
+), b AS (
+  SELECT msg_id, coalesce(nullif(json_extract_string(value, '$.base'), ''),
+                          nullif(json_extract_string(value, '$.Base'), '')) AS base
+  FROM m
+), u AS (
+  SELECT msg_id, coalesce(nullif(try(json_extract_string(base, '$.userId')), ''),
+                          nullif(try(json_extract_string(base, '$.userid')), ''), '') AS raw
+  FROM b
+)
+SELECT msg_id, raw AS raw_user_id,
+       CASE WHEN strpos(raw, ':') > 0 THEN substr(raw, 1, strpos(raw, ':') - 1)
+            WHEN strpos(raw, ',') > 0 THEN substr(raw, 1, strpos(raw, ',') - 1) ELSE raw END AS user_id,
+       CASE WHEN strpos(raw, ':') > 0 THEN substr(raw, strpos(raw, ':') + 1)
+            WHEN strpos(raw, ',') > 0 THEN substr(raw, strpos(raw, ',') + 1) ELSE '' END AS send_to,
+       raw <> '' AS has_user
+FROM u
+"""
+
+
 def resolve_actors(feed: DataFrame) -> DataFrame:
     """Acting user and alert recipient of every harmonised message."""
     parsed = parse_messages(feed)

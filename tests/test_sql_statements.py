@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 
 from auditlens.operators import normalize as N
+from auditlens.operators.normalize import RESOLVE_ACTORS_SQL
 from auditlens.operators.reports import DUPLICATE_VALUE_SQL, duplicate_value_report
 from auditlens.plans import jobs, streams
 from auditlens.plans.streams import FEED_INGEST_SQL
@@ -43,3 +44,9 @@ def test_feed_ingest_equals_sql(spark, small_dir):
 def test_archive_month_scan_equals_sql(spark, small_dir):
     got = Counter((r["row_key"], r["qualifier"]) for r in jobs.archive_month_scan(spark, small_dir).collect())
     assert got == Counter((r[0], r[1]) for r in _duck(small_dir, ARCHIVE_MONTH_SQL))
+
+
+def test_resolve_actors_equals_sql(spark, data_root):
+    data = os.path.join(data_root, "odd")
+    got = Counter(tuple(r) for r in jobs.resolve_actors(spark, data).collect())
+    assert got == Counter(_duck(data, RESOLVE_ACTORS_SQL))
