@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import deque
+from collections import defaultdict, deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,32 +46,65 @@ class PackingSettings:
 class WordTokenizer:
     """Token ids of texts, by a tokenizer whose tokens never span white space.
 
-    A text's ids are then those of its words put together, so each distinct word is encoded once.
+    A text's ids are then those of its words put together, so each distinct word is encoded once. The
+    tokenizer also ignores case and parts letters from punctuation, so "Word." is made of "word" and ".".
     """
 
-    def __init__(self, definition: str, remembered: int = 600_000):
+    def __init__(self, definition: str, remembered: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[str, bytes] = {"": b""}
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[k for token, k in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._remembered = remembered
+        self._ids: dict[str, bytes] = {}
+        self._start()
+        self._ends_sentence = np.zeros(len(self._ends_word), bool)
+        self._ends_sentence[[np.frombuffer(self._ids[stop], "<u4")[-1] for stop in (".", "!", "?", "!!")]] = True
+
+    def _start(self) -> None:
+        self._ids.clear()
+        self._ids[""] = b""
+        self._add([".", ",", "!", "?", "!!"])
+
+    def _add(self, words: list[str]) -> None:
+        letters = [word for word in words if word.isalpha()]
+        ids = np.array(self._tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(letters):  # else some word is made of several parts
+            code = ids.tobytes()
+            starts = [0, *(4 * ends).tolist()]
+            self._ids.update((word, code[a:b]) for word, a, b in zip(letters, starts, starts[1:]))
+            words = [word for word in words if not word.isalpha()]
+        for word, code in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self._ids[word] = np.array(code.ids, dtype="<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        ids, stems, ends = self._ids, [], []
+        for word in words:
+            plain = word.lower() if word.isascii() else word
+            end = plain[-1] if plain[-1] in ".,!?" and plain[:-1].isalpha() else ""
+            stems.append(plain[:-1] if end else plain)
+            ends.append(end)
+        self._add(list({stem for stem in stems if stem not in ids}))
+        for word, stem, end in zip(words, stems, ends):
+            ids[word] = ids[stem] + ids[end] if end else ids[stem]
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, np.ndarray]]:
         """Per text: its ids as little-endian unsigned 32-bit numbers, and the token counts at sentence ends."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > self._remembered:
-            self._ids = {"": b""}
-        ids = self._ids
-        new = list({word for words in split for word in words if word not in ids})
-        for word, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids[word] = np.array(code.ids, dtype="<u4").tobytes()
+            self._start()
         result = []
-        for words in split:
-            parts = [ids[word] for word in words]
-            ends = np.fromiter([word[-1:] in ".!?" for word in words], bool, len(words))
-            sizes = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
-            result.append((b"".join(parts), sizes[ends]))
+        for text in texts:
+            words = text.replace("\n", " ").split(" ")
+            parts = list(map(self._ids.get, words))
+            if new := [k for k, part in enumerate(parts) if part is None]:
+                self._learn({words[k] for k in new})
+                for k in new:
+                    parts[k] = self._ids[words[k]]
+            ids = b"".join(parts)
+            result.append((ids, np.flatnonzero(self._ends_sentence[np.frombuffer(ids, "<u4")]) + 1))
         return result
 
 
@@ -94,9 +127,14 @@ def plan_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, settings: Packing
     penalty[np.isin(places, doc_ends)] = 0
     penalty += settings.sequence
 
+    full = defaultdict(list)  # by the end of a sequence, the starts from which it needs no padding
+    for power in (1 << k for k in range(window.bit_length())):
+        start = np.searchsorted(places, places - power)
+        fits = np.flatnonzero(places[start] == places - power)
+        for k, j in zip(fits.tolist(), start[fits].tolist()):
+            full[k].append(j)
+
     at, extra = places.tolist(), penalty.tolist()
-    index = {place: k for k, place in enumerate(at)}
-    powers = [1 << k for k in range(window.bit_length()) if 1 << k <= window]
     cost, origin = [0] * len(at), [0] * len(at)
     queue = deque([(0, 0, 0)])  # (cost + place, place, number), costs rising: the first is the best start
     for k in range(1, len(at)):
@@ -105,8 +143,8 @@ def plan_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, settings: Packing
             queue.popleft()
         least, _, start = queue[0]
         least += window - end
-        for power in powers:
-            if (j := index.get(end - power)) is not None and cost[j] < least:
+        for j in full.get(k, ()):
+            if cost[j] < least:
                 least, start = cost[j], j
         cost[k] = least = least + extra[k]
         origin[k] = start
