@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from auditlens.sources.tables import read_table
 
@@ -58,3 +62,30 @@ def space_split(text: str | None) -> list[bytes]:
 def letter_split(text: str | None) -> list[bytes]:
     """Lower-cased (A-Z) runs of ASCII letters, digits and non-ASCII characters, as UTF-8."""
     return text.encode().translate(LOWER_WORDS).split() if text else []
+
+
+def text_function(ddl: str, start):
+    """A column function of a text whose value has the type ``ddl``.
+
+    ``start`` is called once in each task and returns a function from a list of texts to a list of values.
+    Marked as non-deterministic, so that Spark computes it once per row and not again for a later filter.
+    """
+    kind = StructType.fromDDL(f"value {ddl}")["value"].dataType
+    arrow_type = to_arrow_type(kind)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = start()
+        for texts in batches:
+            parts = [pa.array(function(texts[at:at + 512].to_pylist()), type=arrow_type)
+                     for at in range(0, len(texts), 512)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], type=arrow_type)
+
+    return F.arrow_udf(apply, kind).asNondeterministic()
+
+
+def bounded_sample(df: DataFrame, size: int, key: str) -> DataFrame:
+    """About ``size`` rows (all, if there are fewer), chosen by a hash of ``key``: the same ones each time."""
+    total = df.count()
+    if total <= size:
+        return df
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * size / total))
