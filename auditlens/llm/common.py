@@ -89,3 +89,13 @@ def bounded_sample(df: DataFrame, size: int, key: str) -> DataFrame:
     if total <= size:
         return df
     return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int((1 << 30) * size / total))
+
+
+def labels_by_id(labels: DataFrame, id_col: str, label_col: str, allowed: Column, size: int) -> dict:
+    """The labels (0 or 1) of about ``size`` ids among the rows that are allowed; the majority of repeated ones.
+
+    Rows without an id or a label are left out. ``size`` bounds what the driver and each task hold.
+    """
+    known = (labels.where(allowed & F.col(label_col).isNotNull()).groupBy(id_col)
+             .agg((F.avg(label_col) >= 0.5).cast("int").alias("label")))
+    return dict(tuple(row) for row in bounded_sample(known, size, id_col).collect())
