@@ -70,10 +70,11 @@ def _level_keys() -> dict:
 
 
 def _is_object_sql(text: str, value_cols) -> str:
-    """True when text is a JSON object; the full check runs only when no known key matched."""
+    """True when text is one JSON object and nothing else."""
     any_value = " OR ".join(f"{c} IS NOT NULL" for c in value_cols)
-    return (f"CASE WHEN NOT startswith(ltrim({text}), '{{') THEN false WHEN ({any_value}) THEN true "
-            f"ELSE json_object_keys({text}) IS NOT NULL END")
+    whole = f"coalesce(json_array_length(concat('[', {text}, ']')) = 1, false)"
+    return (f"CASE WHEN NOT startswith(ltrim({text}), '{{') THEN false WHEN ({any_value}) THEN {whole} "
+            f"ELSE json_object_keys({text}) IS NOT NULL AND {whole} END")
 
 
 def json_levels(df: DataFrame, value_col: str, keep) -> JsonLevels:
@@ -302,8 +303,8 @@ def reject_invalid_logs(feed: DataFrame) -> DataFrame:
         "msg_id", "reject_reason", F.col("origin_content").alias("value")))
 
 
-def route_messages(parsed: DataFrame) -> DataFrame:
-    """Status, family membership, actor and time of every message (see ``normalize_feed``)."""
+def route_messages(parsed: DataFrame, *more: str) -> DataFrame:
+    """Status, family membership, actor and time of every message (see ``normalize_feed``), and ``more`` columns."""
     ok = F.col("reject_reason").isNull()
     parsed_ok = F.col("is_object")
     return parsed.select(
@@ -316,6 +317,7 @@ def route_messages(parsed: DataFrame) -> DataFrame:
         F.when(parsed_ok, F.col("send_to")).alias("send_to"),
         F.when(parsed_ok, F.col("ts_ms")).alias("ts_ms"),
         F.when(parsed_ok, F.col("event_time")).alias("event_time"),
+        *more,
     )
 
 

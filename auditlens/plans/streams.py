@@ -18,6 +18,7 @@ from auditlens.operators import normalize as N
 from auditlens.plans.audit import rule_totals
 from auditlens.sources import sinks as K
 from auditlens.sources import tables as T
+from auditlens.streaming.landing import land, new_messages
 from auditlens.streaming.runner import AuditStream, feed_stream
 
 DRAIN = {"availableNow": True}
@@ -30,21 +31,24 @@ FROM audit_feed
 """
 
 
+def _each_batch(spark: SparkSession, data_dir: str, root: str, write, trigger: dict | None) -> None:
+    """Run ``write(batch, batch_id)`` on the feed stream until the available input is processed."""
+    query = (feed_stream(spark, T.table_path(data_dir, "audit_feed")).writeStream.foreachBatch(write)
+             .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(**(trigger or DRAIN)).start())
+    query.awaitTermination()
+
+
 def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                dedupe_delay: str = "7 days", trigger: dict | None = None) -> DataFrame:
+                trigger: dict | None = None) -> DataFrame:
     """Land the raw topic as a de-duplicated raw-message table (one row per msg_id).
 
-    Copies from consumer restarts carry the same msg_id and arrival time; the
-    streaming de-duplication keeps each msg_id for ``dedupe_delay`` of arrival time.
-    The Parquet sink and the checkpoint make the landing exactly-once across restarts.
+    Copies from consumer restarts carry the same msg_id and arrival time. Each batch is compared with
+    what has landed for its days of arrival, so neither a late message nor a late copy is mistaken.
     """
     root = output_dir or K.run_folder(spark, "feed-ingest")
-    stream = feed_stream(spark, T.table_path(data_dir, "audit_feed"))
-    landed = (stream.withWatermark("arrival_time", dedupe_delay).dropDuplicatesWithinWatermark(["msg_id"]))
-    query = (landed.writeStream.format("parquet").option("path", os.path.join(root, "raw_messages"))
-             .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(**(trigger or DRAIN)).start())
-    query.awaitTermination()
-    return spark.read.schema(T.FEED_SCHEMA).parquet(os.path.join(root, "raw_messages"))
+    messages = os.path.join(root, "raw_messages")
+    _each_batch(spark, data_dir, root, lambda batch, number: land(new_messages(batch, number, messages), number, messages), trigger)
+    return spark.read.schema(T.FEED_SCHEMA).parquet(messages).select(T.FEED_SCHEMA.names)
 
 
 def normalize_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -53,31 +57,33 @@ def normalize_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     ``events``: every accepted message with all parsed fields; ``quarantine``:
     rejected messages with their reason; ``routes``: status, families, actor and
-    time of every message. Returns one routed row per msg_id.
+    time of every message. Each holds one row per msg_id. Returns the routes.
     """
     root = output_dir or K.run_folder(spark, "normalize-feed")
+    routes = os.path.join(root, "routes")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = N.parse_messages(batch).persist()
-        part = f"part=b{batch_id:010d}"
+    def write(batch: DataFrame, number: int) -> None:
+        parsed = N.parse_messages(new_messages(batch, number, routes), keep=("msg_id", "arrival_time", "arrival_day")).persist()
+        part = f"batch={number}"
         K.write_batch(N.typed_events(parsed), os.path.join(root, "events"), part)
         K.write_batch(parsed.where(F.col("reject_reason").isNotNull()).select(
             "msg_id", "reject_reason", F.col("origin_content").alias("value")), os.path.join(root, "quarantine"), part)
-        K.write_batch(N.route_messages(parsed), os.path.join(root, "routes"), part)
+        land(N.route_messages(parsed, "arrival_day"), number, routes)
         parsed.unpersist()
 
-    query = (feed_stream(spark, T.table_path(data_dir, "audit_feed")).writeStream.foreachBatch(write)
-             .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(**(trigger or DRAIN)).start())
-    query.awaitTermination()
-    routes = spark.read.parquet(os.path.join(root, "routes")).drop("part")
-    return N.one_per_message(routes)
+    _each_batch(spark, data_dir, root, write, trigger)
+    return spark.read.parquet(routes).drop("batch", "arrival_day")
 
 
 def audit_stream(spark: SparkSession, data_dir: str, rules, output_dir: str | None = None,
-                 lateness_ms: int = 7 * S.DAY_MS, settings: S.RuleSettings = S.RuleSettings(),
+                 lateness_ms: int | None = None, settings: S.RuleSettings = S.RuleSettings(),
                  trigger: dict | None = None, end_of_input: bool = True,
                  max_files_per_trigger: int | None = None) -> AuditStream:
-    """Run ``rules`` on the feed stream; the lookup lists are re-read every batch."""
+    """Run ``rules`` on the feed stream; the lookup lists are re-read every batch.
+
+    At the end of the input the counting rules are settled. Running it again on the same ``output_dir``
+    goes on with what has arrived since.
+    """
     root = output_dir or K.run_folder(spark, "audit-stream")
     dims = lambda: (T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir))
     audit = AuditStream(spark, root, rules, dims, settings, lateness_ms)
@@ -85,7 +91,7 @@ def audit_stream(spark: SparkSession, data_dir: str, rules, output_dir: str | No
                         trigger or DRAIN)
     query.awaitTermination()
     if end_of_input:
-        audit.flush()
+        audit.settle()
     return audit
 
 

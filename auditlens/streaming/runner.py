@@ -1,24 +1,14 @@
 """Audit rules on the live message stream.
 
-The feed is read with Structured Streaming and every micro-batch is handled in
-``foreachBatch``: the batch is parsed once for all chosen rules, the lookup lists
-are re-read, and each rule appends its verdicts to its own table. Writes go to one
-folder per batch id with overwrite, so a retried batch replaces its earlier attempt.
-
-Rules that look only at one event emit at once; copies of a message delivered in
-later batches are removed against a table of recently seen message ids.
-
-Counting rules need every earlier event of an account, in event-time order. Their
-rows wait in a pending table until no accepted row can precede them any more: a row
-whose event time trails the largest event time of earlier batches by more than
-``lateness`` is dropped, so pending rows older than that bound are final and are
-released. Released rows are counted together with a per-account context (the
-account's latest rows within one counting window, or one day for per-day counts,
-with their final counts and tags), using the same DataFrame operators as the batch
-rules. Pending rows, context
-and the largest event time are written as Parquet tables per batch id, which cuts
-lineage and lets a restarted query continue from the last committed batch.
-``flush`` releases every pending row once the input has ended.
+Every micro-batch is parsed once and landed: messages that no earlier batch holds are appended to
+a table of parsed messages, and rejected ones to a quarantine table too. Rules that look at one
+event at a time append their verdicts for the new messages at once.
+
+Rules that count events need an account's whole history in event-time order, and a late message
+changes the counts and tags after it. ``settle`` therefore derives their verdicts from the landed
+messages with the same operators as in batch. It runs when the input has ended, or on a schedule of
+its own, changes no state, and so can be followed by more input. The landed table is the only state:
+it is append-only, and a query that stops and restarts neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -28,18 +18,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from auditlens import settings as S
 from auditlens.operators import access_rules as D
 from auditlens.operators import authorization_rules as AR
 from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
-from auditlens.operators.counting import CountingRule
 from auditlens.plans.audit import counting_rules
 from auditlens.sources.tables import FEED_SCHEMA
-
-DAY_MS = S.DAY_MS
+from auditlens.streaming.landing import exists, land, new_messages
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,172 +80,90 @@ def single_event_rules(settings: S.RuleSettings = S.RuleSettings()) -> dict:
     }
 
 
+LANDED_KEYS = ("msg_id", "arrival_time", "arrival_day")
+
+
 class AuditStream:
-    """State and tables of one streaming audit under ``root``."""
+    """Tables of one streaming audit under ``root``.
+
+    dimensions: () -> (staff, watchlist), read again for each batch. lateness_ms: counting rules leave out a message
+    whose event time trails the largest of earlier batches by more than this; None keeps all.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rules, dimensions, settings: S.RuleSettings = S.RuleSettings(),
-                 lateness_ms: int = 7 * DAY_MS, seen_retention_ms: int = 7 * DAY_MS, concurrency: int = 4):
-        self.spark = spark
-        self.root = root
-        self.rules = list(rules)
-        self.dimensions = dimensions          # () -> (staff, watchlist), re-read every batch
-        self.settings = settings
-        self.lateness_ms = int(lateness_ms)
-        self.seen_retention_ms = int(seen_retention_ms)
-        self.concurrency = max(1, int(concurrency))
-        counting = counting_rules(settings)
-        single = single_event_rules(settings)
-        unknown = [r for r in self.rules if r not in counting and r not in single]
-        if unknown:
+                 lateness_ms: int | None = None, concurrency: int = 4):
+        self.spark, self.root, self.dimensions, self.settings = spark, root, dimensions, settings
+        self.rules, self.lateness_ms, self.concurrency = list(rules), lateness_ms, concurrency
+        counting, single = counting_rules(settings), single_event_rules(settings)
+        if unknown := [r for r in self.rules if r not in counting and r not in single]:
             raise ValueError(f"unknown rules: {unknown}")
         self.counting = {r: counting[r] for r in self.rules if r in counting}
         self.single = {r: single[r] for r in self.rules if r in single}
 
-    # ------------------------------------------------------------ paths and state
-
     def _path(self, *parts) -> str:
         return os.path.join(self.root, *parts)
 
-    def _write(self, df: DataFrame, *parts) -> None:
-        df.write.mode("overwrite").parquet(self._path(*parts))
-
-    def _read(self, schema, *parts) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._path(*parts))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def last_state(self, before: int | None = None) -> int | None:
-        """Greatest batch id below ``before`` whose state was written, or None."""
-        try:
-            marks = self.spark.read.parquet(self._path("state", "meta"))
-        except AnalysisException:
-            return None
-        if before is not None:
-            marks = marks.where(F.col("v") < before)
-        row = marks.agg(F.max("v").alias("v")).collect()[0]
-        return row["v"]
+    def _table(self, rule: str) -> str:
+        return self._path("tables", self.settings.tables[rule])
 
-    # ------------------------------------------------------------ one micro-batch
+    def _landed(self) -> DataFrame:
+        """All landed messages, parsed; the schema is stated, as a batch of nothing but copies leaves no file."""
+        feed = self.spark.createDataFrame([], FEED_SCHEMA).withColumn("arrival_day", F.lit(0))
+        parsed = N.parse_messages(feed, keep=LANDED_KEYS)
+        return (self.spark.read.schema(parsed.withColumns({"is_late": F.lit(False), "batch": F.lit(0)}).schema)
+                .parquet(self._path("messages")))
 
-    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        spark = self.spark
-        prev = self.last_state(batch_id)
-        staff, watchlist = self.dimensions()
-        parsed = N.parse_messages(batch).persist()
-        events = N.typed_events(parsed, self.settings.tz)
-        out_part = f"part=flush{batch_id:010d}" if final else f"part=b{batch_id:010d}"
-
-        # Single-event rules: drop messages already seen in earlier batches.
-        seen_schema = "msg_id long, arrival_time timestamp"
-        seen_prev = (self._read(seen_schema, "state", "seen", f"v={prev}") if prev is not None
-                     else spark.createDataFrame([], seen_schema))
-        fresh = events.join(seen_prev.select("msg_id"), "msg_id", "left_anti")
-        arrivals = parsed.select("msg_id", "arrival_time")
-        seen_all = seen_prev.unionByName(arrivals).dropDuplicates(["msg_id"])
-        newest = seen_all.agg(F.max("arrival_time").alias("m")).collect()[0]["m"]
-        if newest is not None:
-            seen_all = seen_all.where(F.col("arrival_time") >= F.lit(newest) - F.expr(
-                f"INTERVAL {self.seen_retention_ms} MILLISECONDS"))
-
-        # Rules are independent Spark jobs over the cached batch; submitting them from a
-        # few threads lets the scheduler overlap their small stages.
+    def _together(self, writes: dict) -> None:
+        """Write several results (path -> DataFrame) as Spark jobs that overlap."""
         with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
-            single = [pool.submit(self._write, build(fresh, staff, watchlist), "tables", rule, out_part)
-                      for rule, build in self.single.items()]
-            counting = {rule: pool.submit(self._count_batch, rule, spec, events, prev, out_part, final)
-                        for rule, spec in self.counting.items()}
-            for f in single:
-                f.result()
-            new_state, cached = {}, []
-            for rule, f in counting.items():
-                *state, tagged = f.result()
-                new_state[rule] = state
-                cached.append(tagged)
-
-            # Commit the state of this batch last, so that a retry recomputes it.
-            writes = [pool.submit(self._write, seen_all, "state", "seen", f"v={batch_id}")]
-            for rule, (pending, context, max_ts) in new_state.items():
-                writes += [pool.submit(self._write, pending, "state", rule, "pending", f"v={batch_id}"),
-                           pool.submit(self._write, context, "state", rule, "context", f"v={batch_id}"),
-                           pool.submit(self._write, spark.createDataFrame([(max_ts,)], "max_ts long"),
-                                       "state", rule, "max", f"v={batch_id}")]
-            for f in writes:
-                f.result()
-        self._write(spark.createDataFrame([(True,)], "done boolean"), "state", "meta", f"v={batch_id}")
-        for df in cached:
-            df.unpersist()
-        parsed.unpersist()
-
-    def _count_batch(self, rule: str, spec: CountingRule, events: DataFrame, prev, out_part: str, final: bool):
-        spark = self.spark
-        scope = spec.project(events)
-        narrow_cols = spec.narrow_columns
-        ctx_schema = spark.createDataFrame([], scope.select(*narrow_cols).schema).select(
-            *narrow_cols, F.lit(0).cast("long").alias("_c_count"), F.lit("").alias("_c_tag")).schema
-        if prev is not None:
-            pending = self._read(scope.schema, "state", rule, "pending", f"v={prev}")
-            context = self._read(ctx_schema, "state", rule, "context", f"v={prev}")
-            max_prev = self._read("max_ts long", "state", rule, "max", f"v={prev}").collect()
-            max_prev = max_prev[0]["max_ts"] if max_prev else None
-        else:
-            pending = spark.createDataFrame([], scope.schema)
-            context = spark.createDataFrame([], ctx_schema)
-            max_prev = None
-        if max_prev is not None:
-            scope = scope.where(F.col("ts_ms") >= F.lit(max_prev - self.lateness_ms))
-        new_rows = scope.join(pending.select("msg_id"), "msg_id", "left_anti").dropDuplicates(["msg_id"])
-        new_rows = new_rows.select(*pending.columns)
-        everything = pending.unionByName(new_rows)
-        batch_max = new_rows.agg(F.max("ts_ms").alias("m")).collect()[0]["m"]
-        max_now = max([m for m in (max_prev, batch_max) if m is not None], default=None)
-        if final:
-            released, kept = everything, everything.limit(0)
-        elif max_now is None:
-            released, kept = everything.limit(0), everything
-        else:
-            bound = F.lit(max_now - self.lateness_ms)
-            released, kept = everything.where(F.col("ts_ms") < bound), everything.where(F.col("ts_ms") >= bound)
-
-        rel_narrow = released.select(*narrow_cols, F.lit(False).alias("_ctx"),
-                                     F.lit(None).cast("long").alias("_c_count"), F.lit(None).cast("string").alias("_c_tag"))
-        combined = context.select(*narrow_cols, F.lit(True).alias("_ctx"), "_c_count", "_c_tag").unionByName(rel_narrow)
-        counted = spec.counts(combined)
-        counted = counted.withColumn("_cnt", F.when(F.col("_ctx"), F.col("_c_count")).otherwise(F.col("_count")))
-        tagged = spec.tags(counted, count="_cnt", initial="_c_tag", raw_out="_raw_tag").persist()
-        results = tagged.where(~F.col("_ctx")).select("msg_id", F.col("_cnt").alias("_count"), "_incident")
-        self._write(spec.assemble(released, results), "tables", rule, out_part)
-
-        # Context an account needs for its next released rows: one counting window (or the
-        # current day for per-day counts) plus the last minute, whose stored counts decide
-        # the next tag; older rows are dropped from the state.
-        keep_ms = (DAY_MS if spec.kind == "period" else spec.window_ms) + 2 * S.MINUTE_MS
-        last = tagged.groupBy("user_id").agg(F.max("ts_ms").alias("_last"))
-        context_next = (tagged.join(last, "user_id").where(F.col("ts_ms") >= F.col("_last") - F.lit(keep_ms))
-                        .select(*narrow_cols, F.col("_cnt").alias("_c_count"), F.col("_raw_tag").alias("_c_tag")))
-        return kept, context_next, max_now, tagged
-
-    # ------------------------------------------------------------ running and results
+            for job in [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in writes.items()]:
+                job.result()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one micro-batch and append the verdicts that need no other messages."""
+        messages = self._path("messages")
+        parsed = N.parse_messages(new_messages(batch, batch_id, messages), keep=LANDED_KEYS)
+        newest = None
+        if self.lateness_ms is not None and exists(self.spark, messages):
+            newest = (self._landed().where((F.col("batch") < batch_id) & F.col("reject_reason").isNull())
+                      .agg(F.max("ts_ms")).first()[0])
+        late = F.lit(False) if newest is None else F.coalesce(F.col("ts_ms") < newest - self.lateness_ms, F.lit(False))
+        land(parsed.withColumn("is_late", late), batch_id, messages)
+
+        landed = self._landed().where(F.col("batch") == batch_id)
+        events = N.typed_events(landed, self.settings.tz)
+        staff, watchlist = self.dimensions()
+        part = f"batch={batch_id}"
+        writes = {f"{self._table(rule)}/{part}": build(events, staff, watchlist) for rule, build in self.single.items()}
+        writes[self._path("tables", "quarantine", part)] = landed.where("reject_reason IS NOT NULL").select(
+            "msg_id", "reject_reason", F.col("origin_content").alias("value"))
+        if "key_object_updates" in self.single:  # running totals: each batch adds its own counts
+            updates = f"{self._table('key_object_updates')}/{part}"
+            writes[updates] = D.count_key_object_updates(writes[updates])
+        self._together(writes)
+
+    def settle(self) -> None:
+        """Bring the tables of the counting rules up to date with all landed messages."""
+        if self.counting and exists(self.spark, self._path("messages")):
+            landed = self._landed()
+            version = landed.agg(F.max("batch")).first()[0]
+            events = N.typed_events(landed.where("NOT is_late"), self.settings.tz)
+            self._together({f"{self._table(rule)}/version={version}": spec.verdicts(events) for rule, spec in self.counting.items()})
 
     def start(self, stream: DataFrame, trigger: dict | None = None):
         """Start the streaming query; ``trigger`` defaults to one-minute micro-batches."""
-        trigger = trigger or {"processingTime": "1 minute"}
-        return (stream.writeStream.foreachBatch(lambda df, bid: self.process(df, bid))
-                .option("checkpointLocation", self._path("checkpoint")).trigger(**trigger).start())
-
-    def flush(self) -> None:
-        """Release every pending row (the input has ended)."""
-        last = self.last_state()
-        empty = self.spark.createDataFrame([], FEED_SCHEMA)
-        self.process(empty, (last + 1) if last is not None else 0, final=True)
+        return (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self._path("checkpoint"))
+                .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
     def table(self, rule: str) -> DataFrame:
-        """Everything rule ``rule`` has written so far."""
-        df = self.spark.read.parquet(self._path("tables", rule))
-        return df.drop("part")
+        """The verdicts of ``rule``: all that were appended or, for a counting rule, as last settled."""
+        rows = self.spark.read.parquet(self._table(rule))
+        if rule in self.counting:
+            return rows.where(F.col("version") == rows.agg(F.max("version")).first()[0]).drop("version")
+        if rule == "key_object_updates":
+            keys = [c for c in rows.columns if c not in ("count", "batch")]
+            return rows.groupBy(*keys).agg(F.sum("count").alias("count"))
+        return rows.drop("batch")
 
     def outputs(self) -> dict[str, DataFrame]:
-        out = {r: self.table(r) for r in self.rules}
-        if "key_object_updates" in out:
-            out["key_object_updates"] = D.count_key_object_updates(out["key_object_updates"])
-        return out
+        return {rule: self.table(rule) for rule in self.rules}

@@ -43,7 +43,7 @@ def test_stream_matches_batch_across_batches_and_restart(spark, tmp_path):
         audit = AuditStream(spark, root, RULES, dims, lateness_ms=5 * 60_000)
         stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(src) + "/*/*.parquet")
         audit.start(stream, {"availableNow": True}).awaitTermination()
-    audit.flush()
+    audit.settle()
     events = N.typed_events(N.parse_messages(spark.createDataFrame(rows, FEED_SCHEMA)))
     batch = {"off_hours_login": L.off_hours_login(events),
              "hourly_login_failures": L.hourly_login_failures(events),
@@ -67,7 +67,7 @@ def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
         audit = AuditStream(spark, root, ["hourly_login_failures"], dims, lateness_ms=10 * 60_000)
         stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(src) + "/*/*.parquet")
         audit.start(stream, {"availableNow": True}).awaitTermination()
-    audit.flush()
+    audit.settle()
     got = sorted((r["msg_id"], r["login_fail_count"]) for r in audit.outputs()["hourly_login_failures"].collect())
     assert got == [(1, 2), (3, 1)]
 
@@ -95,7 +95,7 @@ def test_time_ordered_batches_on_real_feed(spark, tmp_path, small_dir):
         _write_file(spark, str(src), f"part{i}", [tuple(r) for r in part])
     stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(src) + "/*/*.parquet")
     audit.start(stream, {"availableNow": True}).awaitTermination()
-    audit.flush()
+    audit.settle()
     outputs = audit.outputs()
     batch = {"hourly_login_failures": L.hourly_login_failures(events),
              "daily_login_failures": L.daily_login_failures(events),
