@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from auditlens.sources.sinks import run_folder
 from auditlens.sources.tables import read_table
 
 # A-Z to a-z, every other byte unchanged.
@@ -39,17 +39,9 @@ def outside_fold(id_col: str | Column, folds: int, number: int) -> Column:
     return F.coalesce(fold(id_col, folds) != number, F.lit(False))
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path for an intermediate table, in the folder that ``spark.checkpoint.dir`` names."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df`` from a table in the shared folder: computed once, and safe if executors are lost."""
-    path = shared_folder(df.sparkSession, name)
+    path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -76,21 +76,21 @@ def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     return spark.range(1).select(F.inline(rows))
 
 
-def _scan(texts: DataFrame, notices: DataFrame, known: dict[int, list[int]], settings: ScanSettings) -> DataFrame:
-    """Windows of the texts (doc_id, words) that hold a notice. known: hashes of the notices' shingles by window step."""
-    def holds(shingles: str, hashes: list[int]) -> Column:
-        return F.arrays_overlap(shingles, F.array(*map(F.lit, hashes)))
+def _scan(texts: DataFrame, notices: DataFrame, known: list[int], steps: list[int], settings: ScanSettings) -> DataFrame:
+    """Windows of the texts (doc_id, words) that hold a notice.
+
+    known: hashes of the notices' shingles. steps: between the windows made for short and for long notices.
+    """
+    def may_hold(shingles: str) -> Column:
+        return F.arrays_overlap(shingles, F.array(*map(F.lit, known)))
 
-    every = sorted({h for hashes in known.values() for h in hashes})
     # Sets without a common shingle have no common minimum either, so such texts and windows can be left out at once.
-    hit = (texts.select("doc_id", computed(shingle_hashes("words", settings.words)).alias("shingles"))
-           .where(holds("shingles", every)))
-    windows = reduce(DataFrame.unionByName, [
-        hit.select("doc_id", F.lit(step).alias("step"), "shingles",
-                   F.explode(F.expr(f"sequence(0, greatest(0, size(shingles) - 1) div {step})")).alias("k"))
-        .select("doc_id", "step", (F.col("k") * step).cast("int").alias("start"),
-                computed(F.slice("shingles", (F.col("k") * step + 1).cast("int"), 2 * step)).alias("window"))
-        .where(holds("window", hashes)) for step, hashes in sorted(known.items())])
+    windows = (texts.select("doc_id", computed(shingle_hashes("words", settings.words)).alias("shingles")).where(may_hold("shingles"))
+               .select("*", F.explode(F.array(*map(F.lit, steps))).alias("step"))
+               .select("*", F.explode(F.expr("sequence(0, greatest(0, size(shingles) - 1) div step)")).alias("k"))
+               .select("doc_id", "step", (F.col("k") * F.col("step")).cast("int").alias("start"),
+                       computed(F.expr("slice(shingles, CAST(k * step AS INT) + 1, 2 * step)")).alias("window"))
+               .where(may_hold("window")))
     banded = windows.select("*", F.posexplode(band_minima("window", settings.bands)).alias("band", "least"))
     keys = notices.select("notice", "step", "shingles", F.posexplode(band_minima("shingles", settings.bands)).alias("band", "least"))
     pairs = banded.join(keys, ["step", "band", "least"]).dropDuplicates(["doc_id", "start", "notice"])
@@ -115,10 +115,10 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
     blocks, found = 1 + prepared.count() // settings.block, []
     for block in range(blocks):
         part = prepared.where(F.pmod(F.xxhash64("notice"), F.lit(blocks)) == block)
-        known = {row.step: row.hashes for row in part.groupBy("step").agg(
-            F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("hashes")).collect()}
-        if known:
-            found.append(_scan(texts, part, known, settings))
+        known = part.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("hashes"),
+                         F.array_sort(F.collect_set("step")).alias("steps")).first()
+        if known.hashes:
+            found.append(_scan(texts, part, known.hashes, known.steps, settings))
     if not found:
         return texts.limit(0).select("doc_id", F.lit("").alias("notice"), F.lit(0.0).alias("share"), F.lit(0).alias("start"))
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "notice")
