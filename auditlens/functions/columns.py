@@ -19,6 +19,8 @@ def split_actor(raw: Column) -> tuple[Column, Column]:
 # Last millisecond of year 9999: later instants are not valid calendar times for
 # most clients, and such epochs are rejected as bad_time anyway.
 MAX_TS_MS = 253_402_300_799_999
+# 400 years, after which dates fall on the same days of the week again.
+CYCLE_MS = 146_097 * 86_400_000
 
 
 def local_time_sql(ts_ms: str, tz: str) -> str:

@@ -32,10 +32,11 @@ def unchanged_permission(events: DataFrame) -> DataFrame:
 def _watchlist_rule(events: DataFrame, watchlist: DataFrame, user_type: int) -> DataFrame:
     types = (watchlist.where(F.col("username").isNotNull())
              .select(F.col("username"), F.col("user_type").alias("_watch_type")).distinct())
-    joined = auth_scope(events).join(types, F.col("raw_user_id") == F.col("username"), "inner")
+    # Copies go before the join: nothing after it needs a user's rows together, so a busy account can be split.
+    changes = one_per_message(auth_scope(events).select(*V.auth_columns(user="raw_user_id")))
+    joined = changes.join(types, F.col("user_id") == F.col("username"), "inner")
     flag = F.coalesce(F.col("_watch_type") == user_type, F.lit(False)) & (F.col("abnormal") != "")
-    rows = joined.select(*V.auth_columns(user="raw_user_id"), *V.flag_only(flag), "_watch_type")
-    return rows.dropDuplicates(["user_id", "msg_id", "_watch_type"]).drop("_watch_type")
+    return joined.select(*changes.columns, *V.flag_only(flag))
 
 
 def key_object_authorization(events: DataFrame, watchlist: DataFrame) -> DataFrame:

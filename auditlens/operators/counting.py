@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from auditlens import settings as S
 from auditlens.operators import counters as K
 from auditlens.operators.normalize import one_per_message
+from auditlens.sources.sinks import append_run, run_folder
 
 
 @dataclass(frozen=True)
@@ -92,12 +93,11 @@ class CountingRule:
     def prepare(self, events: DataFrame) -> DataFrame:
         """One row per in-scope message with its output and counting columns.
 
-        The de-duplication is the only shuffle of the full rows (hash on msg_id); the
-        counters read a narrow projection of the same shuffle output, and the final
-        join back on msg_id finds these rows already partitioned, so the message
-        text is parsed once and moved once.
+        The rows are written once to the work folder: the counters read a few of their
+        columns and the final join all of them, and neither parses the messages again.
         """
-        return one_per_message(self.project(events))
+        rows = one_per_message(self.project(events))
+        return append_run(rows, run_folder(rows.sparkSession, self.name))
 
     def flags(self, events: DataFrame) -> DataFrame:
         """Verdict flags only (msg_id, user_id, send_to, timestamp, isViolations), without tags.

@@ -35,10 +35,11 @@ def departed_staff_login(events: DataFrame, staff: DataFrame) -> DataFrame:
     """Flag logins by users whose directory status is not exactly 'A'. Unknown users give no row;
     a user listed with several statuses gives one row per status."""
     statuses = staff.select(F.col("username"), F.col("hr_status")).distinct()
-    joined = login_scope(events).join(statuses, F.col("user_id") == F.col("username"), "inner")
+    # Copies go before the join: nothing after it needs a user's rows together, so a busy account can be split.
+    logins = one_per_message(login_scope(events).select(*V.login_columns(), "event_tag", "send_to"))
     flag = ~F.coalesce(F.col("hr_status") == "A", F.lit(False))
-    rows = joined.select(*V.login_columns(), *V.verdict(flag), "hr_status")
-    return rows.dropDuplicates(["user_id", "msg_id", "hr_status"]).drop("hr_status")
+    joined = logins.join(statuses, F.col("user_id") == F.col("username"), "inner")
+    return joined.select(*[c for c in logins.columns if c not in ("event_tag", "send_to")], *V.verdict(flag))
 
 
 def _fail():

@@ -196,7 +196,9 @@ def typed_events(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     return parsed.where("reject_reason IS NULL").selectExpr(
         "*",
         "CASE WHEN event_data_class = '' THEN 0 ELSE try_cast(event_data_class AS INT) END AS data_class_num",
-        "CASE WHEN affect = '' THEN CAST(0 AS BIGINT) ELSE try_cast(affect AS BIGINT) END AS affect_num",
+        # A number beyond the range of BIGINT counts as the largest or smallest one.
+        "CASE WHEN affect = '' THEN CAST(0 AS BIGINT) ELSE coalesce(try_cast(affect AS BIGINT), "
+        f"CASE WHEN startswith(ltrim(affect), '-') THEN -{2**63 - 1} ELSE {2**63 - 1} END) END AS affect_num",
         f"hour({C.local_time_sql('ts_ms', tz)}) AS local_hour",
         "concat(`timestamp`, '_', interface_no) AS event_tag",
         "raw_user_id <> '' AS has_user",
@@ -287,12 +289,15 @@ def resolve_actors(feed: DataFrame) -> DataFrame:
 def normalize_event_time(feed: DataFrame, tz: str = "UTC") -> DataFrame:
     """Padded epoch text, epoch milliseconds, event time and its local renderings."""
     parsed = parse_messages(feed)
-    local = C.local_time(F.col("ts_ms"), tz)
+    # The calendar repeats every 400 years: later times are rendered in an earlier cycle, with their own year.
+    cycles = F.greatest(F.lit(0), F.ceil((F.col("ts_ms") - C.MAX_TS_MS) / C.CYCLE_MS))
+    local = C.local_time(F.col("ts_ms") - cycles * C.CYCLE_MS, tz)
+    year = (F.year(local) + cycles * 400).cast("string")
     return one_per_message(parsed.where("is_object").select(
         "msg_id", "timestamp", "ts_ms", "event_time",
         F.hour(local).alias("local_hour"),
-        F.date_format(local, "yyyyMMddHHmmss").alias("time_compact"),
-        F.date_format(local, "yyyy-MM-dd HH:mm:ss").alias("time_text"),
+        F.concat(year, F.date_format(local, "MMddHHmmss")).alias("time_compact"),
+        F.concat(year, F.date_format(local, "-MM-dd HH:mm:ss")).alias("time_text"),
     ))
 
 

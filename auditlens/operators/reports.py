@@ -112,10 +112,11 @@ def departed_staff_activity(events: DataFrame, staff: DataFrame) -> DataFrame:
                 .where(~F.col("_active")).select(F.col("username")))
     per_msg = one_per_message(routed(events).where(F.col("has_user")).select(
         "msg_id", "user_id", "is_login_family", "is_auth_family", "is_access_family", "event_time"))
-    joined = per_msg.join(departed, F.col("user_id") == F.col("username"), "left_semi")
-    return joined.groupBy("user_id").agg(
+    # Totals come before the join, so that a busy account is one row there.
+    per_user = per_msg.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"), *_family_counts(),
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+    return per_user.join(departed, F.col("user_id") == F.col("username"), "left_semi")
 
 
 def watchlist_activity(events: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -221,9 +222,9 @@ def late_message_report(events: DataFrame, lateness_ms: int = S.HOUR_MS, bucket_
 
     A message is late when its event time is earlier than the greatest event time of
     all messages before it in arrival order, minus the lateness. The running maximum
-    is computed per arrival-time bucket (one minute by default) and the buckets'
-    maxima are carried forward in a second scan over one row per bucket, so no task
-    holds more than one bucket of the feed.
+    is computed per arrival-time bucket (one minute by default), carried from bucket to
+    bucket within a day, and from day to day: a task holds one bucket of the feed, the
+    buckets of one day, or one row per day.
     """
     per_msg = one_per_message(events.select(
         "msg_id", "interface_no", "arrival_time", "ts_ms",
@@ -231,8 +232,12 @@ def late_message_report(events: DataFrame, lateness_ms: int = S.HOUR_MS, bucket_
     order = Window.partitionBy("_b").orderBy("arrival_time", "msg_id")
     local = per_msg.select("*", F.max("ts_ms").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_lmax"))
     per_bucket = per_msg.groupBy("_b").agg(F.max("ts_ms").alias("_bmax"))
-    carried = per_bucket.select("_b", F.max("_bmax").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"))
+    per_bucket = per_bucket.withColumn("_day", F.floor(F.col("_b") * bucket_ms / S.DAY_MS))
+    earlier = (Window.unboundedPreceding, -1)
+    per_day = per_bucket.groupBy("_day").agg(F.max("_bmax").alias("_dmax")).select(
+        "_day", F.max("_dmax").over(Window.orderBy("_day").rowsBetween(*earlier)).alias("_days_max"))
+    carried = per_bucket.join(per_day, "_day").select("_b", F.greatest("_days_max", F.max("_bmax").over(
+        Window.partitionBy("_day").orderBy("_b").rowsBetween(*earlier))).alias("_prev_max"))
     joined = local.join(carried, "_b", "inner")
     before = F.greatest(F.col("_lmax"), F.col("_prev_max"))
     behind = before - F.col("ts_ms")
@@ -270,8 +275,11 @@ FROM per_value GROUP BY interface_no
 
 
 def duplicate_value_report(parsed: DataFrame) -> DataFrame:
-    """Per producer: rows, distinct messages, redeliveries and producer retries (repeated values)."""
-    rows = parsed.select("msg_id", F.col("origin_content").alias("value"),
+    """Per producer: rows, distinct messages, redeliveries and producer retries (repeated values).
+
+    Messages are compared by digest, so their text isn't shuffled.
+    """
+    rows = parsed.select("msg_id", F.sha2("origin_content", 256).alias("value"),
                          F.when(F.col("is_object"), F.col("interface_no")).otherwise(F.lit("")).alias("interface_no"))
     per_msg = rows.groupBy("interface_no", "msg_id", "value").agg(F.count(F.lit(1)).alias("_copies"))
     per_value = per_msg.groupBy("interface_no", "value").agg(

@@ -7,6 +7,9 @@ lazily evaluated DataFrame.
 
 from __future__ import annotations
 
+import os
+from functools import wraps
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,23 @@ from auditlens.sources import sinks as K
 from auditlens.sources import tables as T
 
 
+def appends_to(table: str, order=()):
+    """A job whose rows are appended to ``table``, in the folder ``output_dir``, and returned from there.
+
+    Without ``output_dir`` the table lies in a folder of its own under the work folder. A retry with the same
+    ``run_id`` replaces the rows of the first attempt. ``order``: columns by which the rows come back, largest first.
+    """
+    def wrap(job):
+        @wraps(job)
+        def run(spark: SparkSession, data_dir: str, *args, output_dir: str | None = None, run_id: str | None = None,
+                **options) -> DataFrame:
+            rows = job(spark, data_dir, *args, **options)
+            written = K.append_run(rows, os.path.join(output_dir or K.run_folder(spark, job.__name__), table), run_id)
+            return written.orderBy(*map(F.desc, order)) if order else written
+        return run
+    return wrap
+
+
 def feed_events(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Accepted, typed events of the feed (one row per delivered copy)."""
     return N.typed_events(N.parse_messages(T.read_feed(spark, data_dir)), tz)
@@ -55,6 +75,7 @@ def normalize_event_time(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     return N.normalize_event_time(T.read_feed(spark, data_dir), tz)
 
 
+@appends_to("quarantine")
 def reject_invalid_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.reject_invalid_logs(T.read_feed(spark, data_dir))
 
@@ -67,26 +88,32 @@ def normalize_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- login rules
 
 
+@appends_to(S.VERDICT_TABLES["off_hours_login"])
 def off_hours_login(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return L.off_hours_login(feed_events(spark, data_dir, tz))
 
 
+@appends_to(S.VERDICT_TABLES["departed_staff_login"])
 def departed_staff_login(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.departed_staff_login(feed_events(spark, data_dir), T.read_staff(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["login_failure_burst"])
 def login_failure_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.login_failure_burst(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["hourly_login_failures"])
 def hourly_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.hourly_login_failures(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["daily_login_failures"])
 def daily_login_failures(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return L.daily_login_failures(feed_events(spark, data_dir, tz), tz=tz)
 
 
+@appends_to(S.VERDICT_TABLES["consecutive_login_failures"])
 def consecutive_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.consecutive_login_failures(feed_events(spark, data_dir))
 
@@ -98,22 +125,27 @@ def login_attempt_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- authorization rules
 
 
+@appends_to(S.VERDICT_TABLES["off_hours_authorization"])
 def off_hours_authorization(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return A.off_hours_authorization(feed_events(spark, data_dir, tz))
 
 
+@appends_to(S.VERDICT_TABLES["unchanged_permission"])
 def unchanged_permission(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unchanged_permission(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["key_object_authorization"])
 def key_object_authorization(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.key_object_authorization(feed_events(spark, data_dir), T.read_watchlist(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["system_account_change"])
 def system_account_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.system_account_change(feed_events(spark, data_dir), T.read_watchlist(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["unknown_account"])
 def unknown_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unknown_account(feed_events(spark, data_dir), T.read_staff(spark, data_dir))
 
@@ -121,6 +153,7 @@ def unknown_account(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- data-access rules
 
 
+@appends_to(S.VERDICT_TABLES["large_read"])
 def large_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.large_read(feed_events(spark, data_dir))
 
@@ -129,26 +162,32 @@ def large_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.large_export_read(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["excessive_reads"])
 def excessive_reads(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return D.excessive_reads(feed_events(spark, data_dir, tz), tz=tz)
 
 
+@appends_to(S.VERDICT_TABLES["insert_burst"])
 def insert_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.insert_burst(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["delete_operations"])
 def delete_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.delete_operations(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["ddl_operations"])
 def ddl_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.ddl_operations(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["api_audit_trail"])
 def api_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.api_audit_trail(feed_events(spark, data_dir))
 
 
+@appends_to(S.VERDICT_TABLES["key_object_updates"], order=("count", "timestamp"))
 def key_object_updates(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return D.key_object_updates(feed_events(spark, data_dir, tz), T.read_watchlist(spark, data_dir), tz)
 
@@ -263,11 +302,13 @@ def _month_cells(spark: SparkSession, data_dir: str, month: str | None, as_of) -
     return X.parse_cells(T.spread_small_input(archive_month_scan(spark, data_dir, month, as_of)))
 
 
+@appends_to("access_extract")
 def access_extract(spark: SparkSession, data_dir: str, month: str | None = None, as_of=None,
                    tz: str = "UTC") -> DataFrame:
     return X.access_extract(_month_cells(spark, data_dir, month, as_of), tz)
 
 
+@appends_to("authorization_extract")
 def authorization_extract(spark: SparkSession, data_dir: str, month: str | None = None, as_of=None,
                           tz: str = "UTC") -> DataFrame:
     return X.authorization_extract(_month_cells(spark, data_dir, month, as_of), tz)
@@ -277,16 +318,18 @@ def monthly_extracts(spark: SparkSession, data_dir: str, as_of=None, tz: str = "
                      output_dir: str | None = None) -> DataFrame:
     """Write last month's data-access and authorization extracts; return their row counts.
 
-    The month's cells are scanned and parsed once (kept for both writes).
+    The month's cells are scanned and parsed once (kept for both writes). Each table has a part per month; a
+    rerun replaces the month's part.
     """
     month = T.month_before(as_of)
     out = output_dir or K.run_folder(spark, f"monthly-extracts-{month}")
     cells = _month_cells(spark, data_dir, month, None).persist(StorageLevel.MEMORY_AND_DISK)
     targets = {"access_extract": X.access_extract(cells, tz),
                "authorization_extract": X.authorization_extract(cells, tz)}
-    K.write_tables({f"{out}/{name}": df for name, df in targets.items()})
+    paths = {name: f"{out}/{name}/month={month}" for name in targets}
+    K.write_tables({paths[name]: df for name, df in targets.items()}, mode="overwrite")
     cells.unpersist()
-    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+    counts = [spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("target"), "rows") for name in targets]
     return counts[0].unionByName(counts[1])
 
@@ -303,7 +346,8 @@ def archive_reaudit(spark: SparkSession, data_dir: str, month: str | None = None
     parsed = N.parse_messages(cells.withColumnRenamed("row_key", "msg_id"), keep=("msg_id",))
     events = N.typed_events(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = audit.run_rules(events, T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir))
-    K.write_tables({f"{out}/{rule}": df for rule, df in outputs.items()}, mode="overwrite")
+    paths = {rule: f"{out}/{S.VERDICT_TABLES[rule]}/month={month}" for rule in outputs}
+    K.write_tables({paths[rule]: df for rule, df in outputs.items()}, mode="overwrite")
     events.unpersist()
-    written = {rule: spark.read.parquet(f"{out}/{rule}") for rule in outputs}
+    written = {rule: spark.read.parquet(path) for rule, path in paths.items()}
     return audit.rule_totals(written)

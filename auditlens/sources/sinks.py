@@ -23,7 +23,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.removeprefix("file:")
+        return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="auditlens-")
@@ -54,6 +54,16 @@ def write_batch(df: DataFrame, path: str, part: str) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, part))
 
 
+def append_run(df: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
+    """Append a job's rows to a table as the part of one run, and return them from there.
+
+    Repeating a run under the same ``run_id`` replaces its part, so a retry adds nothing.
+    """
+    part = os.path.join(table, f"run={run_id or uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000, **options) -> None:
     """Append a result to a database table with batched inserts."""
     df.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=options)

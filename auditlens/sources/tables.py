@@ -37,17 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that the scan would read in fewer tasks than there are cores.
+def spread_small_input(df: DataFrame, at_most: int = 128 << 20) -> DataFrame:
+    """Spread an input of ``at_most`` bytes over the cores; a larger one is never shuffled.
 
-    Large inputs are split by the file scan already and are returned unchanged; a
-    small table stored as one row group would otherwise parse in a single task.
+    A small table is often stored as one row group, which a single task would parse.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > at_most:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
