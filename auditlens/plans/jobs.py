@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from auditlens import settings as S
 from auditlens.operators import access_rules as D
 from auditlens.operators import extracts as X
+from auditlens.operators import investigations as V
 from auditlens.operators import reports as R
 from auditlens.operators import authorization_rules as A
 from auditlens.operators import login_rules as L
@@ -291,6 +292,40 @@ def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return R.feed_archive_reconciliation(feed_events(spark, data_dir), archive)
 
 
+# ----------------------------------------------------------------- investigations
+
+
+def _history(spark: SparkSession, data_dir: str, cells_arrive: bool) -> DataFrame:
+    """Accepted events of the feed and of all archive cells.
+
+    cells_arrive: take a cell's time for the arrival of its message, so that times far ahead of it are rejected.
+    """
+    cells = T.spread_small_input(T.read_archive(spark, data_dir)).select("value", *(
+        [F.col("cell_time").alias("arrival_time")] if cells_arrive else []))
+    archived = N.typed_events(N.parse_messages(cells, keep=("arrival_time",)))
+    return feed_events(spark, data_dir).drop("msg_id", "arrival_time").unionByName(archived.drop("arrival_time"))
+
+
+def privileged_grant_outside_hours(spark: SparkSession, data_dir: str, tz: str = "UTC", admin_roles=("admin", "dba")) -> DataFrame:
+    return V.privileged_grants_outside_hours(feed_events(spark, data_dir, tz), T.read_watchlist(spark, data_dir), admin_roles)
+
+
+def dormant_account_login(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    return V.dormant_account_logins(feed_events(spark, data_dir), _history(spark, data_dir, cells_arrive=False), days)
+
+
+def login_after_failures(spark: SparkSession, data_dir: str, threshold: int = 8) -> DataFrame:
+    return V.logins_after_failures(feed_events(spark, data_dir), threshold)
+
+
+def role_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.role_holdings(_history(spark, data_dir, cells_arrive=True))
+
+
+def table_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.table_access_review(feed_events(spark, data_dir), T.read_staff(spark, data_dir))
+
+
 # ----------------------------------------------------------------- archive
 
 
