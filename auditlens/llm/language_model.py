@@ -32,8 +32,18 @@ class ModelSettings:
 
     prior: float = 30.0
     unseen: float = 0.1
-    chunk: int = 1_000_000
-    cell: int = 3_000_000
+    chunk: int = 500_000
+    cell: int = 1_000_000
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers as their first bytes, then their second ones and so on: small numbers then compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+
+
+def from_planes(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def encode_chunks(docs: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -47,7 +57,7 @@ def encode_chunks(docs: DataFrame, settings: ModelSettings) -> DataFrame:
                              for word in numbers)
             return pa.RecordBatch.from_arrays(
                 [pa.array([chunk], pa.int64()), pa.array([ids], pa.list_(id_type)), pa.array([learn], pa.list_(pa.bool_())),
-                 pa.array([lengths], pa.list_(pa.int32())), pa.array([np.array(tokens, np.uint32).tobytes()], pa.binary()),
+                 pa.array([lengths], pa.list_(pa.int32())), pa.array([to_planes(np.array(tokens, np.uint32))], pa.binary()),
                  pa.array([words], pa.binary())], ["chunk", "ids", "learn", "lengths", "tokens", "words"])
 
         id_type = None
@@ -87,7 +97,7 @@ class Chunk:
     @classmethod
     def of(cls, lengths, learn, tokens: bytes, words: bytes) -> Chunk:
         lengths, learn = np.array(lengths, np.int64), np.array(learn, bool)
-        tokens, hashes = np.frombuffer(tokens, np.uint32).astype(np.int64), np.frombuffer(words, "<u8")
+        tokens, hashes = from_planes(tokens, np.uint32).astype(np.int64), np.frombuffer(words, "<u8")
         states = np.concatenate([[START], tokens[:-1]])
         states[np.cumsum(lengths)[:-1]] = START
         pairs, pair_of = np.unique(states * len(hashes) + tokens, return_inverse=True)
@@ -117,7 +127,7 @@ def _slices(keys: np.ndarray, cells: int) -> np.ndarray:
 def count_keys(chunks: DataFrame, cells: int) -> DataFrame:
     """For each chunk and range of keys: the corpus-wide counts of the chunk's keys, and the range's number of words.
 
-    A chunk sends each range one row with its keys and counts. A range's number of distinct words learned from is
+    A chunk sends each range one row with its keys, as steps from one to the next, and their counts. A range's number of distinct words learned from is
     given with one of its rows only, so that the numbers can be summed.
     """
     def partial(batches):
@@ -128,18 +138,18 @@ def count_keys(chunks: DataFrame, cells: int) -> DataFrame:
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict({
                     "cell": pa.array([k for k, _, _ in parts], pa.int64()), "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
-                    "keys": pa.array([chunk.keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                    "counts": pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary())})
+                    "keys": pa.array([to_planes(np.diff(chunk.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                    "counts": pa.array([to_planes(counts[a:b]) for _, a, b in parts], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(part.as_py(), np.uint64) for part in table["keys"]]
-        counts = np.concatenate([np.frombuffer(part.as_py(), np.uint32) for part in table["counts"]])
+        keys = [np.cumsum(from_planes(part.as_py(), np.uint64), dtype=np.uint64) for part in table["keys"]]
+        counts = np.concatenate([from_planes(part.as_py(), np.uint32) for part in table["counts"]])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, counts)
         shown = np.split(total[place].astype(np.uint32), np.cumsum([len(part) for part in keys])[:-1])
         start = np.frombuffer(hashlib.blake2b(b" start", digest_size=8).digest(), np.uint64) & ~PAIR
         words = int(((total > 0) & (distinct & PAIR == 0) & (distinct != start)).sum())
-        return pa.table({"chunk": table["chunk"], "cell": table["cell"], "totals": pa.array([part.tobytes() for part in shown], pa.binary()),
+        return pa.table({"chunk": table["chunk"], "cell": table["cell"], "totals": pa.array(list(map(to_planes, shown)), pa.binary()),
                          "n_words": pa.array([words] + [0] * (len(keys) - 1), pa.int64())})
 
     return (chunks.mapInArrow(partial, "cell long, chunk long, keys binary, counts binary")
@@ -193,7 +203,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         row = chunk_rows.to_pylist()[0]
         chunk = Chunk.of(row["lengths"], row["learn"], row["tokens"], row["words"])
         parts = sorted(zip(total_rows["cell"].to_pylist(), total_rows["totals"].to_pylist()))
-        total = np.frombuffer(b"".join(part for _, part in parts), np.uint32)
+        total = np.concatenate([from_planes(part, np.uint32) for _, part in parts])
         automaton = BackoffAutomaton.of(chunk, total, tokens, words, settings)
         starts = np.cumsum(chunk.lengths) - chunk.lengths
         return pa.table({"doc_id": chunk_rows["ids"].combine_chunks().flatten(), "n_tokens": chunk.lengths,
