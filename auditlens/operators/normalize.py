@@ -93,18 +93,29 @@ def json_levels(df: DataFrame, value_col: str, keep) -> JsonLevels:
         cols = ", ".join(names[lvl][k] for k in keys[lvl])
         return f"json_tuple({text}, {', '.join(_lit(k) for k in keys[lvl])}) AS ({cols})"
 
+    def parent_sql(text: str, lvl: str, parents) -> str:
+        """The first filled parent. A string that itself holds JSON is no object: it becomes a text without keys."""
+        def checked(key: str) -> str:
+            value, path = lv.value_sql(lvl, key), _lit(f"$.{key}")
+            kind = f"schema_of_variant(try_variant_get(try_parse_json({text}), {path}, 'variant'))"
+            return f"CASE WHEN _quotes_json AND startswith(ltrim({value}), '{{') AND {kind} = 'STRING' THEN '-' ELSE {value} END"
+
+        return "coalesce(" + ", ".join(f"nullif({checked(key)}, '')" for key in parents) + ")"
+
     out = df.selectExpr(*[_ident(c) for c in keep], f"{_ident(value_col)} AS origin_content")
+    # Few messages have a string value that starts like an object; only these need the closer look.
+    out = out.selectExpr("*", r"""coalesce(origin_content RLIKE ':\\s*"\\s*[{]', false) AS _quotes_json""")
     out = out.selectExpr("*", tuple_sql("origin_content", "root"))
     root_cols = [_ident(c) for c in names["root"].values()]
     out = out.selectExpr(
         "*", f"{_is_object_sql('origin_content', root_cols)} AS is_object",
-        f"{lv.first_filled_sql('root', A.BASE_KEYS)} AS _base_text",
-        f"{lv.first_filled_sql('root', A.OPERATION_KEYS)} AS _op_text",
-        f"{lv.first_filled_sql('root', A.OPTIONAL_KEYS)} AS _opt_text")
+        f"{parent_sql('origin_content', 'root', A.BASE_KEYS)} AS _base_text",
+        f"{parent_sql('origin_content', 'root', A.OPERATION_KEYS)} AS _op_text",
+        f"{parent_sql('origin_content', 'root', A.OPTIONAL_KEYS)} AS _opt_text")
     out = out.selectExpr("*", tuple_sql("_base_text", "base"))
     out = out.selectExpr("*", tuple_sql("_op_text", "operation"))
-    out = out.selectExpr("*", f"{lv.first_filled_sql('operation', A.ACT_KEYS)} AS _act_text",
-                         f"{lv.first_filled_sql('operation', A.OPTIONAL_KEYS)} AS _nested_text")
+    out = out.selectExpr("*", f"{parent_sql('_op_text', 'operation', A.ACT_KEYS)} AS _act_text",
+                         f"{parent_sql('_op_text', 'operation', A.OPTIONAL_KEYS)} AS _nested_text")
     out = out.selectExpr("*", tuple_sql("_act_text", "act"))
     out = out.selectExpr("*", tuple_sql("_opt_text", "optional"))
     out = out.selectExpr("*", tuple_sql("_nested_text", "nested"))

@@ -1,6 +1,7 @@
 """Messages at the edges of what producers send, and tables that jobs append to."""
 
 import datetime as dt
+import json
 from collections import Counter
 
 from helpers import T0, message
@@ -22,6 +23,15 @@ def test_text_after_the_object_is_malformed(spark):
     assert {row.msg_id: row.reject_reason for row in rows} == {1: "not_json", 2: "not_json", 3: "not_json"}
 
 
+def test_a_string_that_holds_json_is_no_parent(spark):
+    """The messages are made up; the second and third quote an object where one should stand."""
+    whole = json.loads(message(user="u", ts=T0, action="update"))
+    quoted_base = whole | {"base": json.dumps(whole["base"])}
+    quoted_act = whole | {"operation": whole["operation"] | {"act": " " + json.dumps(whole["operation"]["act"])}}
+    rows = {r.msg_id: (r.raw_user_id, r.opra_type) for r in N.harmonize_logs(feed(spark, map(json.dumps, [whole, quoted_base, quoted_act]))).collect()}
+    assert rows == {0: ("u", "update"), 1: ("", "update"), 2: ("u", "")}
+
+
 def test_years_after_9999(spark):
     values = [message(user="u", ts=ts) for ts in (1790812800000000, 253402300799999, 253402300800000, 1704096000000)]
     rows = {row.msg_id: row for row in N.normalize_event_time(feed(spark, values)).collect()}
