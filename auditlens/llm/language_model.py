@@ -1,9 +1,9 @@
 """Language-model scoring: log-probabilities of texts by an n-gram model of the corpus.
 
 The model is a weighted automaton. Each word that came up in training is a state, with an arc
-for every word that followed it; a word without an arc takes the state's failure arc to the
-start state, whose arcs are single words. The corpus has far more arcs than a task can hold, so documents are
-encoded in chunks, and each chunk is scored with the part of the automaton that it visits.
+for every word that followed it; a word without an arc takes the state's failure arc, after
+which single words are predicted. The corpus has far more arcs than a task can hold, so documents
+are encoded in chunks, and each chunk is scored with the part of the automaton that it visits.
 """
 
 from __future__ import annotations
@@ -137,7 +137,8 @@ def count_keys(chunks: DataFrame, cells: int) -> DataFrame:
                 counts, edges = chunk.counts(), _slices(chunk.keys, cells).tolist()
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict({
-                    "cell": pa.array([k for k, _, _ in parts], pa.int64()), "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
+                    "cell": pa.array([k for k, _, _ in parts], pa.int64()),
+                    "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
                     "keys": pa.array([to_planes(np.diff(chunk.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
                     "counts": pa.array([to_planes(counts[a:b]) for _, a, b in parts], pa.binary())})
 

@@ -160,7 +160,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         index.counts[cell] = n
     index.reach = int(np.ceil(sample_depth(index, settings.neighbours, settings.recall) * size.rows)) + settings.neighbours
     fitted = spark.sparkContext.broadcast(index)
-    blocks = F.element_at(F.array(*[F.lit(int(-(-n // settings.block)) or 1) for n in index.counts]), (F.col("cell") + 1).cast("int"))
+    cells = spark.createDataFrame([(cell, -(-int(n) // settings.block)) for cell, n in enumerate(index.counts) if n],
+                                  "cell long, blocks int")
     query_blocks = int(-(-size.queries // settings.block)) or 1
 
     def visit(batches):
@@ -173,15 +174,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
                     [batch.column(0).slice(k, 1), batch.column(1).slice(k, 1), pa.array([floor]), pa.array([cells], pa.list_(pa.int64()))],
                     ["id", "vector", "floor", "cells"])
 
-    def spread(number: Column | int) -> Column:
-        return F.explode(F.sequence(F.lit(0), (F.lit(number) if isinstance(number, int) else number) - 1))
+    def spread(number: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), number - 1))
 
     # Each cell is cut into blocks, as one may hold very many vectors; so are the queries.
-    visits = (rows.where("query").select("id", "vector").mapInArrow(visit, f"id {id_type}, vector {element}, floor double, cells array<long>")
-              .select("id", "vector", "floor", F.explode("cells").alias("cell"))
-              .select("*", spread(blocks).alias("block"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part")))
-    entries = (indexed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
-               .select("*", spread(query_blocks).alias("part")))
+    visits = (rows.where("query").select("id", "vector")
+              .mapInArrow(visit, f"id {id_type}, vector {element}, floor double, cells array<long>")
+              .select("id", "vector", "floor", F.explode("cells").alias("cell")).join(cells, "cell")
+              .select("*", spread(F.col("blocks")).alias("block"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part")))
+    entries = (indexed.join(cells, "cell")
+               .select("id", "vector", "cell", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+               .select("*", spread(F.lit(query_blocks)).alias("part")))
 
     def rank(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = [[], [], []]

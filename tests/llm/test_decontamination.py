@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from auditlens.llm.common import letter_split
 from auditlens.llm.decontamination import covered_words, find_contamination
 
