@@ -44,8 +44,9 @@ def dormant_account_logins(events: DataFrame, history: DataFrame, days: int = 30
               .select("user_id", "ts_ms", bucket).distinct())
     per_bucket = active.groupBy("user_id", "_bucket").agg(F.max("ts_ms").alias("_latest"))
     marks = per_bucket.unionByName(logins.select("user_id", "_bucket", F.lit(None).cast("long").alias("_latest")).distinct())
-    carried = marks.groupBy("user_id", "_bucket").agg(F.max("_latest").alias("_latest")).select("user_id", "_bucket", F.max("_latest").over(
-        Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.groupBy("user_id", "_bucket").agg(F.max("_latest").alias("_latest")).select(
+        "user_id", "_bucket", F.max("_latest").over(earlier).alias("_before"))
     both = logins.withColumn("_active", F.lit(None).cast("long")).unionByName(
         active.withColumn("_active", F.col("ts_ms")), allowMissingColumns=True)
     within = Window.partitionBy("user_id", "_bucket").orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, -1)
@@ -62,7 +63,8 @@ def logins_after_failures(events: DataFrame, threshold: int = 8, window_ms: int
     """
     rows = one_per_message(login_scope(events).where(F.col("result").isin("fail", "success")).select(
         "msg_id", "user_id", "interface_no", "ip", "event_time", "ts_ms", "result"))
-    rows = rows.withColumn("_own", F.floor(F.col("ts_ms") / window_ms)).select("*", F.explode(F.array("_own", F.col("_own") + 1)).alias("_bucket"))
+    rows = rows.withColumn("_own", F.floor(F.col("ts_ms") / window_ms))
+    rows = rows.select("*", F.explode(F.array("_own", F.col("_own") + 1)).alias("_bucket"))
     ordered = Window.partitionBy("user_id", "_bucket").orderBy("ts_ms", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
     series = rows.withColumn("_series", F.coalesce(F.count_if(F.col("result") == "success").over(ordered), F.lit(0)))
     recent = Window.partitionBy("user_id", "_bucket", "_series").orderBy("ts_ms").rangeBetween(1 - window_ms, 0)

@@ -28,8 +28,9 @@ def new_messages(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
     if not exists(spark, landed):
         return rows
     days = [row[0] for row in batch.select(F.expr(ARRIVAL_DAY)).distinct().collect()]
-    known = spark.read.schema("msg_id long, batch int, arrival_day int").parquet(landed).where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days))
-    return rows.join(known.select("msg_id"), "msg_id", "left_anti")
+    known = spark.read.schema("msg_id long, batch int, arrival_day int").parquet(landed)
+    earlier = known.where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days))
+    return rows.join(earlier.select("msg_id"), "msg_id", "left_anti")
 
 
 def land(rows: DataFrame, batch_id: int, path: str) -> None:
