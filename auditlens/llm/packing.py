@@ -27,6 +27,8 @@ from auditlens.llm.common import read_documents
 PIECES = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
 
+LATIN_END = "\u0250"  # the first character after the Latin letters, each of which is a single code point
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -47,14 +49,17 @@ class WordTokenizer:
     """Token ids of texts, by a tokenizer whose tokens never span white space.
 
     A text's ids are then those of its words put together, so each distinct word is encoded once. The
-    tokenizer also ignores case and parts letters from punctuation, so "Word." is made of "word" and ".".
+    tokenizer also ignores case and parts letters from punctuation: "Word." is made of "word" and ".".
     """
 
     def __init__(self, definition: str, remembered: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # Lower-case Latin words need none of the tokenizer's preparing steps but the one from letters to bytes.
+        self._latin = Tokenizer(self._tokenizer.model)
+        self._latin.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends_word[[k for token, k in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._remembered = remembered
@@ -69,23 +74,27 @@ class WordTokenizer:
         self._add([".", ",", "!", "?", "!!"])
 
     def _add(self, words: list[str]) -> None:
-        letters = [word for word in words if word.isalpha()]
-        ids = np.array(self._tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) == len(letters):  # else some word is made of several parts
-            code = ids.tobytes()
-            starts = [0, *(4 * ends).tolist()]
-            self._ids.update((word, code[a:b]) for word, a, b in zip(letters, starts, starts[1:]))
-            words = [word for word in words if not word.isalpha()]
-        for word, code in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+        is_latin = [word.isalpha() and word.islower() and (word.isascii() or max(word) < LATIN_END) for word in words]
+        latin = [word for word, plain in zip(words, is_latin) if plain]
+        others = [word for word, plain in zip(words, is_latin) if not plain]
+        if latin:  # encoded as one list: each word ends with its one token that ends words
+            code = self._latin.encode_batch_fast([latin], is_pretokenized=True, add_special_tokens=False)[0]
+            ids = np.array(code.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            ids = ids.tobytes()
+            self._ids.update((word, ids[start:end]) for word, start, end in zip(latin, [0, *ends], ends))
+        for word, code in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._ids[word] = np.array(code.ids, dtype="<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         ids, stems, ends = self._ids, [], []
         for word in words:
-            plain = word.lower() if word.isascii() else word
-            end = plain[-1] if plain[-1] in ".,!?" and plain[:-1].isalpha() else ""
-            stems.append(plain[:-1] if end else plain)
+            stem = end = ""
+            if word.isascii() or max(word) < LATIN_END:
+                stem = word.lower()
+                if stem[-1] in ".,!?" and stem[:-1].isalpha():
+                    stem, end = stem[:-1], stem[-1]
+            stems.append(stem or word)
             ends.append(end)
         self._add(list({stem for stem in stems if stem not in ids}))
         for word, stem, end in zip(words, stems, ends):
@@ -117,21 +126,25 @@ def plan_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, settings: Packing
     """
     window, total = settings.window, int(doc_ends[-1])
     step = max(1, window // 32)
-    soft = np.union1d(doc_ends, sentence_ends)
-    long = np.flatnonzero(np.diff(soft, prepend=0) > 2 * step)
-    gaps = [np.arange(soft[k - 1] + step if k else step, soft[k], step) for k in long]
-    tail = np.arange(total - step, max(0, total - 2 * window), -step)
-    places = np.unique(np.concatenate([[0], soft, tail, *gaps]).astype(np.int64))
-    penalty = np.full(len(places), settings.hard_cut)
-    penalty[np.isin(places, sentence_ends)] = settings.sentence_cut
-    penalty[np.isin(places, doc_ends)] = 0
-    penalty += settings.sequence
-
+    kind = np.zeros(total + 1, np.int8)  # of a cut at each place: none, inside a sentence, between sentences, between documents
+    kind[max(0, total - 2 * window) + (total - max(0, total - 2 * window)) % step:total:step] = 1
+    kind[sentence_ends] = 2
+    kind[doc_ends] = 3
+    soft = np.flatnonzero(kind > 1)
+    for k in np.flatnonzero(np.diff(soft, prepend=0) > 2 * step).tolist():
+        gap = kind[(soft[k - 1] if k else 0) + step:soft[k]:step]
+        gap[gap == 0] = 1
+    kind[0] = 3
+    places = np.flatnonzero(kind)
+    penalty = np.array([0, settings.hard_cut, settings.sentence_cut, 0])[kind[places]] + settings.sequence
+
+    number = np.cumsum(kind > 0, dtype=np.int32) - 1
     full = defaultdict(list)  # by the end of a sequence, the starts from which it needs no padding
     for power in (1 << k for k in range(window.bit_length())):
-        start = np.searchsorted(places, places - power)
-        fits = np.flatnonzero(places[start] == places - power)
-        for k, j in zip(fits.tolist(), start[fits].tolist()):
+        ends = np.flatnonzero(places >= power)
+        starts = places[ends] - power
+        fits = kind[starts] > 0
+        for k, j in zip(ends[fits].tolist(), number[starts[fits]].tolist()):
             full[k].append(j)
 
     at, extra = places.tolist(), penalty.tolist()

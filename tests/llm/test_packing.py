@@ -68,3 +68,15 @@ def test_cuts_are_cheapest(seed):
     every = [cost([*c, places[-1]]) for n in range(10) for c in itertools.combinations(places[:-1].tolist(), n)]
     found = plan_cuts(places[is_doc], places[~is_doc], settings)
     assert cost(found.tolist()) == min(c for c in every if c is not None)
+
+
+def test_ids_of_unusual_letters():
+    """Words put together from remembered parts have the ids that the tokenizer gives the whole text."""
+    from auditlens.llm.packing import WordTokenizer
+
+    draw = np.random.default_rng(5)
+    plain, known = Tokenizer.from_str(tokenizer_definition()), WordTokenizer(tokenizer_definition())
+    ranges = [(32, 127), (32, 0x250), (0x250, 0x3000), (0x2E, 0x2F), (0x20, 0x21), (0x301, 0x302)]
+    texts = ["".join(chr(draw.integers(*ranges[draw.integers(6)])) for _ in range(60)) for _ in range(3000)] + ["ज़. གྷ!"]
+    for text, (ids, _) in zip(texts, known.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
