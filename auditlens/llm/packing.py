@@ -9,6 +9,7 @@ monotone queue yields in constant time.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections import defaultdict, deque
@@ -205,7 +206,13 @@ def pack(docs: DataFrame, tokenizer_json: str, settings: PackingSettings = Packi
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def pieces(batches):
-        tokenizer = WordTokenizer(definition.value)
+        gc.disable()  # nothing here makes cycles, and looking for them would walk all remembered words
+        try:
+            yield from packed(batches, WordTokenizer(definition.value))
+        finally:
+            gc.enable()
+
+    def packed(batches, tokenizer):
         sequences = TaskContext.get().partitionId() << 32
         block, tokens = [], 0
         for batch in batches:
