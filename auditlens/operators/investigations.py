@@ -1,4 +1,4 @@
-"""Questions that reviewers ask of the audit log: signs of misuse, and who holds or uses what.
+"""Questions that security teams ask of the audit log: signs of misuse, and who holds or uses what.
 
 Inputs are accepted events (``normalize.typed_events``); copies are allowed.
 """
