@@ -1,6 +1,7 @@
 """License scan: find license notices in texts, even if a few of their words differ.
 
-Notices and overlapping windows of the texts are compared as sets of five-word shingles. MinHash
+Notices and overlapping windows of the texts are compared as sets of five-word shingles; a shorter
+notice is a single shingle of its own length, and the texts are cut into such shingles too. MinHash
 bands find the notices that a window may hold, and the shared shingles then decide. Everything is
 built from Spark's own column functions.
 """
@@ -17,6 +18,7 @@ from auditlens.llm.common import read_documents
 
 # Opening or typical sentences of common public licenses and of notices that name them.
 NOTICES = {
+    "All rights reserved": "All rights reserved",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -35,7 +37,7 @@ NOTICES = {
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """words: of a shingle. share: of a notice's shingles that a window must hold.
+    """words: of a shingle, at most. share: of a notice's shingles that a window must hold.
 
     bands of one minimum each: a window is at most four times as large as the notices it is made for, so its
     similarity to one that it holds is 0.19 or more, and 48 bands miss it with a chance of 0.00004.
@@ -53,10 +55,10 @@ def split_words(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def shingle_hashes(words: str, size: int) -> Column:
-    """A hash of each run of ``size`` words; none for a shorter text."""
+def shingle_hashes(words: str, size: str) -> Column:
+    """A hash of each run of as many words as the column ``size`` says; none for a shorter text."""
     return F.expr(f"""CASE WHEN size({words}) >= {size}
-        THEN transform(sequence(1, size({words}) - {size - 1}), i -> xxhash64(slice({words}, i, {size})))
+        THEN transform(sequence(1, size({words}) - {size} + 1), i -> xxhash64(slice({words}, i, {size})))
         ELSE array() END""")
 
 
@@ -76,17 +78,21 @@ def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     return spark.range(1).select(F.inline(rows))
 
 
-def _scan(texts: DataFrame, notices: DataFrame, known: list[int], steps: list[int], settings: ScanSettings) -> DataFrame:
+def _scan(texts: DataFrame, notices: DataFrame, known: list[int], steps: dict[int, list[int]], settings: ScanSettings) -> DataFrame:
     """Windows of the texts (doc_id, words) that hold a notice.
 
-    known: hashes of the notices' shingles. steps: between the windows made for short and for long notices.
+    known: hashes of the notices' shingles. steps: by the length of a shingle, those between the windows made for short
+    and for long notices.
     """
     def may_hold(shingles: str) -> Column:
         return F.arrays_overlap(shingles, F.array(*map(F.lit, known)))
 
     # Sets without a common shingle have no common minimum either, so such texts and windows can be left out at once.
-    windows = (texts.select("doc_id", computed(shingle_hashes("words", settings.words)).alias("shingles")).where(may_hold("shingles"))
-               .select("*", F.explode(F.array(*map(F.lit, steps))).alias("step"))
+    lengths = F.array(*[F.struct(F.lit(length).alias("length"), F.array(*map(F.lit, own)).alias("steps"))
+                        for length, own in steps.items()])
+    windows = (texts.select("*", F.inline(lengths))
+               .select("doc_id", "steps", computed(shingle_hashes("words", "length")).alias("shingles")).where(may_hold("shingles"))
+               .select("doc_id", "shingles", F.explode("steps").alias("step"))
                .select("*", F.explode(F.expr("sequence(0, greatest(0, size(shingles) - 1) div step)")).alias("k"))
                .select("doc_id", "step", (F.col("k") * F.col("step")).cast("int").alias("start"),
                        computed(F.expr("slice(shingles, CAST(k * step AS INT) + 1, 2 * step)")).alias("window"))
@@ -103,22 +109,22 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
     """(doc_id, notice, share, start) for each notice (notice, text) that a document holds.
 
     share: of the notice's shingles found in the best window. start: the word at which the first such window
-    begins. Null and empty texts, and notices shorter than a shingle, give no rows; repeated rows are reported once,
+    begins. Null and empty texts, and notices without words, give no rows; repeated rows are reported once,
     rows without an id under a null id. Other columns play no part.
     """
-    size = settings.words
-    prepared = (notices.select("notice", computed(split_words("text")).alias("words"))
-                .select("notice", computed(F.array_distinct(shingle_hashes("words", size))).alias("shingles"))
-                .where("size(shingles) > 0")
+    prepared = (notices.select("notice", computed(split_words("text")).alias("words")).where("size(words) > 0")
+                .withColumn("length", F.least(F.size("words"), F.lit(settings.words)))
+                .select("notice", "length", computed(F.array_distinct(shingle_hashes("words", "length"))).alias("shingles"))
                 .withColumn("step", F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")))
     texts = docs.select(F.col(id_col).alias("doc_id"), computed(split_words(F.col(text_col))).alias("words"))
     blocks, found = 1 + prepared.count() // settings.block, []
     for block in range(blocks):
         part = prepared.where(F.pmod(F.xxhash64("notice"), F.lit(blocks)) == block)
         known = part.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("hashes"),
-                         F.array_sort(F.collect_set("step")).alias("steps")).first()
+                         F.array_sort(F.collect_set(F.struct("length", "step"))).alias("steps")).first()
         if known.hashes:
-            found.append(_scan(texts, part, known.hashes, known.steps, settings))
+            steps = {length: [step for other, step in known.steps if other == length] for length, _ in known.steps}
+            found.append(_scan(texts, part, known.hashes, steps, settings))
     if not found:
         return texts.limit(0).select("doc_id", F.lit("").alias("notice"), F.lit(0.0).alias("share"), F.lit(0).alias("start"))
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "notice")

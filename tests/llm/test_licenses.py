@@ -39,6 +39,14 @@ def test_changed_words(spark):
     assert scan(spark, [], {"long": LONG}) == {} and scan(spark, texts, {"short": "too short"}) == {}
 
 
+def test_notices_shorter_than_a_shingle(spark):
+    texts = ["(c) Example. All rights\nRESERVED.", "all rights are reserved", "rights reserved", "All rights reserved", "unlicensed"]
+    notices = {"three": "All rights reserved", "two": "Rights reserved.", "one": "Unlicensed", "none": "...", "null": None, "long": LONG}
+    expected = {(0, "three"), (3, "three"), (0, "two"), (2, "two"), (3, "two"), (4, "one")}
+    assert scan(spark, texts, notices) == dict.fromkeys(expected, 1.0) == scan(spark, texts, notices, block=1)
+    assert scan(spark, texts, NOTICES) == {(0, "All rights reserved"): 1.0, (3, "All rights reserved"): 1.0}
+
+
 def test_no_python_in_the_plan(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "'Released under the MIT License.' AS text")
     plan = find_notices(docs, notice_table(spark, NOTICES))._jdf.queryExecution().toString()
