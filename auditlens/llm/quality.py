@@ -33,7 +33,7 @@ def text_statistics(text: str | None) -> list[float]:
     n = len(words)
     shares = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) @ OF_KIND / len(raw)
     repeated = sum(map(eq, words, words[1:])) / n
-    distinct = len(set(words[:200])) / min(n, 200)
+    distinct = sum(len(set(words[at:at + 200])) for at in range(0, n, 200)) / n  # within stretches, so that it is no matter of size
     return [np.log(n), len(raw) / n, repeated, len(set(words)) / n ** 0.9, distinct, len(set(lines)) / len(lines),
             min(1.0, 20 / n), *np.sqrt(shares).tolist()]
 

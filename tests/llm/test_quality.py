@@ -25,6 +25,12 @@ def test_isotonic_is_closest_non_decreasing_function():
         assert abs(((fitted - labels) ** 2).sum() - best) < 1e-9
 
 
+def test_repetition_counts_wherever_it_stands():
+    varied, repeated = [f"word{k}" for k in range(200)], ["same"] * 200
+    late, early = (text_statistics(" ".join(words)) for words in (varied + repeated, repeated + varied))
+    assert np.allclose(late, early) and 201 / 400 in late
+
+
 def test_unseen_texts_and_odd_rows(spark):
     draw = random.Random(4)
     rows = [(k, made_up_text(draw, k % 2), "clash") for k in range(300)]
