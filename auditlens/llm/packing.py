@@ -91,7 +91,7 @@ class WordTokenizer:
         ids, stems, ends = self._ids, [], []
         for word in words:
             stem = end = ""
-            if word.isascii() or max(word) < LATIN_END:
+            if "<|" not in word and (word.isascii() or max(word) < LATIN_END):  # special tokens are told apart by case
                 stem = word.lower()
                 if stem[-1] in ".,!?" and stem[:-1].isalpha():
                     stem, end = stem[:-1], stem[-1]

@@ -20,6 +20,7 @@ def expected_ids(text):
 
 def test_pieces_hold_each_id_once(spark):
     texts = ["One sentence. And another one, it's short!\nNew line", None, "", "  ", "é ß ı İ x\x1cy <|endoftext|> 12'll",
+             "<|ENDOFTEXT|> <|EndOfText|>. <|startoftext|>Word <|X <|endoftext|>",
              "word " * 5000, "no.stop" * 900, "same", "same"]
     docs = spark.createDataFrame([(k, text, "clash") for k, text in enumerate(texts)], SCHEMA)
     rows = pack(docs, tokenizer_definition(), PackingSettings(block=3000)).collect()
