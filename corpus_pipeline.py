@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from auditlens.llm.common import read_documents, written
 from auditlens.llm.decontamination import covered_words, find_contamination, is_contaminated
-from auditlens.llm.near_duplicates import group_near_duplicates
+from auditlens.llm.near_duplicates import MatchSettings, group_near_duplicates
 from auditlens.llm.packing import pack, tokenizer_definition
 from auditlens.llm.quality import learn_quality, score_quality
 from auditlens.llm.secrets import find_secrets, learn_tagger, redact_secrets
@@ -25,8 +25,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id."""
-    copies = group_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    """One document of each group of near duplicates, the one with the least id.
+
+    Runs of two words still tell a copy in which a few words were changed; longer runs would let it pass.
+    """
+    copies = group_near_duplicates(docs, settings=MatchSettings(words=2)).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

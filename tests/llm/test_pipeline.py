@@ -24,6 +24,13 @@ def test_stages_on_small_table(spark, small_dir):
     assert pieces.select("doc_id").distinct().count() == counts[4]
 
 
+def test_edited_copy_is_dropped(spark, small_dir):
+    words = [f"word{k}" for k in range(60)]
+    texts = [" ".join(words), " ".join([*words[:20], "new", *words[21:40], "other", *words[41:]]), "something else"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir).collect()) == [0, 2]
+
+
 def test_odd_rows_pass_each_stage(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = corpus_pipeline.read_documents(spark, folder).limit(150)
