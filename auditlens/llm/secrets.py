@@ -26,6 +26,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_WORD = re.compile(r"[0-9a-f]+\Z")
 DIGIT_EDGE = re.compile(r"(?<=\d)(?=\D)|(?<=\D)(?=\d)")
+NOT_DIGITS = bytes(b for b in range(256) if chr(b) not in "0123456789")
 HEX_AS_H = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -61,7 +62,7 @@ def shape(word: str) -> tuple[str, ...]:
 
 def file_features(text: str, n_words: int) -> np.ndarray:
     """Features of a whole text: short, one line, many assignments, many digits."""
-    digits = sum(text.count(d) for d in "0123456789") if n_words < 100_000 else 0
+    digits = len(text.encode().translate(None, NOT_DIGITS))
     return np.array([n_words < 30, "\n" not in text, text.count("=") * 50 > n_words, digits * 20 > len(text)], float)
 
 

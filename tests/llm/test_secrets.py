@@ -8,7 +8,7 @@ import random
 
 import numpy as np
 
-from auditlens.llm.secrets import (Scanner, find_secrets, fit_tagger, learn_tagger, pattern_spans, redact_secrets,
+from auditlens.llm.secrets import (Scanner, file_features, find_secrets, fit_tagger, learn_tagger, pattern_spans, redact_secrets,
                                    training_windows, viterbi)
 
 HEX = "0123456789abcdef"
@@ -37,6 +37,12 @@ def test_patterns():
     assert kinds("ſecret=abcdefgh") == []  # only ASCII letters in either case
 
 
+def test_digits_count_in_texts_of_any_length():
+    for n in (50, 200_000):
+        assert file_features("é 12 " * n, 2 * n).tolist() == [0, 1, 0, 1]
+        assert file_features("é two " * n, 2 * n).tolist() == [0, 1, 0, 0]
+
+
 def test_viterbi_equals_exhaustive_search():
     draw = np.random.default_rng(1)
     for _ in range(20):
@@ -63,7 +69,6 @@ def test_tagger_finds_unseen_secrets_and_equals_full_decoding():
         after = np.array([model.weights[2][model.numbers(model.names(w))].sum(0) for w in words])
         plain[1:] += before[:-1]
         plain[:-1] += after[1:]
-        from auditlens.llm.secrets import file_features
         whole = viterbi(plain + file_features(text, len(words)) @ model.whole, model.transitions)
         tags = scanner.tags(text, words)
         assert whole.tolist() == (tags.tolist() if tags is not None else [0] * len(words))
