@@ -91,3 +91,27 @@ def labels_by_id(labels: DataFrame, id_col: str, label_col: str, allowed: Column
     known = (labels.where(allowed & F.col(label_col).isNotNull()).groupBy(id_col)
              .agg((F.avg(label_col) >= 0.5).cast("int").alias("label")))
     return dict(tuple(row) for row in bounded_sample(known, size, id_col).collect())
+
+
+def largest_long(number: int) -> int:
+    """A sum as a 64-bit integer; one beyond that range counts as the largest."""
+    return min(number, (1 << 63) - 1)
+
+
+def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int, dimensions: int | None = None,
+                    **more: Column) -> DataFrame:
+    """(vec_id, vector, and ``more`` columns): each component x of a usable vector as floor(scale * x), within +-2^27.
+
+    Left out are null vectors, those with null, infinite or NaN components, and those of another length than
+    ``dimensions`` (if given).
+    """
+    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
+    length = F.size(vector_col) > 0 if dimensions is None else F.size(vector_col) == dimensions
+    limit = F.lit(float(1 << 27))
+
+    def integer(x: Column) -> Column:
+        return F.greatest(-limit, F.least(limit, F.floor(x.cast("double") * scale).cast("double"))).cast("int")
+
+    return (vectors.where(F.coalesce(length & finite, F.lit(False)))
+            .select(F.col(id_col).alias("vec_id"), F.transform(vector_col, integer).alias("vector"),
+                    *[column.alias(name) for name, column in more.items()]))
