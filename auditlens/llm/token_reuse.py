@@ -7,13 +7,14 @@ each join again. Chunks that repeat most are encoded once for all tasks, the oth
 
 from __future__ import annotations
 
+import gc
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,14 +31,16 @@ EVEN_SPACES = bytes(32 if byte in SPACES else byte for byte in range(256))
 class ReuseSettings:
     """bits: a chunk has about 2^bits bytes. gap: bytes without a cut before each one; runs of one letter aren't cut.
 
-    shared: chunks sent to all tasks, each of at most ``longest`` bytes. remembered: bytes of chunks that a task keeps.
+    shared: chunks sent to all tasks, each of at most ``longest`` bytes. remembered, words: bytes of chunks, and number of
+    words, that a task keeps.
     """
 
-    bits: int = 9
+    bits: int = 11
     gap: int = 64
     shared: int = 4000
     longest: int = 2048
-    remembered: int = 64 << 20
+    remembered: int = 32 << 20
+    words: int = 500_000
 
 
 def cut_places(data: np.ndarray, settings: ReuseSettings) -> np.ndarray:
@@ -77,21 +80,34 @@ class Encoded:
     spaced: bool
 
 
+class ChunkWords(WordTokenizer):
+    """Ids of many short texts: the words that are new in any of them are learned in one call."""
+
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        if len(self._ids) > self._remembered:
+            self._start()
+        words = [text.decode().replace("\n", " ").split(" ") for text in texts]
+        found = [list(map(self._ids.get, own)) for own in words]
+        new = [(codes, k, own[k]) for own, codes in zip(words, found) if None in codes for k, code in enumerate(codes) if code is None]
+        if new:
+            self._learn({word for _, _, word in new})
+            for codes, k, word in new:
+                codes[k] = self._ids[word]
+        return list(map(b"".join, found))
+
+
 class ChunkEncoder:
     """Token ids of texts from those of their chunks, by a tokenizer whose tokens never span white space."""
 
     def __init__(self, definition: str, settings: ReuseSettings, shared: dict[bytes, Encoded] | None = None):
-        self._words, self._settings = WordTokenizer(definition), settings
+        self._words, self._settings = ChunkWords(definition, settings.words), settings
         self._shared, self._own, self._size = shared or {}, {}, 0
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        return [ids for ids, _ in self._words.encode([text.decode() for text in texts])]
-
     def learn(self, new: list[bytes]) -> dict[bytes, Encoded]:
         """Encode chunks that aren't known yet."""
         self._size += sum(map(len, new))
         ends = [(chunk.translate(EVEN_SPACES).split(b" ", 1)[0], chunk.translate(EVEN_SPACES).rsplit(b" ", 1)[-1]) for chunk in new]
-        coded = self._ids([*new, *(head for head, _ in ends), *(tail for _, tail in ends)])
+        coded = self._words.ids([*new, *(head for head, _ in ends), *(tail for _, tail in ends)])
         for chunk, (head, tail), ids, head_ids, tail_ids in zip(new, ends, coded, coded[len(new):], coded[2 * len(new):]):
             self._own[chunk] = Encoded(ids, head, len(head_ids), tail, len(tail_ids), len(head) < len(chunk))
         return self._own
@@ -102,26 +118,27 @@ class ChunkEncoder:
             self._own, self._size = {}, 0
         cut = list(chunks(texts, self._settings))
         self.learn(list({chunk for parts in cut for chunk in parts if chunk not in self._shared and chunk not in self._own}))
-        return [self._joined([self._shared.get(chunk) or self._own[chunk] for chunk in parts]) for parts in cut]
+        joined = [self._joined([self._shared.get(chunk) or self._own[chunk] for chunk in parts]) for parts in cut]
+        repaired = iter(self._words.ids([text for pieces in joined for text, ids in pieces if ids is None]))
+        return [b"".join([next(repaired) if ids is None else ids for _, ids in pieces]) for pieces in joined]
 
-    def _joined(self, parts: list[Encoded]) -> bytes:
-        """The ids of consecutive chunks, with the text around each join encoded again.
+    def _joined(self, parts: list[Encoded]) -> list[tuple[bytes, memoryview | None]]:
+        """Consecutive chunks as pieces: (nothing, settled ids), or (text, None) around a join, to be encoded again.
 
         That text grows until it ends at white space on both sides, from where on its ids and the chunks' agree.
         """
-        result, broken = [], []  # broken: text since the last white space, whose ids aren't settled
+        pieces, broken = [], []  # broken: text since the last white space, whose ids aren't settled
         for part in parts:
             if not part.spaced:
                 broken.append(part.head)
                 continue
+            start = 0  # if the join lies beside white space
             if any(broken):
-                result += self._ids([b"".join([*broken, part.head])])
+                pieces.append((b"".join([*broken, part.head]), None))
                 start = part.head_ids
-            else:
-                start = 0  # the join lies beside white space
-            result.append(part.ids[start:len(part.ids) - part.tail_ids])
+            pieces.append((b"", memoryview(part.ids)[start:len(part.ids) - part.tail_ids]))
             broken = [part.tail]
-        return b"".join([*result, *self._ids([b"".join(broken)])])
+        return [*pieces, (b"".join(broken), None)]
 
 
 def repeated_chunks(texts: DataFrame, definition, settings: ReuseSettings) -> dict[bytes, Encoded]:
@@ -157,12 +174,23 @@ def repeated_chunks(texts: DataFrame, definition, settings: ReuseSettings) -> di
             for chunk, ids, head, head_ids, tail, tail_ids, spaced in spread.mapInArrow(encode, ddl).collect()}
 
 
+def decoder(tokenizer_json: str):
+    """A function from ids (little-endian unsigned 32-bit numbers) to the text they stand for, special tokens included."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+    tokens = np.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], object)
+    return lambda ids: " ".join(tokens[np.frombuffer(ids, "<u4")])  # without a decoder, tokens are put side by side
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, settings: ReuseSettings = ReuseSettings(), id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """(doc_id, ids) for each row: the ids of its whole text as little-endian unsigned 32-bit numbers.
+    """(doc_id, ids, decoded) for each row: the ids of its whole text as little-endian unsigned 32-bit numbers, and their text.
 
     A null or empty text has none. Repeated rows and rows without an id are encoded as often as they occur; other columns
-    play no part. Rows stay where they are read. A task holds one text, its ids and a bounded number of chunks.
+    play no part. Rows stay where they are read. A task holds one batch of texts and a bounded number of chunks and words.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(tokenizer_json)
@@ -170,36 +198,23 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, settings: ReuseSettings =
     shared = context.broadcast(repeated_chunks(rows.select("text"), definition, settings))
 
     def encode(batches):
-        encoder = ChunkEncoder(definition.value, settings, shared.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
-
-
-def decoded(ids_col: str, tokenizer_json: str) -> Column:
-    """The text that ids (little-endian unsigned 32-bit numbers) stand for, special tokens included."""
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokens = np.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], object)
-        for batch in batches:
-            ids = [np.frombuffer(code.as_buffer(), "<u4") for code in batch]
-            if tokenizer.decoder is None:  # tokens are then put side by side
-                yield pa.array([" ".join(tokens[code]) for code in ids], pa.string())
-            else:
-                yield pa.array(tokenizer.decode_batch([code.tolist() for code in ids], skip_special_tokens=False), pa.string())
+        gc.disable()  # nothing here makes cycles, and looking for them would walk all remembered chunks
+        try:
+            encoder, decode = ChunkEncoder(definition.value, settings, shared.value), decoder(definition.value)
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    part = batch.slice(at, 256)
+                    ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(map(decode, ids), pa.string())],
+                                                     ["doc_id", "ids", "decoded"])
+        finally:
+            gc.enable()
 
-    return F.arrow_udf(texts, "string")(ids_col)
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its token ids and of the text decoded from them."""
-    definition = tokenizer_definition()
-    coded = encode_texts(read_documents(spark, data_dir), definition)
+    coded = encode_texts(read_documents(spark, data_dir), tokenizer_definition())
     return coded.select("doc_id", F.expr("CAST(length(ids) / 4 AS LONG)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decoded("ids", definition), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
