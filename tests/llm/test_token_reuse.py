@@ -34,7 +34,7 @@ def test_ids_equal_those_of_whole_texts(tokenizer, settings):
 def test_shared_passages_are_cut_alike():
     draw = random.Random(8)
     passage = " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(1000))
-    first, second = chunks([passage, "Another start. " + passage], ReuseSettings())
+    first, second = chunks([passage, "Another start. " + passage], ReuseSettings(bits=9))
     assert b"".join(first).decode() == passage
     assert len(set(first) & set(second)) >= len(first) - 1 > 5
 
