@@ -78,17 +78,18 @@ def normalize_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 def audit_stream(spark: SparkSession, data_dir: str, rules, output_dir: str | None = None,
                  lateness_ms: int | None = None, settings: S.RuleSettings = S.RuleSettings(),
                  trigger: dict | None = None, end_of_input: bool = True,
-                 max_files_per_trigger: int | None = None) -> AuditStream:
+                 max_files_per_trigger: int | None = None, messages: DataFrame | None = None) -> AuditStream:
     """Run ``rules`` on the feed stream; the lookup lists are re-read every batch.
 
-    At the end of the input the counting rules are settled. Running it again on the same ``output_dir``
-    goes on with what has arrived since.
+    messages: a stream with the feed's columns, such as ``read_log_stream`` gives, in place of the feed's folder.
+    Running it again on the same ``output_dir`` goes on with what has arrived since.
     """
     root = output_dir or K.run_folder(spark, "audit-stream")
     dims = lambda: (T.read_staff(spark, data_dir), T.read_watchlist(spark, data_dir))
     audit = AuditStream(spark, root, rules, dims, settings, lateness_ms)
-    query = audit.start(feed_stream(spark, T.table_path(data_dir, "audit_feed"), max_files_per_trigger),
-                        trigger or DRAIN)
+    if messages is None:
+        messages = feed_stream(spark, T.table_path(data_dir, "audit_feed"), max_files_per_trigger)
+    query = audit.start(messages, trigger or DRAIN)
     query.awaitTermination()
     if end_of_input:
         audit.settle()
@@ -97,10 +98,10 @@ def audit_stream(spark: SparkSession, data_dir: str, rules, output_dir: str | No
 
 def _single_rule_stream(rule: str):
     def job(spark: SparkSession, data_dir: str, lateness_ms: int = 7 * S.DAY_MS,
-            output_dir: str | None = None) -> DataFrame:
-        return audit_stream(spark, data_dir, [rule], output_dir, lateness_ms).outputs()[rule]
+            output_dir: str | None = None, messages: DataFrame | None = None) -> DataFrame:
+        return audit_stream(spark, data_dir, [rule], output_dir, lateness_ms, messages=messages).outputs()[rule]
     job.__name__ = f"{rule}_stream"
-    job.__doc__ = f"Run {rule} continuously on the feed stream; the verdicts once the input has ended."
+    job.__doc__ = f"Run {rule} continuously on the feed stream, or on the stream ``messages``; all its verdicts."
     return job
 
 
@@ -114,8 +115,9 @@ key_object_updates_stream = _single_rule_stream("key_object_updates")
 
 
 def _audit_job(default_rules, name: str):
-    def job(spark: SparkSession, data_dir: str, rules=None, output_dir: str | None = None) -> DataFrame:
-        audit = audit_stream(spark, data_dir, list(rules or default_rules), output_dir)
+    def job(spark: SparkSession, data_dir: str, rules=None, output_dir: str | None = None,
+            messages: DataFrame | None = None) -> DataFrame:
+        audit = audit_stream(spark, data_dir, list(rules or default_rules), output_dir, messages=messages)
         return rule_totals(audit.outputs())
     job.__name__ = name
     return job

@@ -4,17 +4,16 @@ Every micro-batch is parsed once and landed: messages that no earlier batch hold
 a table of parsed messages, and rejected ones to a quarantine table too. Rules that look at one
 event at a time append their verdicts for the new messages at once.
 
-Rules that count events need an account's whole history in event-time order, and a late message
-changes the counts and tags after it. ``settle`` therefore derives their verdicts from the landed
-messages with the same operators as in batch. It runs when the input has ended, or on a schedule of
-its own, changes no state, and so can be followed by more input. The landed table is the only state:
-it is append-only, and a query that stops and restarts neither loses nor repeats rows.
+Rules that count events keep a table by day of the event, in which each batch replaces the days that its
+messages touch (see ``recount``). Every table so holds each verdict once, during the run and after any number
+of runs, and a query that stops and restarts neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from auditlens.operators import normalize as N
 from auditlens.plans.audit import counting_rules
 from auditlens.sources.tables import FEED_SCHEMA
 from auditlens.streaming.landing import exists, land, new_messages
+from auditlens.streaming.recount import CONTEXT_MS, recount, recount_key_object_updates
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,7 +76,6 @@ def single_event_rules(settings: S.RuleSettings = S.RuleSettings()) -> dict:
         "delete_operations": lambda ev, staff, watch: D.delete_operations(ev),
         "ddl_operations": lambda ev, staff, watch: D.ddl_operations(ev),
         "api_audit_trail": lambda ev, staff, watch: D.api_audit_trail(ev),
-        "key_object_updates": lambda ev, staff, watch: D.key_object_update_events(ev, watch, st.tz),
     }
 
 
@@ -87,15 +86,16 @@ class AuditStream:
     """Tables of one streaming audit under ``root``.
 
     dimensions: () -> (staff, watchlist), read again for each batch. lateness_ms: counting rules leave out a message
-    whose event time trails the largest of earlier batches by more than this; None keeps all.
+    whose event time trails the largest of earlier batches by more than this; None keeps all. recount_every: batches
+    between two recounts; where many messages are days late, a larger number saves work and delays verdicts.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules, dimensions, settings: S.RuleSettings = S.RuleSettings(),
-                 lateness_ms: int | None = None, concurrency: int = 4):
+                 lateness_ms: int | None = None, concurrency: int = 4, recount_every: int = 1):
         self.spark, self.root, self.dimensions, self.settings = spark, root, dimensions, settings
-        self.rules, self.lateness_ms, self.concurrency = list(rules), lateness_ms, concurrency
+        self.rules, self.lateness_ms, self.concurrency, self.recount_every = list(rules), lateness_ms, concurrency, recount_every
         counting, single = counting_rules(settings), single_event_rules(settings)
-        if unknown := [r for r in self.rules if r not in counting and r not in single]:
+        if unknown := [r for r in self.rules if r not in counting and r not in single and r != "key_object_updates"]:
             raise ValueError(f"unknown rules: {unknown}")
         self.counting = {r: counting[r] for r in self.rules if r in counting}
         self.single = {r: single[r] for r in self.rules if r in single}
@@ -113,42 +113,71 @@ class AuditStream:
         return (self.spark.read.schema(parsed.withColumns({"is_late": F.lit(False), "batch": F.lit(0)}).schema)
                 .parquet(self._path("messages")))
 
-    def _together(self, writes: dict) -> None:
-        """Write several results (path -> DataFrame) as Spark jobs that overlap."""
+    def _together(self, jobs) -> None:
+        """Run functions that start Spark jobs, several at a time."""
         with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
-            for job in [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in writes.items()]:
+            for job in [pool.submit(job) for job in jobs]:
                 job.result()
 
+    def _newest(self, batch_id: int) -> int | None:
+        """The largest event time of accepted messages in earlier batches, kept as one row per batch."""
+        path = self._path("newest", f"batch={batch_id - 1}")
+        if exists(self.spark, path):
+            return self.spark.read.schema("newest long").parquet(path).first()[0]
+        if not exists(self.spark, self._path("messages")):
+            return None
+        return self._landed().where((F.col("batch") < batch_id) & F.col("reject_reason").isNull()).agg(F.max("ts_ms")).first()[0]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch and append the verdicts that need no other messages."""
+        """Land one micro-batch, append the verdicts that need no other messages, and recount the days it touches."""
         messages = self._path("messages")
         parsed = N.parse_messages(new_messages(batch, batch_id, messages), keep=LANDED_KEYS)
-        newest = None
-        if self.lateness_ms is not None and exists(self.spark, messages):
-            newest = (self._landed().where((F.col("batch") < batch_id) & F.col("reject_reason").isNull())
-                      .agg(F.max("ts_ms")).first()[0])
+        newest = None if self.lateness_ms is None else self._newest(batch_id)
         late = F.lit(False) if newest is None else F.coalesce(F.col("ts_ms") < newest - self.lateness_ms, F.lit(False))
         land(parsed.withColumn("is_late", late), batch_id, messages)
 
         landed = self._landed().where(F.col("batch") == batch_id)
+        if self.lateness_ms is not None:
+            now = landed.where("reject_reason IS NULL").agg(F.greatest(F.max("ts_ms"), F.lit(newest).cast("long")).alias("newest"))
+            now.write.mode("overwrite").parquet(self._path("newest", f"batch={batch_id}"))
         events = N.typed_events(landed, self.settings.tz)
         staff, watchlist = self.dimensions()
         part = f"batch={batch_id}"
         writes = {f"{self._table(rule)}/{part}": build(events, staff, watchlist) for rule, build in self.single.items()}
         writes[self._path("tables", "quarantine", part)] = landed.where("reject_reason IS NOT NULL").select(
             "msg_id", "reject_reason", F.col("origin_content").alias("value"))
-        if "key_object_updates" in self.single:  # running totals: each batch adds its own counts
-            updates = f"{self._table('key_object_updates')}/{part}"
-            writes[updates] = D.count_key_object_updates(writes[updates])
-        self._together(writes)
+        self._together([partial(df.write.mode("overwrite").parquet, path) for path, df in writes.items()])
+        if (batch_id + 1) % self.recount_every == 0:
+            self.settle()
 
     def settle(self) -> None:
-        """Bring the tables of the counting rules up to date with all landed messages."""
-        if self.counting and exists(self.spark, self._path("messages")):
-            landed = self._landed()
-            version = landed.agg(F.max("batch")).first()[0]
-            events = N.typed_events(landed.where("NOT is_late"), self.settings.tz)
-            self._together({f"{self._table(rule)}/version={version}": spec.verdicts(events) for rule, spec in self.counting.items()})
+        """Bring the tables of the counting rules up to date with all landed messages.
+
+        Only days from the oldest message on that has landed since the last time are counted again. If that fails
+        halfway, the next call does it again.
+        """
+        if not exists(self.spark, self._path("messages")) or len(self.single) == len(self.rules):
+            return
+        marker = self._path("settled")
+        settled = self.spark.read.schema("batch int").parquet(marker).agg(F.max("batch")).first()[0] if exists(self.spark, marker) else None
+        new = self._landed().where(F.col("batch") > (-1 if settled is None else settled))
+        batch, oldest = new.agg(F.max("batch"), F.min(F.when(F.expr("reject_reason IS NULL AND NOT is_late"), F.col("ts_ms")))).first()
+        if batch is None:
+            return
+        if oldest is not None:
+            first_day = oldest // S.DAY_MS
+            start = first_day * S.DAY_MS - CONTEXT_MS
+            # An accepted message never arrives more than the clock skew before its event.
+            arrived = (start - self.settings.max_clock_skew_ms) // S.DAY_MS
+            rows = self._landed().where((F.col("arrival_day") >= arrived) & (F.col("ts_ms") >= start) & ~F.col("is_late"))
+            events = N.typed_events(rows, self.settings.tz)
+            work = [partial(recount, spec, events, first_day, self._table(rule), self._path("standing", rule))
+                    for rule, spec in self.counting.items()]
+            if "key_object_updates" in self.rules:
+                work.append(partial(recount_key_object_updates, events, self.dimensions()[1], first_day,
+                                    self._table("key_object_updates"), self.settings.tz))
+            self._together(work)
+        self.spark.createDataFrame([(batch,)], "batch int").coalesce(1).write.mode("overwrite").parquet(marker)
 
     def start(self, stream: DataFrame, trigger: dict | None = None):
         """Start the streaming query; ``trigger`` defaults to one-minute micro-batches."""
@@ -156,14 +185,8 @@ class AuditStream:
                 .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
     def table(self, rule: str) -> DataFrame:
-        """The verdicts of ``rule``: all that were appended or, for a counting rule, as last settled."""
-        rows = self.spark.read.parquet(self._table(rule))
-        if rule in self.counting:
-            return rows.where(F.col("version") == rows.agg(F.max("version")).first()[0]).drop("version")
-        if rule == "key_object_updates":
-            keys = [c for c in rows.columns if c not in ("count", "batch")]
-            return rows.groupBy(*keys).agg(F.sum("count").alias("count"))
-        return rows.drop("batch")
+        """The verdicts of ``rule`` so far."""
+        return self.spark.read.parquet(self._table(rule)).drop("batch" if rule in self.single else "day")
 
     def outputs(self) -> dict[str, DataFrame]:
         return {rule: self.table(rule) for rule in self.rules}
