@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from auditlens import settings as S
 from auditlens.operators import access_rules as D
 from auditlens.operators import extracts as X
+from auditlens.operators import history as H
 from auditlens.operators import investigations as V
+from auditlens.operators import latency as Y
 from auditlens.operators import reports as R
+from auditlens.operators import tuning as U
 from auditlens.operators import authorization_rules as A
 from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
@@ -326,6 +329,53 @@ def table_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.table_access_review(feed_events(spark, data_dir), T.read_staff(spark, data_dir))
 
 
+def event_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All events of the feed and the archive, merged into a table by month; an event stands there once.
+
+    With ``output_dir``, a run adds to the history that earlier runs left there, even of messages that both stores have
+    since dropped. Only months with messages in either store are rewritten, so a repeated run changes nothing.
+    """
+    path = os.path.join(output_dir or K.run_folder(spark, "event-history"), "event_history")
+    events = K.append_run(H.event_history(T.spread_small_input(T.read_feed(spark, data_dir)), T.read_archive(spark, data_dir)),
+                          K.run_folder(spark, "merged-events"))
+    if T.exists(spark, path):
+        months = [row.month for row in events.select("month").distinct().collect()]
+        known = spark.read.schema(events.schema).parquet(path).where(F.col("month").isin(months))
+        # Written aside first: a table can't be read while its folders are replaced.
+        events = K.append_run(H.merge_history(events, known), K.run_folder(spark, "merged-events"))
+    K.replace_parts(events, path, "month")
+    return spark.read.schema(events.schema).parquet(path).select(*H.HISTORY_COLUMNS)
+
+
+# ----------------------------------------------------------------- thresholds and delays
+
+
+def rule_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule and day, how long after a violation its verdict was written."""
+    return Y.rule_latency(_verdicts(spark, data_dir), T.read_table(spark, data_dir, "batch_log"))
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str, factors=(0.5, 1, 2, 4)) -> DataFrame:
+    """How many alerts each threshold rule would have raised at other thresholds."""
+    settings = S.RuleSettings()
+    return U.alerts_by_threshold(_summary_events(spark, data_dir), audit.counting_rules(settings), settings.large_read_threshold, factors)
+
+
+def rule_table_rebuild(spark: SparkSession, data_dir: str, rule: str = "hourly_login_failures", threshold: int = 5,
+                       first_day: str = "2026-10-16", last_day: str = "2026-11-15", output_dir: str | None = None) -> DataFrame:
+    """Rewrite the days from ``first_day`` to ``last_day`` of a rule's table after its threshold changed; the whole table.
+
+    The table lies in ``output_dir``, by day, and is filled with the rule's default threshold if it isn't there yet.
+    """
+    path = os.path.join(output_dir or K.run_folder(spark, "rule-table"), S.VERDICT_TABLES[rule])
+    events, rules = _summary_events(spark, data_dir), audit.counting_rules()
+    if not T.exists(spark, path):
+        K.replace_parts(U.verdicts_at(rule, None, events, rules), path, "day")
+    changed = U.verdicts_at(rule, threshold, events, rules)
+    K.replace_parts(changed.where(F.col("day").between(first_day, last_day)), path, "day")
+    return spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
+
+
 # ----------------------------------------------------------------- archive
 
 

@@ -54,6 +54,14 @@ def write_batch(df: DataFrame, path: str, part: str) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, part))
 
 
+def replace_parts(df: DataFrame, path: str, column: str) -> None:
+    """Write rows in place of those that a table, with one folder for each value of ``column``, holds for the same values.
+
+    Folders of other values keep their files.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def append_run(df: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
     """Append a job's rows to a table as the part of one run, and return them from there.
 

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 
 from auditlens import settings as S
 from auditlens.operators.normalize import one_per_message
+from auditlens.sources.tables import exists
 
 ARRIVAL_DAY = f"CAST(floor(unix_millis(arrival_time) / {S.DAY_MS}) AS INT)"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written to ``path``, in any store that Spark reaches."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-
-
 def new_messages(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
     """One row for each message of the batch that earlier batches haven't landed, with its ``arrival_day``."""
     spark = batch.sparkSession

@@ -17,18 +17,13 @@ from auditlens import settings as S
 from auditlens.functions.columns import local_time, utc_day
 from auditlens.operators import access_rules as D
 from auditlens.operators.counting import CountingRule
-from auditlens.sources.sinks import append_run, run_folder
-from auditlens.streaming.landing import exists
+from auditlens.sources.sinks import append_run, replace_parts, run_folder
+from auditlens.sources.tables import exists
 
 # Rows before the first recounted day that its counts may need: a local day of 25 hours, or a trailing window.
 CONTEXT_MS = 26 * S.HOUR_MS
 
 
-def replace_days(df: DataFrame, path: str) -> None:
-    """Write rows in place of those that the table holds for the same days."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-
-
 def _day(ts_ms: str) -> Column:
     return F.floor(F.col(ts_ms) / S.DAY_MS).cast("int")
 
@@ -76,14 +71,14 @@ def recount(rule: CountingRule, events: DataFrame, first_day: int, table: str, s
         counted = counted.unionByName(earlier)
     tagged = append_run(rule.tags(counted, initial="_before", raw_out="_tag"), run_folder(spark, rule.name))
     verdicts = rule.assemble(rows, tagged.where(fresh).select("msg_id", "_count", "_incident"))
-    replace_days(verdicts.withColumn("day", utc_day(F.col("timestamp").cast("long"))), table)
+    replace_parts(verdicts.withColumn("day", utc_day(F.col("timestamp").cast("long"))), table, "day")
     standing = _standing(tagged, rule, first_day)
     if standing is not None:
-        replace_days(standing, state)
+        replace_parts(standing, state, "day")
 
 
 def recount_key_object_updates(events: DataFrame, watchlist: DataFrame, first_day: int, table: str, tz: str) -> None:
     """Replace the totals of key-object updates from the local day on in which ``first_day`` begins."""
     totals = D.count_key_object_updates(D.key_object_update_events(events, watchlist, tz))
     days = totals.withColumn("day", F.to_date(F.substring("timestamp", 1, 8), "yyyyMMdd"))
-    replace_days(days.where(F.col("day") >= F.to_date(local_time(F.lit(first_day * S.DAY_MS), tz))), table)
+    replace_parts(days.where(F.col("day") >= F.to_date(local_time(F.lit(first_day * S.DAY_MS), tz))), table, "day")

@@ -24,8 +24,8 @@ from auditlens.operators import authorization_rules as AR
 from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
 from auditlens.plans.audit import counting_rules
-from auditlens.sources.tables import FEED_SCHEMA
-from auditlens.streaming.landing import exists, land, new_messages
+from auditlens.sources.tables import FEED_SCHEMA, exists
+from auditlens.streaming.landing import land, new_messages
 from auditlens.streaming.recount import CONTEXT_MS, recount, recount_key_object_updates
 
 
@@ -185,8 +185,18 @@ class AuditStream:
                 .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
     def table(self, rule: str) -> DataFrame:
-        """The verdicts of ``rule`` so far."""
-        return self.spark.read.parquet(self._table(rule)).drop("batch" if rule in self.single else "day")
+        """The verdicts of ``rule`` so far. The schema is stated, as days without verdicts leave no file."""
+        if rule in self.single:
+            return self.spark.read.parquet(self._table(rule)).drop("batch")
+        if not exists(self.spark, self._table(rule)):
+            return self.spark.createDataFrame([], self._schema(rule))
+        return self.spark.read.schema(self._schema(rule)).parquet(self._table(rule)).drop("day")
+
+    def _schema(self, rule: str):
+        if rule == "key_object_updates":
+            return "userId string, timestamp string, Do string, count long"
+        spec, events = self.counting[rule], N.typed_events(N.parse_messages(self.spark.createDataFrame([], FEED_SCHEMA)))
+        return spec.assemble(spec.project(events), self.spark.createDataFrame([], "msg_id long, _count long, _incident string")).schema
 
     def outputs(self) -> dict[str, DataFrame]:
         return {rule: self.table(rule) for rule in self.rules}
