@@ -352,7 +352,9 @@ def event_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def rule_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule and day, how long after a violation its verdict was written."""
-    return Y.rule_latency(_verdicts(spark, data_dir), T.read_table(spark, data_dir, "batch_log"))
+    # Written once: the report reads the violations several times, and they are few beside all verdicts.
+    violations = K.append_run(_verdicts(spark, data_dir).where("isViolations = 1"), K.run_folder(spark, "violations"))
+    return Y.rule_latency(violations, T.read_table(spark, data_dir, "batch_log"))
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str, factors=(0.5, 1, 2, 4)) -> DataFrame:
