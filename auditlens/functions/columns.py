@@ -54,3 +54,8 @@ def integer_or_zero(text: Column, dtype: str) -> Column:
     """'' -> 0, integer text -> its value."""
     return F.when(text == "", F.lit(0).cast(dtype)).otherwise(text.try_cast(dtype))
 
+
+def long_sum(number: Column) -> Column:
+    """Sum of 64-bit integers; a sum beyond their range counts as the largest or smallest of them."""
+    most = F.lit(2**63 - 1)
+    return F.greatest(-most, F.least(most, F.sum(number.cast("decimal(38,0)")))).cast("long")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens import settings as S
-from auditlens.functions.columns import local_time
+from auditlens.functions.columns import local_time, long_sum
 from auditlens.operators.counting import CountingRule
 from auditlens.operators import verdicts as V
 from auditlens.operators.normalize import one_per_message
@@ -126,4 +126,4 @@ def read_volume_by_period(events: DataFrame, tz: str = "UTC") -> DataFrame:
             F.struct(F.lit("month").alias("period"), F.trunc(F.col("_d"), "month").alias("period_start")),
         )).alias("_p"))
     return (periods.groupBy("user_id", F.col("_p.period").alias("period"), F.col("_p.period_start").alias("period_start"))
-            .agg(F.count(F.lit(1)).alias("reads"), F.sum("affect_num").cast("long").alias("rows_read")))
+            .agg(F.count(F.lit(1)).alias("reads"), long_sum(F.col("affect_num")).alias("rows_read")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens import settings as S
+from auditlens.functions.columns import long_sum
 from auditlens.operators.authorization_rules import auth_scope
 from auditlens.operators.login_rules import login_scope, off_hours
 from auditlens.operators.normalize import one_per_message
@@ -93,7 +94,7 @@ def table_access_review(events: DataFrame, staff: DataFrame) -> DataFrame:
     is_read, is_change = F.col("opra_type").isin("select", "export"), F.col("opra_type").isin("insert", "update", "delete", "delect")
     per_user = used.groupBy("database_name", "table_name", "user_id").agg(
         F.coalesce(F.min(F.when(F.col("data_class_num") > 0, F.col("data_class_num"))), F.lit(0)).alias("data_class"),
-        F.count_if(is_read).alias("reads"), F.coalesce(F.sum(F.when(is_read, F.col("affect_num"))), F.lit(0)).alias("rows_read"),
+        F.count_if(is_read).alias("reads"), F.coalesce(long_sum(F.when(is_read, F.col("affect_num"))), F.lit(0)).alias("rows_read"),
         F.count_if(is_change).alias("changes"), F.max("event_time").alias("last_access"))
     status = staff.groupBy(F.col("username").alias("user_id")).agg(
         F.when(F.max(F.coalesce(F.col("hr_status") == "A", F.lit(False))), "active").otherwise("inactive").alias("staff_status"))

@@ -152,7 +152,7 @@ def read_threshold_alerts(events: DataFrame, tz: str = "UTC", history_days: int
     per_msg = one_per_message(scope.select("msg_id", "user_id", "affect_num",
                                            F.to_date(C.local_time(F.col("ts_ms"), tz)).alias("day")))
     daily = per_msg.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("reads"),
-                                                   F.sum("affect_num").cast("long").alias("rows_read"))
+                                                   C.long_sum(F.col("affect_num")).alias("rows_read"))
     hist = Window.partitionBy("user_id").orderBy("day").rowsBetween(-history_days, -1)
     scored = daily.select(
         "*", F.count(F.lit(1)).over(hist).alias("history_days"),

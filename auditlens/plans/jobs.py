@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from auditlens import settings as S
 from auditlens.operators import access_rules as D
+from auditlens.operators import addresses as G
 from auditlens.operators import extracts as X
+from auditlens.operators import habits as B
 from auditlens.operators import history as H
 from auditlens.operators import investigations as V
 from auditlens.operators import latency as Y
@@ -347,6 +349,21 @@ def event_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return spark.read.schema(events.schema).parquet(path).select(*H.HISTORY_COLUMNS)
 
 
+def unusual_activity_ranking(spark: SparkSession, data_dir: str, days: int = 7, most: int = 20) -> DataFrame:
+    """The most unusual activities of each of the last ``days`` days, judged by each account's habits before them."""
+    history = H.event_history(T.spread_small_input(T.read_feed(spark, data_dir)), T.read_archive(spark, data_dir))
+    rows = K.append_run(B.activities(history), K.run_folder(spark, "activities"))
+    since = F.lit(B.new_since(rows.select(F.col("first_time").alias("event_time")), days))
+    return B.unusual_activities(rows.where(F.col("day") < since), rows.where(F.col("day") >= since), most)
+
+
+def shared_address_logins(spark: SparkSession, data_dir: str, threshold: int = 8) -> DataFrame:
+    """Addresses and days on which more than ``threshold`` accounts logged in within an hour, at the gateways or inside."""
+    gateways = N.typed_events(N.parse_messages(T.spread_small_input(T.read_table(spark, data_dir, "gateway_feed"))))
+    logins = G.address_logins(feed_events(spark, data_dir).unionByName(gateways))
+    return G.shared_addresses(K.append_run(logins, K.run_folder(spark, "address-logins")), threshold)
+
+
 # ----------------------------------------------------------------- thresholds and delays
 
 
