@@ -17,7 +17,7 @@ def activities(history: DataFrame) -> DataFrame:
     """
     named = history.where("has_user AND (is_login OR is_auth OR is_access)").select(
         "user_id", F.to_date("event_time").alias("day"), F.col("local_hour").cast("string").alias("hour"), F.lower("hostname").alias("host"),
-        F.col("opra_type").alias("action"), F.lower(F.concat_ws(".", "event_database_name", "event_table_name")).alias("table"), "event_time")
+        F.col("opra_type").alias("action"), F.lower(F.concat_ws(".", F.expr("nullif(event_database_name, '')"), F.expr("nullif(event_table_name, '')"))).alias("table"), "event_time")
     return named.groupBy("user_id", "day", *HABITS).agg(F.count("*").alias("events"), F.min("event_time").alias("first_time"))
 
 

@@ -18,6 +18,7 @@ from auditlens import settings as S
 from auditlens.operators import access_rules as D
 from auditlens.operators import addresses as G
 from auditlens.operators import extracts as X
+from auditlens.operators import grants as C
 from auditlens.operators import habits as B
 from auditlens.operators import history as H
 from auditlens.operators import investigations as V
@@ -327,6 +328,12 @@ def role_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.role_holdings(_history(spark, data_dir, cells_arrive=True))
 
 
+def grant_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account whose roles go back, directly or through other accounts, to grants by a watched account."""
+    watchlist = T.read_watchlist(spark, data_dir)
+    return C.grant_chains(C.grants_by_name(_history(spark, data_dir, cells_arrive=True), watchlist), watchlist)
+
+
 def table_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.table_access_review(feed_events(spark, data_dir), T.read_staff(spark, data_dir))
 
