@@ -57,5 +57,5 @@ def integer_or_zero(text: Column, dtype: str) -> Column:
 
 def long_sum(number: Column) -> Column:
     """Sum of 64-bit integers; a sum beyond their range counts as the largest or smallest of them."""
-    most = F.lit(2**63 - 1)
-    return F.greatest(-most, F.least(most, F.sum(number.cast("decimal(38,0)")))).cast("long")
+    total, most = F.sum(number.cast("decimal(38,0)")), F.lit(2**63 - 1)
+    return F.when(total.isNotNull(), F.greatest(-most, F.least(most, total)).cast("long"))  # null for no numbers, like sum
