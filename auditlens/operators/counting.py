@@ -1,8 +1,8 @@
 """Counting rules: a per-account counter, a threshold and an incident tag.
 
 A ``CountingRule`` describes one rule (scope, what counts as a hit, the counter and
-the tag policy). ``verdicts`` runs it over a batch of events; the streaming runner
-reuses the same pieces over each micro-batch's released rows plus carried context.
+the tag policy). ``verdicts`` runs it over a batch of events; streams
+reuse the same pieces over the days that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ class CountingRule:
         return ["_period", "_bucket"] if self.kind == "period" else ["_bucket"]
 
     def counts(self, narrow: DataFrame) -> DataFrame:
-        # Callers pass one row per message (batch: de-duplicated; stream: pending rows and
-        # context, both unique), so the counters skip their own de-duplication.
+        # Callers pass one row per message (batch: de-duplicated; stream: landed rows,
+        # each landed once), so the counters skip their own de-duplication.
         common = dict(key="user_id", ts="ts_ms", seq="msg_id", hit="_hit", bucket_ms=self.bucket_ms, out="_count",
                       unique=True)
         if self.kind == "period":

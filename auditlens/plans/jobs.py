@@ -282,7 +282,9 @@ def heavy_hitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, data_dir: str, lateness_ms: int = S.HOUR_MS) -> DataFrame:
-    return R.late_message_report(feed_events(spark, data_dir), lateness_ms)
+    # Written once: the report reads these columns twice, and neither time parses the messages again.
+    arrivals = feed_events(spark, data_dir).select("msg_id", "interface_no", "arrival_time", "ts_ms")
+    return R.late_message_report(K.append_run(arrivals, K.run_folder(spark, "arrivals")), lateness_ms)
 
 
 def duplicate_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,15 +303,19 @@ def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 # ----------------------------------------------------------------- investigations
 
 
-def _history(spark: SparkSession, data_dir: str, cells_arrive: bool) -> DataFrame:
-    """Accepted events of the feed and of all archive cells.
+def _archived(spark: SparkSession, data_dir: str, cells_arrive: bool) -> DataFrame:
+    """Accepted events of all archive cells.
 
     cells_arrive: take a cell's time for the arrival of its message, so that times far ahead of it are rejected.
     """
     cells = T.spread_small_input(T.read_archive(spark, data_dir)).select("value", *(
         [F.col("cell_time").alias("arrival_time")] if cells_arrive else []))
-    archived = N.typed_events(N.parse_messages(cells, keep=("arrival_time",)))
-    return feed_events(spark, data_dir).drop("msg_id", "arrival_time").unionByName(archived.drop("arrival_time"))
+    return N.typed_events(N.parse_messages(cells, keep=("arrival_time",))).drop("arrival_time")
+
+
+def _history(spark: SparkSession, data_dir: str, cells_arrive: bool) -> DataFrame:
+    """Accepted events of the feed and of all archive cells (see ``_archived``)."""
+    return feed_events(spark, data_dir).drop("msg_id", "arrival_time").unionByName(_archived(spark, data_dir, cells_arrive))
 
 
 def privileged_grant_outside_hours(spark: SparkSession, data_dir: str, tz: str = "UTC", admin_roles=("admin", "dba")) -> DataFrame:
@@ -317,7 +323,11 @@ def privileged_grant_outside_hours(spark: SparkSession, data_dir: str, tz: str =
 
 
 def dormant_account_login(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    return V.dormant_account_logins(feed_events(spark, data_dir), _history(spark, data_dir, cells_arrive=False), days)
+    # Written once, as the search reads both sides several times.
+    columns = ["user_id", "interface_no", "result", "event_time", "ts_ms", "is_login_family", "is_auth_family", "is_access_family"]
+    events = K.append_run(feed_events(spark, data_dir).select("msg_id", *columns), K.run_folder(spark, "feed-activity"))
+    archived = K.append_run(_archived(spark, data_dir, cells_arrive=False).select(columns), K.run_folder(spark, "archived-activity"))
+    return V.dormant_account_logins(events, events.drop("msg_id").unionByName(archived), days)
 
 
 def login_after_failures(spark: SparkSession, data_dir: str, threshold: int = 8) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streaming jobs: land the feed, normalise it, and run audit rules continuously.
 
 Each job reads the feed folder as a stream, runs until the available input is
-processed (``availableNow``), ends the input where the job's contract asks for it,
-and returns what its tables hold. In production the same objects run with
+processed (``availableNow``), and returns what its tables hold. In production the same objects run with
 one-minute micro-batches (``trigger={"processingTime": "1 minute"}``).
 """
 
