@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens import settings as S
+from auditlens.functions.aliases import FIELD_ALIASES
 from auditlens.operators import access_rules as D
 from auditlens.operators import addresses as G
 from auditlens.operators import extracts as X
@@ -22,6 +23,7 @@ from auditlens.operators import grants as C
 from auditlens.operators import habits as B
 from auditlens.operators import history as H
 from auditlens.operators import investigations as V
+from auditlens.operators import keys as E
 from auditlens.operators import latency as Y
 from auditlens.operators import reports as R
 from auditlens.operators import tuning as U
@@ -295,6 +297,13 @@ def alias_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.alias_usage_report(T.read_feed(spark, data_dir))
 
 
+def unknown_key_proposals(spark: SparkSession, data_dir: str, aliases: dict = FIELD_ALIASES) -> DataFrame:
+    """JSON keys of the feed that no list of spellings has, and the field that each most probably supplies."""
+    # Written once: the report reads the keys several times, and they take a few bytes each.
+    keys = K.append_run(E.message_keys(T.read_feed(spark, data_dir), aliases), K.run_folder(spark, "message-keys"))
+    return E.unknown_key_proposals(keys, aliases)
+
+
 def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = N.typed_events(X.parse_cells(T.spread_small_input(T.read_archive(spark, data_dir))))
     return R.feed_archive_reconciliation(feed_events(spark, data_dir), archive)
