@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm.common import bounded_sample, in_fold, outside_fold, read_documents, text_function
+from auditlens.llm.common import in_fold, outside_fold, read_documents, text_function
 
 UNKNOWN = "und"
-STRETCH = 256  # letters of a text that are parsed in one go; a phrase ends with its stretch
+STRETCH = 256  # letters of a text that are parsed in one go
 
 
 def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
@@ -53,12 +53,34 @@ def suffix_automaton(codes: np.ndarray, letters: int) -> np.ndarray:
     return np.array(follow, dtype=np.int32)
 
 
+def parse_stretches(table: np.ndarray, letters: np.ndarray, lengths: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State after each stretch, and how many phrases ended in it.
+
+    letters: one column per stretch, the longest first. state: where each stretch begins.
+    """
+    flat, width = table.ravel(), table.shape[1]
+    state, phrases = state.copy(), np.zeros(len(lengths), np.int32)
+    active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(len(letters)), "right")  # stretches that go on
+    for letter, n in zip(letters, active.tolist()):
+        if not n:
+            break
+        state[:n] = flat[state[:n] * width + letter[:n]]
+        ended = state[:n] == 0
+        phrases[:n] += ended
+        state[:n] += ended  # back to the start
+    return state, phrases
+
+
 @dataclass
 class LanguageModel:
-    """alphabet: number of each code point, 0 for those that no sample has; tables: the languages' transitions."""
+    """alphabet: number of each code point, 0 for those that no sample has.
+
+    columns, tables: per language, the column of each number (0 for a character that it lacks), and the transitions.
+    """
 
     languages: list[str]
     alphabet: np.ndarray
+    columns: list[np.ndarray]
     tables: list[np.ndarray]
 
     def codes(self, text: str) -> np.ndarray:
@@ -67,51 +89,59 @@ class LanguageModel:
         return self.alphabet[np.minimum(points, len(self.alphabet) - 1)]
 
     def count_phrases(self, texts: list[str]) -> np.ndarray:
-        """Number of phrases that each text needs in each language, by text and language."""
+        """Number of phrases that each text needs in each language, by text and language.
+
+        All stretches are parsed at once as if a phrase began with each. Those before which a phrase was still open are
+        parsed again from there, until every stretch begins where the one before it ended.
+        """
         parts = [self.codes(text) for text in texts]
         sizes = np.array([-(-len(part) // STRETCH) for part in parts])
-        grid = np.zeros((int(sizes.sum()), STRETCH), np.uint8)
-        lengths = np.zeros(len(grid), np.int64)
-        row = 0
-        for part, size in zip(parts, sizes.tolist()):
-            grid[row:row + size].ravel()[:len(part)] = part
-            lengths[row:row + size] = STRETCH
+        grid = np.zeros((int(sizes.sum()), STRETCH), self.alphabet.dtype)
+        lengths = np.full(len(grid), STRETCH)
+        lasts = np.cumsum(sizes) - 1
+        for part, size, last in zip(parts, sizes.tolist(), lasts.tolist()):
             if size:
-                lengths[row + size - 1] = len(part) - STRETCH * (size - 1)
-            row += size
+                grid[last + 1 - size:last + 1].ravel()[:len(part)] = part
+                lengths[last] = len(part) - STRETCH * (size - 1)
         order = np.argsort(-lengths, kind="stable")
-        columns, lengths = np.ascontiguousarray(grid[order].T), lengths[order]
-        active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(STRETCH), "right")  # stretches that go on
-        owner = np.repeat(np.arange(len(texts)), sizes)[order]
+        place = np.argsort(order)
+        letters, lengths = np.ascontiguousarray(grid[order].T), lengths[order]
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        later = np.flatnonzero(np.diff(owner) == 0) + 1  # stretches that go on with a text
+        filled = sizes > 0
         result = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
-            state, phrases = np.ones(len(lengths), np.int32), np.zeros(len(lengths), np.int32)
-            for letter, n in zip(columns, active.tolist()):
-                if not n:
-                    break
-                state[:n] = flat[state[:n] * width + letter[:n]]
-                ended = state[:n] == 0
-                phrases[:n] += ended
-                state[:n] += ended  # back to the start
-            result[:, k] = np.bincount(owner, phrases + (state != 1), len(texts))
+        for k, (columns, table) in enumerate(zip(self.columns, self.tables)):
+            own = columns[letters]
+            begin = np.ones(len(lengths), np.int32)
+            end, phrases = parse_stretches(table, own, lengths, begin)
+            while len(changed := np.sort(place[later[end[place[later - 1]] != begin[place[later]]]])):
+                begin[changed] = end[place[order[changed] - 1]]
+                end[changed], phrases[changed] = parse_stretches(table, own[:, changed], lengths[changed], begin[changed])
+            result[:, k] = np.bincount(owner, phrases[place], len(texts))
+            result[filled, k] += end[place[lasts[filled]]] != 1  # the phrase at the end of the text
         return result
 
 
-def fit_languages(samples: dict[str, str], letters: int = 64) -> LanguageModel | None:
-    """A model of sample text by language; the ``letters`` - 1 most frequent characters are told apart."""
+def fit_languages(samples: dict[str, str], letters: int = 256) -> LanguageModel | None:
+    """A model of sample text by language; in each, its ``letters`` - 1 most frequent characters are told apart."""
     if not samples:
         return None
     plain = {language: " ".join(text.lower().split()) for language, text in sorted(samples.items())}
-    points = np.frombuffer("".join(plain.values()).encode("utf-32-le", "replace"), "<u4")
-    values, counts = np.unique(points, return_counts=True)
-    frequent = np.sort(values[np.argsort(-counts, kind="stable")[:letters - 1]])
-    alphabet = np.zeros(int(frequent.max(initial=0)) + 2, np.uint8)
-    alphabet[frequent] = np.arange(1, len(frequent) + 1)
-    model = LanguageModel(list(plain), alphabet, [])
-    model.tables = [suffix_automaton(model.codes(text), len(frequent) + 1) for text in plain.values()]
-    for table in model.tables:
-        table[:, 0] = 0  # a character that no sample has ends a phrase
+    frequent = []
+    for text in plain.values():
+        values, counts = np.unique(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4"), return_counts=True)
+        frequent.append(np.sort(values[np.argsort(-counts, kind="stable")[:letters - 1]]))
+    known = np.unique(np.concatenate(frequent))
+    alphabet = np.zeros(int(known.max(initial=0)) + 2, np.uint8 if len(known) < 256 else np.uint32)
+    alphabet[known] = np.arange(1, len(known) + 1)
+    model = LanguageModel(list(plain), alphabet, [], [])
+    for text, own in zip(plain.values(), frequent):
+        columns = np.zeros(len(known) + 1, np.int32)
+        columns[alphabet[own]] = np.arange(1, len(own) + 1)
+        table = suffix_automaton(columns[model.codes(text)], len(own) + 1)
+        table[:, 0] = 0  # a character that the sample lacks ends a phrase
+        model.columns.append(columns)
+        model.tables.append(table)
     return model
 
 
@@ -119,17 +149,25 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_
                     documents: int = 400, characters: int = 40_000) -> LanguageModel | None:
     """A model of the labelled rows of ``docs``.
 
-    Each language's sample is made of parts of about ``documents`` texts and has at most ``characters``
-    letters. Rows without a text, a language or an id aren't learned from.
+    Each language's sample has at most ``characters`` letters, in stretches from anywhere in about ``documents`` texts. One pass
+    counts the languages' rows, a second one takes all samples. Rows without a text, a language or an id aren't learned from.
     """
     known = docs.where(" AND ".join(f"`{c}` IS NOT NULL" for c in (lang_col, id_col, text_col)))
-    samples = {}
-    for language in sorted(row[0] for row in known.select(lang_col).distinct().collect()):
-        own = bounded_sample(known.where(F.col(lang_col) == language).select(id_col, text_col), documents, id_col)
-        part = characters // documents * 4
-        rows = own.select(id_col, F.substring(text_col, 1, part)).orderBy(F.xxhash64(id_col), id_col, text_col).collect()
-        samples[language] = " ".join(row[1] for row in rows)[:characters]
-    return fit_languages({language: text for language, text in samples.items() if text.strip()})
+    counts = {row[0]: row[1] for row in known.groupBy(lang_col).count().collect()}
+    if not counts:
+        return None
+    plan = F.create_map(*[F.lit(part) for language, n in counts.items() for part in (language, n)])
+    rows_of_language = F.try_element_at(plan, F.col(lang_col))
+    chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) * rows_of_language < (1 << 30) * documents
+    length = F.ceil(4 * characters / F.least(rows_of_language, F.lit(documents))).cast("int")
+    begin = F.pmod(F.xxhash64(F.lit("begin"), id_col), F.greatest(F.lit(1), F.length(text_col) - length + 1)).cast("int") + 1
+    rows = (known.where(chosen | (rows_of_language <= documents))
+            .select(F.col(lang_col).alias("language"), F.xxhash64(id_col).alias("place"), F.substring(text_col, begin, length).alias("part")))
+    samples = {language: [] for language in counts}
+    for language, _, part in sorted(map(tuple, rows.collect())):
+        samples[language].append(part)
+    joined = {language: " ".join(parts)[:characters] for language, parts in samples.items()}
+    return fit_languages({language: text for language, text in joined.items() if text.strip()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", into: str = "language") -> DataFrame:
