@@ -3,7 +3,8 @@
 The tagger is a linear-chain conditional random field over the words of a text, with the tags
 outside, begin and inside of a secret. A word's scores come from its own shape, the two
 neighbouring words and features of the whole text; the best tag sequence is found by the
-Viterbi algorithm. It learns from the texts around the matches of the fixed patterns.
+Viterbi algorithm. It learns from the texts around the matches of the fixed patterns, and from made-up secrets
+and harmless look-alikes that are planted in windows of the corpus.
 """
 
 from __future__ import annotations
@@ -11,21 +12,27 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from random import Random
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.common import bounded_sample, read_documents, text_function
+from auditlens.llm.planted_secrets import look_alike, secret
 
 KINDS = ("assign", "access", "hex", "tagged")
 # A credential assigned to a telling name; an access key id; a long hexadecimal string.
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-HEX_WORD = re.compile(r"[0-9a-f]+\Z")
-DIGIT_EDGE = re.compile(r"(?<=\d)(?=\D)|(?<=\D)(?=\d)")
+HEX_WORD = re.compile(r"[0-9a-f]+\Z|[0-9A-F]+\Z")
+RUNS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")  # of letters in one case, or of digits
+NUMBER = re.compile(r"[0-9][0-9.,:/+-]*\Z")
+LINK = re.compile(r"[a-z]+://|www\.|[~.]?/\w+/")
+MAIL = re.compile(r"[\w.+-]+@[\w-]+\.[\w.-]+\Z")
 NOT_DIGITS = bytes(b for b in range(256) if chr(b) not in "0123456789")
 HEX_AS_H = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
@@ -47,19 +54,30 @@ def pattern_spans(text: str) -> list[Span]:
 
 def shape(word: str) -> tuple[str, ...]:
     """Features of a word's form."""
-    core = word.strip("\"'`,;()[]{}<>.!?|")
-    if core.isalpha() or not core:
-        kind, changes = "letters" if core else "none", 0
+    core = word.strip(punctuation)
+    if not core:
+        kind = "none"
+    elif core.isalpha():
+        kind = "letters"
+    elif core.isalnum():
+        kind = "digits" if core.isdigit() else "hex" if HEX_WORD.match(core) else "mixed"
     else:
-        kind = "digits" if core.isdigit() else "symbols" if not core.isalnum() else "hex" if HEX_WORD.match(core) else "mixed"
-        changes = len(DIGIT_EDGE.findall(core))
+        kind = "number" if NUMBER.match(core) else "mail" if MAIL.match(core) else "link" if LINK.match(word) else "symbols"
+    even = kind in ("none", "digits", "number") or kind == "letters" and (core.islower() or core[1:].islower() or core.isupper())
+    runs = 0 if even else min(6, len(RUNS.findall(core)) // 2)
     size = min(6, len(core) // 6)
-    return ("any", f"kind {kind}", f"size {size}", f"changes {min(4, changes // 2)}", f"{kind} {size}",
+    return ("any", f"kind {kind}", f"size {size}", f"runs {runs}", f"{kind} {size}", f"{kind} runs {runs}",
             "quoted" if word[0] in "\"'" else "bare",
             "upper" if core.isupper() else "ascii" if core.isascii() else "wide",
             "assigns" if word[-1] in "=:" or "=" in word[:-1] else "plain")
 
 
+def plain_word(word: str) -> str:
+    """A word in lower case without signs around it, but with one mark for a colon or equals sign at its end."""
+    plain = word.lower().strip(punctuation)
+    return f"{plain}:" if plain and word[-1] in ":=" else plain or word
+
+
 def file_features(text: str, n_words: int) -> np.ndarray:
     """Features of a whole text: short, one line, many assignments, many digits."""
     digits = len(text.encode().translate(None, NOT_DIGITS))
@@ -82,7 +100,7 @@ class Tagger:
 
     def names(self, word: str) -> tuple[str, ...]:
         """A word's features: its form and, for a word of the vocabulary, itself."""
-        plain = word.lower()
+        plain = plain_word(word)
         return (*shape(word), f"word {plain}") if plain in self.vocabulary else shape(word)
 
     def numbers(self, names: tuple[str, ...]) -> list[int]:
@@ -103,9 +121,9 @@ def fit_tagger(windows: list[tuple[list[str], list[int], list[float]]], steps: i
     windows = sorted(windows)
     if not any(any(tags) for _, tags, _ in windows):
         return None
-    near = Counter(w.lower() for words, tags, _ in windows for w, tag in zip(words, tags) if not tag or len(w) < 16
+    near = Counter(plain_word(w) for words, tags, _ in windows for w, tag in zip(words, tags) if not tag or len(w) < 16
                    for _ in range(bool(any(tags))))
-    vocabulary = frozenset(w for w, n in near.most_common(200) if n >= 5)
+    vocabulary = frozenset(w for w, n in near.most_common(200) if n >= 3)
     names = sorted({s for words, _, _ in windows for w in words for s in shape(w)}) + [f"word {w}" for w in sorted(vocabulary)]
     model = Tagger({name: k for k, name in enumerate(names)}, vocabulary, np.zeros((3, len(names), 3)),
                    np.zeros((3, 3)), np.zeros((4, 3)))
@@ -226,10 +244,15 @@ class Scanner:
 
 
 def training_windows(text: str, length: int = 16) -> list[tuple[list[str], list[int], list[float]]]:
-    """Windows of words with tags: one around each match of the fixed patterns, and one without any."""
-    places = [m.span() for m in re.finditer(r"\S+", text)]
-    if len(places) < length:
+    """Windows of words with tags: one around each match of the fixed patterns, one around the longest other word with a digit or
+    sign inside, and one from anywhere. A text shorter than a window is repeated until it fills one."""
+    words = len(text.split())
+    if not words:
         return []
+    features = file_features(text, words).tolist()
+    if words < length:
+        text = " ".join([text] * -(-length // words))
+    places = [m.span() for m in re.finditer(r"\S+", text)]
     tags = [OUTSIDE] * len(places)
     middles = []
     for start, end, _ in pattern_spans(text):
@@ -238,14 +261,30 @@ def training_windows(text: str, length: int = 16) -> list[tuple[list[str], list[
             middles.append(inside[0])
             for k in inside:
                 tags[k] = BEGIN if k == inside[0] else INSIDE
-    features = file_features(text, len(places)).tolist()
+    odd = [(b - a, k) for k, (a, b) in enumerate(places) if not tags[k] and not text[a:b].strip(punctuation).isalpha()]
+    middles += [max(odd)[1]] if odd else []
     starts = {min(max(0, m - 3 - m % 7), len(places) - length) for m in middles} | {len(text) % (len(places) - length + 1)}
     return [([text[a:b] for a, b in places[k:k + length]], tags[k:k + length], features) for k in sorted(starts)]
 
 
+def planted_windows(windows: list[tuple[list[str], list[int], list[float]]], seed: int = 1) -> list[tuple[list[str], list[int], list[float]]]:
+    """Each window without a secret, once with a made-up secret and once with a look-alike in place of some words."""
+    draw, result = Random(seed), []
+    for words, tags, features in windows:
+        if any(tags):
+            continue
+        for make, marks in ((secret, (BEGIN, INSIDE)), (look_alike, (OUTSIDE, OUTSIDE))):
+            new = make(draw)
+            at = draw.randint(0, len(words) - len(new))
+            mark = [marks[0], *[marks[1]] * (len(new) - 1)]
+            result.append(([*words[:at], *new, *words[at + len(new):]], [*tags[:at], *mark, *tags[at + len(new):]], features))
+    return result
+
+
 def learn_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000,
                  windows: int = 1000) -> Tagger | None:
-    """A tagger fitted to about ``windows`` windows from about ``sample`` documents; those with secrets come first."""
+    """A tagger fitted to at most ``windows`` windows from about ``sample`` documents, up to half of them with matches of the fixed
+    patterns, and to the others once more with planted words."""
     def cut(batches):
         for batch in batches:
             rows = [w for text in batch.column(0) for w in training_windows(text.as_py() or "")]
@@ -254,10 +293,12 @@ def learn_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  zip(list(zip(*rows)) or [[]] * 3, (pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.float64())))],
                 ["words", "tags", "features"])
 
+    order = Window.partitionBy(F.array_max("tags") > 0).orderBy(F.xxhash64("words"), "words")
     found = (bounded_sample(docs.select(id_col, text_col), sample, id_col).select(text_col)
              .mapInArrow(cut, "words array<string>, tags array<int>, features array<double>")
-             .orderBy(-F.array_max("tags"), F.xxhash64("words"), "words").limit(windows))
-    return fit_tagger([(row.words, row.tags, row.features) for row in found.collect()])
+             .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= windows // 2))
+    rows = sorted((row.words, row.tags, row.features) for row in found.collect())
+    return fit_tagger(rows + planted_windows(rows))
 
 
 def find_secrets(docs: DataFrame, model: Tagger | None, text_col: str = "text", into: str = "secrets") -> DataFrame:

@@ -3,8 +3,10 @@
 All credentials here are made up for the tests.
 """
 
+import base64
 import itertools
 import random
+import string
 
 import numpy as np
 
@@ -74,6 +76,50 @@ def test_tagger_finds_unseen_secrets_and_equals_full_decoding():
         assert whole.tolist() == (tags.tolist() if tags is not None else [0] * len(words))
 
 
+def test_tagger_finds_secrets_that_the_patterns_miss(spark):
+    """Six kinds of made-up secrets in made-up sentences, none of which a fixed pattern matches; clean texts stay clean."""
+    draw = random.Random(7)
+    letters = string.ascii_letters + string.digits
+
+    def url_text(n):
+        return base64.urlsafe_b64encode(draw.randbytes(n)).decode().strip("=")
+
+    kinds = {
+        "issued token": lambda: "ghp_" + "".join(draw.choices(letters, k=36)),
+        "signed token": lambda: f"eyJhbGciOiJIUzI1NiJ9.{url_text(40)}.{url_text(32)}",
+        "base64 key": lambda: base64.b64encode(draw.randbytes(32)).decode(),
+        "upper-case key": lambda: draw.randbytes(20).hex().upper(),
+        "credential": lambda: "credential: " + "".join(draw.choices(letters, k=16)),
+        "password": lambda: 'pwd = "' + "".join(draw.choices(letters + "!$", k=12)) + '"',
+    }
+    common = "the of and it was lines, end. Card 2669109448945250 from anna.b7@mail3.example.com at 10.20.30.40 on 2024-05-17 McDonald's".split()
+    clean = [" ".join(draw.choices(common, k=draw.randint(3, 80))) for _ in range(400)]
+    model = learn_tagger(spark.createDataFrame(enumerate(clean[:200]), "doc_id long, text string"))
+    rows = []
+    for k, text in enumerate(clean[200:]):
+        rows.append((text, "clean", ""))
+        kind = list(kinds)[k % len(kinds)]
+        made_up = kinds[kind]()
+        rows.append((f"{text} {made_up} {text}", kind, made_up.split()[-1]))
+    found = find_secrets(spark.createDataFrame(rows, "text string, kind string, value string"), model).collect()
+    hits = {kind: [] for kind in kinds}
+    for row in found:
+        marked = [row.text[s.start:s.end] for s in row.secrets]
+        assert all(s.kind == "tagged" for s in row.secrets)
+        if row.kind == "clean":
+            assert not marked, marked
+        else:
+            hits[row.kind].append(any(row.value in part for part in marked))
+    assert all(sum(own) >= 0.6 * len(own) for own in hits.values()), {kind: sum(own) / len(own) for kind, own in hits.items()}
+    assert sum(map(sum, hits.values())) >= 0.85 * sum(map(len, hits.values()))
+
+
+def test_short_texts_fill_a_window():
+    words, tags, _ = training_windows("my token=abcdefgh end")[0]
+    assert words[:4] == ["my", "token=abcdefgh", "end", "my"] and len(words) == 16 and tags[:4] == [0, 1, 0, 0]
+    assert training_windows(" ") == []
+
+
 def test_rows_and_redaction(spark):
     texts = [None, "", " ", "token=abcdefgh end", "a password: abcdef password: ghijkl", "clean", "clean"]
     docs = spark.createDataFrame([(k, text, "x") for k, text in enumerate(texts)], "doc_id long, text string, kind string")
