@@ -190,8 +190,9 @@ class Scanner:
     def __init__(self, model: Tagger, remembered: int = 400_000):
         self._model, self._remembered = model, remembered
         self._clear()
-        # A word so clearly outside that no change of transitions on its two sides could make up for it.
-        self._clear_margin = 2 * float(model.transitions.max() - model.transitions.min())
+        # By how much the transitions on its two sides can at most favour another tag of a word over outside.
+        steps = model.transitions
+        self._margin = (np.maximum(0, (steps - steps[:, [OUTSIDE]]).max(0)) + np.maximum(0, (steps - steps[OUTSIDE]).max(1)))[1:]
 
     def _clear(self) -> None:
         self._rows: dict[str, int] = {}
@@ -216,7 +217,7 @@ class Scanner:
         scores = own[:, :3] + file_features(text, len(words)) @ self._model.whole
         scores[1:] += own[:-1, 3:6]
         scores[:-1] += own[1:, 6:]
-        unclear = scores[:, OUTSIDE] - scores[:, 1:].max(1) <= self._clear_margin
+        unclear = scores[:, OUTSIDE] <= (scores[:, 1:] + self._margin).max(1)
         if not unclear.any():
             return None
         # Clear words cut the text into parts that can be decoded apart from each other.
