@@ -5,12 +5,15 @@ import os
 import time
 from collections import Counter
 
-from helpers import T0, message
+from helpers import T0, feed, message
 
+from auditlens import settings as S
 from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
+from auditlens.plans.audit import counting_rules
 from auditlens.sources.tables import FEED_SCHEMA
-from auditlens.streaming.runner import AuditStream
+from auditlens.streaming.recount import _standing_before, recount
+from auditlens.streaming.runner import AuditStream, single_event_rules
 
 ARRIVAL = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
 RULES = ["off_hours_login", "hourly_login_failures", "consecutive_login_failures"]
@@ -102,3 +105,24 @@ def test_time_ordered_batches_on_real_feed(spark, tmp_path, small_dir):
              "insert_burst": D.insert_burst(events)}
     for rule in rules:
         assert _counter(outputs[rule]) == _counter(batch[rule]), rule
+
+
+def test_rules_on_single_events_shuffle_no_messages(spark):
+    """Landed events hold each message once, so no rule has to look for copies again."""
+    events = N.typed_events(N.parse_messages(feed(spark, [message(), message(infotype="sensitivelog", action="select")])))
+    for name in ("off_hours_login", "off_hours_authorization", "unchanged_permission", "large_read", "delete_operations",
+                 "ddl_operations", "api_audit_trail"):
+        plan = single_event_rules()[name](events, None, None)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Window" not in plan, name
+
+
+def test_standing_is_kept_for_active_accounts_only(spark, tmp_path):
+    """Twenty accounts that are active on one day each, made up for the test, don't leave twenty rows a day."""
+    days = [message(user=f"u{k}", ts=T0 + k * S.DAY_MS) for k in range(20)]
+    events = N.typed_events(N.parse_messages(feed(spark, days, dt.datetime(2100, 1, 1))))
+    rule, first = counting_rules()["login_failure_burst"], T0 // S.DAY_MS
+    recount(rule, events, first, str(tmp_path / "table"), str(tmp_path / "standing"))
+    standing = spark.read.parquet(str(tmp_path / "standing"))
+    assert standing.count() < 60
+    before = _standing_before(spark, str(tmp_path / "standing"), first + 18, ["user_id", "event_tag"]).collect()
+    assert sorted(row.user_id for row in before) == sorted(f"u{k}" for k in range(18))
