@@ -12,6 +12,7 @@ from auditlens.operators import login_rules as L
 from auditlens.operators import normalize as N
 from auditlens.plans.audit import counting_rules
 from auditlens.sources.tables import FEED_SCHEMA
+from auditlens.streaming.landing import land, new_messages
 from auditlens.streaming.recount import _standing_before, recount
 from auditlens.streaming.runner import AuditStream, single_event_rules
 
@@ -126,3 +127,13 @@ def test_standing_is_kept_for_active_accounts_only(spark, tmp_path):
     assert standing.count() < 60
     before = _standing_before(spark, str(tmp_path / "standing"), first + 18, ["user_id", "event_tag"]).collect()
     assert sorted(row.user_id for row in before) == sorted(f"u{k}" for k in range(18))
+
+
+def test_first_batch_lands_in_few_files(spark, tmp_path):
+    """Months of messages, made up for the test, leave a few files for each day, not one from every task."""
+    rows = [(k, 0, dt.datetime(2026, 1, 1 + k % 20, 12), "host", "{}") for k in range(2000)]
+    batch = spark.createDataFrame(rows + rows[:50], FEED_SCHEMA).repartition(8)
+    land(new_messages(batch, 0, str(tmp_path / "landed")), 0, str(tmp_path / "landed"))
+    assert len(list(tmp_path.glob("landed/batch=0/*/*.parquet"))) <= 40
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    assert sorted(row.msg_id for row in landed.collect()) == list(range(2000))
