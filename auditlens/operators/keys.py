@@ -36,26 +36,27 @@ def message_keys(feed: DataFrame, aliases: dict = A.FIELD_ALIASES) -> DataFrame:
     """Every key of every message (one row per delivered copy), with the field that it is known to supply.
 
     field: null for an unknown key, '' for one that holds a parent object. value_bin and shape_bin: hashes of the value and of
-    its make-up (runs of letters, number of digits, signs), null for an empty value. supplied: for an unknown key, the fields
+    its make-up (runs of letters, number of digits, signs), null for an empty value or a parent object. supplied: for an unknown key, the fields
     that known keys beside it fill.
     """
-    known = _constant_map({parent: _constant_map(
-        {key: F.lit("") for key in PARENT_KEYS.get(parent, ())} | {key: F.lit(field) for field, keys in fields.items() for key in keys}
-        | {"": F.lit(None).cast("string")}) for parent, fields in _fields_by_parent(aliases).items()})
     texts = {"root": ["origin_content"], "base": ["_base_text"], "operation": ["_op_text"], "act": ["_act_text"],
              "optional": ["_opt_text", "_nested_text"]}
-    objects = json_levels(feed, "value", ("msg_id",)).df.where("is_object").select("msg_id", F.inline(F.array(*[
-        F.struct(F.lit(parent).alias("parent"), F.col(text).alias("text")) for parent, own in texts.items() for text in own])))
-    entries = objects.select("msg_id", "parent", F.map_entries(F.from_json("text", "map<string, string>")).alias("entries"),
-                             known[F.col("parent")].alias("_known"))
-    entries = entries.select("msg_id", "parent", F.transform("entries", lambda entry: F.struct(
-        entry["key"].alias("key"), F.nullif(entry["value"], F.lit("")).alias("value"),
-        F.try_element_at("_known", entry["key"]).alias("field"))).alias("entries"))
+    levels = []
+    for parent, fields in _fields_by_parent(aliases).items():
+        known = _constant_map({key: F.lit("") for key in PARENT_KEYS.get(parent, ())}
+                              | {key: F.lit(field) for field, keys in fields.items() for key in keys} | {"": F.lit(None).cast("string")})
+        for text in texts[parent]:
+            entries = F.transform(F.map_entries(F.from_json(text, "map<string, string>")), lambda entry: F.struct(
+                entry["key"].alias("key"), F.nullif(entry["value"], F.lit("")).alias("value"),
+                F.try_element_at(known, entry["key"]).alias("field")))
+            levels.append(F.struct(F.lit(parent).alias("parent"), entries.alias("entries")))
+    entries = json_levels(feed, "value", ("msg_id",), fields=False).df.where("is_object").select("msg_id", F.inline(F.array(*levels)))
     filled = F.filter("entries", lambda entry: (entry["field"] != "") & entry["value"].isNotNull())
     rows = entries.select("msg_id", "parent", F.array_distinct(filled["field"]).alias("_supplied"), F.inline("entries"))
     shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "9")
-    return rows.select("msg_id", "parent", "key", "field", F.when(F.col("value").isNotNull(), _bin(F.col("value"))).alias("value_bin"),
-                       F.when(F.col("value").isNotNull(), _bin(shape)).alias("shape_bin"),
+    has_value = F.col("value").isNotNull() & (F.coalesce("field", F.lit("-")) != "")
+    return rows.select("msg_id", "parent", "key", "field", F.when(has_value, _bin(F.col("value"))).alias("value_bin"),
+                       F.when(has_value, _bin(shape)).alias("shape_bin"),
                        F.when(F.col("field").isNull(), F.col("_supplied")).alias("supplied"))
 
 

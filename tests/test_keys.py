@@ -75,3 +75,12 @@ def test_odd_messages(spark):
     rows = unknown_key_proposals(message_keys(feed(spark, values).union(feed(spark, values)))).collect()
     assert {(r.parent, r.key, r.messages) for r in rows} == {("base", "userID", 1), ("optional", "x", 1), ("root", "", 1), ("root", "deep", 1)}
     assert not unknown_key_proposals(message_keys(feed(spark, []))).collect()
+
+
+def test_parent_objects_have_no_profile(spark):
+    """The text of a nested object is never compared with the values of a field, so it isn't hashed."""
+    rows = message_keys(feed(spark, [message()])).collect()
+    parents = [row for row in rows if row.field == ""]
+    assert {row.key for row in parents} == {"base", "operation", "act"}
+    assert all(row.value_bin is None and row.shape_bin is None for row in parents)
+    assert all(row.value_bin is not None for row in rows if row.field)
